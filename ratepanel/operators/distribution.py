@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratepanel.operators.keys import null_safe_join
-from ratepanel.operators.order_stats import interpolated_quantiles, value_counts
+from ratepanel.operators.order_stats import interpolated_quantiles, materialize, value_counts
 
 BOX_COLUMNS = ("n", "min_value", "q1", "median", "q3", "max_value", "lower_whisker",
                "upper_whisker")
@@ -33,12 +33,11 @@ def quartiles(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """``keys..., n, min_value, max_value, q1, median, q3`` per group."""
     return interpolated_quantiles(
         df, keys, value,
-        {"q1": _box_position(0.25), "median": _box_position(0.5), "q3": _box_position(0.75)},
-        extra_aggs=[F.min(value).alias("min_value"), F.max(value).alias("max_value")])
+        {"q1": _box_position(0.25), "median": _box_position(0.5), "q3": _box_position(0.75)})
 
 
 def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Box statistics with whiskers, one row per group."""
+    """Box statistics with whiskers, one row per group (small, materialized)."""
     q = quartiles(df, keys, value).withColumn("_iqr", F.col("q3") - F.col("q1"))
     fences = q.select(*keys, (F.col("q1") - 1.5 * F.col("_iqr")).alias("_lo_fence"),
                       (F.col("q3") + 1.5 * F.col("_iqr")).alias("_hi_fence"))
@@ -48,10 +47,10 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
             F.min(F.when(v >= F.col("_lo_fence"), v)).alias("_lo_reach"),
             F.max(F.when(v <= F.col("_hi_fence"), v)).alias("_hi_reach"))
     out = null_safe_join(q, reach, keys)
-    return out.select(
+    return materialize(out.select(
         *keys, "n", "min_value", "q1", "median", "q3", "max_value",
         F.least("q1", "_lo_reach").alias("lower_whisker"),
-        F.greatest("q3", "_hi_reach").alias("upper_whisker"))
+        F.greatest("q3", "_hi_reach").alias("upper_whisker")))
 
 
 def with_box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:

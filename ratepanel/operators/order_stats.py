@@ -11,48 +11,60 @@ large share of the rows that task becomes the job. Here the work is spread:
 3. per-bucket counts give each bucket's first rank (a small table);
 4. only the buckets holding a requested rank are scanned, each by its own
    window task, to find the value at that rank.
+
+The collapsed counts and the small per-group results are checkpointed to the
+shared checkpoint folder: later steps read them instead of re-deriving the
+input, and a lost executor does not send the job back to the source tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratepanel.operators.keys import null_safe_join
+from ratepanel.session import ensure_checkpoint_dir
 
 # Buckets per group and the accuracy of the sketch that places their cuts.
 DEFAULT_BUCKETS = 32
 SKETCH_ACCURACY = 10_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """``keys..., value, _c``: how often each value occurs in its group."""
+    """``keys..., value, _c``: how often each non-null value occurs in its group."""
     return (df.where(F.col(value).isNotNull())
             .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
 
 
-def values_at_ranks(df: DataFrame, keys: list[str], value: str, targets: DataFrame,
+def values_at_ranks(counts: DataFrame, keys: list[str], value: str, targets: DataFrame,
                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The value at each requested 0-based rank of its group's ascending order.
 
-    ``targets`` holds ``keys...`` and a LONG column ``rank`` (repeats count
-    toward rank). Returns ``keys..., rank, value`` for ranks that exist.
+    ``counts`` is the output of :func:`value_counts`; ``targets`` holds
+    ``keys...`` and a LONG ``rank`` (repeats count toward rank). Returns
+    ``keys..., rank, value`` for ranks that exist.
     """
     keys = list(keys)
-    vc = value_counts(df, keys, value)
     fractions = [i / buckets for i in range(1, buckets)]
-    cuts = vc.groupBy(*keys).agg(
+    cuts = counts.groupBy(*keys).agg(
         F.array_distinct(F.percentile_approx(value, fractions, SKETCH_ACCURACY)).alias("_cuts"))
-    bucketed = null_safe_join(vc, cuts, keys).select(
+    bucketed = null_safe_join(counts, cuts, keys).select(
         *keys, value, "_c",
         F.size(F.filter("_cuts", lambda cut: cut < F.col(value))).alias("_b"))
     sizes = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_nb"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_start", F.coalesce(F.sum("_nb").over(before), F.lit(0)))
-    located = (null_safe_join(targets.select(*keys, "rank"), offsets, keys)
-               .where((F.col("rank") >= F.col("_start"))
-                      & (F.col("rank") < F.col("_start") + F.col("_nb")))
-               .select(*keys, "rank", "_b", "_start"))
+    located = materialize(
+        null_safe_join(targets.select(*keys, "rank"), offsets, keys)
+        .where((F.col("rank") >= F.col("_start"))
+               & (F.col("rank") < F.col("_start") + F.col("_nb")))
+        .select(*keys, "rank", "_b", "_start"))
     wanted = null_safe_join(bucketed, located.select(*keys, "_b").distinct(), keys + ["_b"],
                             "left_semi")
     running = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(
@@ -65,33 +77,31 @@ def values_at_ranks(df: DataFrame, keys: list[str], value: str, targets: DataFra
 
 
 def interpolated_quantiles(df: DataFrame, keys: list[str], value: str,
-                           positions: dict[str, object], extra_aggs: list | None = None,
+                           positions: dict[str, Column],
                            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Linearly interpolated quantiles per group.
+    """Linearly interpolated quantiles per group, plus ``n``, ``min_value``, ``max_value``.
 
     ``positions`` maps an output name to a Column expression of ``n`` (the
     group's row count) giving the zero-based fractional position in the
     ascending order; the result is ``v[floor] + (v[ceil] - v[floor]) * frac``.
-    Returns ``keys..., n, <extra aggs>, <names>``.
+    The returned table is small (one row per group) and already materialized.
     """
     keys = list(keys)
-    base = df.where(F.col(value).isNotNull())
-    stats = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *(extra_aggs or []))
+    counts = materialize(value_counts(df, keys, value))
+    stats = counts.groupBy(*keys).agg(
+        F.sum("_c").alias("n"), F.min(value).alias("min_value"), F.max(value).alias("max_value"))
     with_pos = stats.select("*", *[expr.alias(f"_pos_{name}") for name, expr in positions.items()])
-    rank_rows = with_pos.select(*keys, F.explode(F.array(*[
+    ranks = with_pos.select(*keys, F.explode(F.array_distinct(F.flatten(F.array(*[
         F.array(F.floor(F.col(f"_pos_{name}")), F.ceil(F.col(f"_pos_{name}")))
-        for name in positions])).alias("_pair"))
-    ranks = rank_rows.select(*keys, F.explode("_pair").alias("rank")).distinct()
-    found = values_at_ranks(base, keys, value, ranks, buckets)
-    out = with_pos
+        for name in positions])))).alias("rank"))
+    found = values_at_ranks(counts, keys, value, ranks, buckets)
+    # At most two ranks per quantile per group: a small map joined back once.
+    lookup = found.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("_at"))
+    out = null_safe_join(with_pos, lookup, keys, "left")
     for name in positions:
         pos = F.col(f"_pos_{name}")
-        lo = found.select(*keys, F.col("rank").alias("_lo_rank"), F.col("value").alias("_lo_v"))
-        hi = found.select(*keys, F.col("rank").alias("_hi_rank"), F.col("value").alias("_hi_v"))
-        out = (null_safe_join(out.withColumn("_lo_rank", F.floor(pos)), lo, keys + ["_lo_rank"], "left")
-               .withColumn("_hi_rank", F.ceil(pos)))
-        out = null_safe_join(out, hi, keys + ["_hi_rank"], "left")
-        out = out.withColumn(name, F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v"))
-                             * (pos - F.col("_lo_rank"))).drop(
-            "_lo_rank", "_hi_rank", "_lo_v", "_hi_v", f"_pos_{name}")
-    return out
+        lo_v = F.element_at("_at", F.floor(pos))
+        hi_v = F.element_at("_at", F.ceil(pos))
+        out = out.withColumn(name, lo_v + (hi_v - lo_v) * (pos - F.floor(pos)))
+    return materialize(out.drop("_at", *[f"_pos_{name}" for name in positions]))
