@@ -203,24 +203,30 @@ def _numeric(x: str) -> str:
             f"THEN TRY_CAST(regexp_extract({x}, '{NUMERIC_PATTERN}', 1) AS DOUBLE) END")
 
 
-def panel_cte(indicator: str = DEFAULT_INDICATOR) -> str:
-    """``WITH`` clauses defining ``clean`` (text) and ``panel`` (typed) in DuckDB SQL."""
+def panel_cte(indicator: str = DEFAULT_INDICATOR, suffix: str = "", first: bool = True) -> str:
+    """DuckDB ``WITH`` clauses defining ``clean`` (text) and ``panel`` (typed).
+
+    ``suffix`` renames the clauses (``panel_b`` ...) so two indicators can
+    share one query; ``first=False`` continues an existing ``WITH``.
+    """
+    s = suffix
+    lead = "WITH" if first else ","
     return f"""
-WITH joined AS (
+{lead} joined{s} AS (
   SELECT o.SpatialDim, o.ParentLocation, o.TimeDimensionValue, o.NumericValue, p.Title
   FROM (SELECT * FROM observations WHERE IndicatorCode = '{indicator}') o
   LEFT JOIN places p ON o.SpatialDim IS NOT DISTINCT FROM p.Code
-), clean AS (
+), clean{s} AS (
   SELECT ParentLocation AS continent, SpatialDim AS country_code, TimeDimensionValue AS year,
          NumericValue AS tb_incidence, Title AS Country
-  FROM joined WHERE ParentLocation IS NOT NULL
-), parsed AS (
+  FROM joined{s} WHERE ParentLocation IS NOT NULL
+), parsed{s} AS (
   SELECT continent, country_code, {_numeric('year')} AS yv, {_numeric('tb_incidence')} AS v,
          Country
-  FROM clean
-), panel AS (
+  FROM clean{s}
+), panel{s} AS (
   SELECT continent, country_code, TRY_CAST(yv AS INTEGER) AS year, v AS tb_incidence, Country
-  FROM parsed
+  FROM parsed{s}
   WHERE yv IS NOT NULL AND yv % 1 = 0 AND TRY_CAST(yv AS INTEGER) IS NOT NULL
     AND v IS NOT NULL AND isfinite(v)
 )"""
