@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
 def whole_label(c: str | Column) -> Column:
     """Rounded to a whole number, halves to even (2.5 -> 2, 80.5 -> 80), as DOUBLE."""
     return F.bround(c, 0)
@@ -14,13 +18,13 @@ def whole_label(c: str | Column) -> Column:
 def fixed(c: str | Column, decimals: int) -> Column:
     """Fixed decimals without grouping separators ('1234.5')."""
     pattern = "0" if decimals == 0 else "0." + "0" * decimals
-    return F.format_number(c, pattern)
+    return F.call_function("format_number", _col(c), F.lit(pattern))
 
 
 def signed(c: str | Column, decimals: int) -> Column:
     """Fixed decimals with an explicit sign ('+1.5', '-92.1')."""
     body = "0" if decimals == 0 else "0." + "0" * decimals
-    return F.format_number(c, f"+{body};-{body}")
+    return F.call_function("format_number", _col(c), F.lit(f"+{body};-{body}"))
 
 
 def thousands(c: str | Column) -> Column:

@@ -17,6 +17,7 @@ from ratepanel.config import (
 )
 from ratepanel.functions import labels
 from ratepanel.operators import kpi, views
+from ratepanel.plans import etl as etl_sql
 from ratepanel.plans.etl import all_indicator_panels, panel, panel_cte
 from ratepanel.sources import tables
 
@@ -279,3 +280,44 @@ PRESENT_CANDIDATES_SQL = _P + """
                                   (4, 'China'), (5, 'Brazil'), (6, 'Indonesia')) t(pos, Country))
 SELECT row_number() OVER (ORDER BY pos)::INTEGER AS pos, Country FROM (
   SELECT * FROM prefs WHERE Country IN (SELECT Country FROM panel) ORDER BY pos LIMIT 4)"""
+
+INDICATOR_KPI_SUMMARY_SQL = """
+WITH ip AS (""" + etl_sql.INDICATOR_PANELS_SQL + """),
+per_year AS (
+  SELECT IndicatorCode, year, count(DISTINCT Country) AS n_countries, avg(tb_incidence) AS avg
+  FROM ip GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY IndicatorCode, year ORDER BY tb_incidence DESC,
+              country_code ASC NULLS LAST, Country ASC NULLS LAST) AS rh,
+            row_number() OVER (PARTITION BY IndicatorCode, year ORDER BY tb_incidence ASC,
+              country_code ASC NULLS LAST, Country ASC NULLS LAST) AS rl
+  FROM ip
+), span AS (
+  SELECT IndicatorCode, min(year) AS min_year, max(year) AS max_year FROM ip GROUP BY ALL
+)
+SELECT c.IndicatorCode, coalesce(y.n_countries, 0) AS n_countries, s.min_year, s.max_year,
+       y.avg AS global_avg, y.avg - coalesce(p.avg, y.avg) AS avg_delta,
+       h.Country AS highest_country, h.tb_incidence AS highest_value,
+       l.Country AS lowest_country, l.tb_incidence AS lowest_value
+FROM (SELECT DISTINCT IndicatorCode FROM observations) c
+LEFT JOIN span s USING (IndicatorCode)
+LEFT JOIN per_year y ON y.IndicatorCode = c.IndicatorCode AND y.year = s.max_year
+LEFT JOIN per_year p ON p.IndicatorCode = c.IndicatorCode AND p.year = s.max_year - 1
+LEFT JOIN ranked h ON h.IndicatorCode = c.IndicatorCode AND h.year = s.max_year AND h.rh = 1
+LEFT JOIN ranked l ON l.IndicatorCode = c.IndicatorCode AND l.year = s.max_year AND l.rl = 1"""
+
+FORMAT_LABELS_SQL = KPI_SUMMARY_SQL.replace("\nSELECT coalesce(b.n_countries", """
+, k AS (
+SELECT coalesce(b.n_countries""", 1) + """
+), n AS (SELECT count(*) AS n_rows FROM panel)
+, t AS (SELECT max(ingested_at) AS t FROM observations WHERE IndicatorCode = '""" + \
+    DEFAULT_INDICATOR + """')
+SELECT CAST(n_countries AS VARCHAR) AS countries_label,
+       format('{:,}', n_rows) || ' rows shown.' AS rows_label,
+       CAST(min_year AS VARCHAR) || ' – ' || CAST(max_year AS VARCHAR) AS span_label,
+       printf('%.1f', global_avg) || ' per 100k' AS avg_label,
+       printf('%+.1f', avg_delta) || ' vs ' || CAST(max_year - 1 AS VARCHAR) AS delta_label,
+       printf('%.0f', highest_value) || ' per 100k' AS highest_label,
+       printf('%.1f', lowest_value) || ' per 100k' AS lowest_label,
+       strftime(t, '%d %b %Y at %H:%M:%S') AS refreshed_label
+FROM k, n, t"""

@@ -124,6 +124,43 @@ def indicator_pair_correlation(spark: SparkSession, data_dir: str,
                F.col("_r")).alias("pearson"))
 
 
+def entity_clusters(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
+                    k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
+    """Cluster places by their yearly rate profiles (k-means on log rates).
+
+    Each place's profile holds its mean rate per year of the panel's span on
+    a log scale; a year the place did not report takes the place's own mean,
+    so gaps do not pull it toward zero. Spark ML's distributed k-means does
+    the fitting; the list of years (one small distinct query) fixes the
+    profile's width.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    means = _yearly_means(panel(spark, data_dir, indicator), "country_code")
+    years = sorted(r[0] for r in means.select("year").distinct().collect())
+    if not years:
+        return spark.createDataFrame([], "country_code string, cluster int, n_years int, "
+                                         "avg_value double")
+    wide = means.groupBy("country_code").pivot("year", years).agg(
+        F.first(F.log1p(F.greatest(F.col("avg_value"), F.lit(0.0)))))
+    level = means.groupBy("country_code").agg(
+        F.avg(F.log1p(F.greatest(F.col("avg_value"), F.lit(0.0)))).alias("_level"),
+        F.avg("avg_value").alias("avg_value"), F.count(F.lit(1)).cast("int").alias("n_years"))
+    profile = null_safe_join(wide, level, ["country_code"])
+    cols = [str(y) for y in years]
+    filled = profile.select("country_code", "avg_value", "n_years",
+                            *[F.coalesce(F.col(f"`{c}`"), F.col("_level")).alias(f"y{c}")
+                              for c in cols])
+    features = VectorAssembler(inputCols=[f"y{c}" for c in cols], outputCol="features") \
+        .transform(filled)
+    n_entities = features.count()
+    model = KMeans(k=max(1, min(k, n_entities)), seed=seed, maxIter=max_iter,
+                   featuresCol="features", predictionCol="cluster").fit(features)
+    return model.transform(features).select(
+        "country_code", F.col("cluster").cast("int").alias("cluster"), "n_years", "avg_value")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _P = panel_cte()
