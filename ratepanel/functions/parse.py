@@ -24,9 +24,9 @@ def is_numeric_text(c: str | Column) -> Column:
 
 
 def parse_number(c: str | Column) -> Column:
-    """The decimal value of numeric text as DOUBLE, else null."""
+    """The decimal value of numeric text as DOUBLE, else null (one regex pass)."""
     core = F.regexp_extract(_col(c), NUMERIC_PATTERN, 1)
-    value = F.when(is_numeric_text(c), core.try_cast("double"))
+    value = F.when(core != F.lit(""), core.try_cast("double"))
     # A huge exponent such as 1e999 overflows to infinity: not a usable number.
     return F.when(F.abs(value) != F.lit(float("inf")), value)
 

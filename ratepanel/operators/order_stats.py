@@ -12,7 +12,7 @@ large share of the rows that task becomes the job. Here the work is spread:
 4. only the buckets holding a requested rank are scanned, each by its own
    window task, to find the value at that rank.
 
-The collapsed counts and the small per-group results are checkpointed to the
+The collapsed counts and the small per-group results are written to the
 shared checkpoint folder: later steps read them instead of re-deriving the
 input, and a lost executor does not send the job back to the source tables.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratepanel.operators.keys import null_safe_join
-from ratepanel.session import ensure_checkpoint_dir
+from ratepanel.session import fresh_work_path
 
 # Buckets per group and the accuracy of the sketch that places their cuts.
 DEFAULT_BUCKETS = 32
@@ -31,9 +31,14 @@ SKETCH_ACCURACY = 10_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from there."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table below the shared checkpoint folder and read it back.
+
+    One job computes and writes it; everything after reads the written files,
+    so the plan (and any recovery after a lost executor) starts there.
+    """
+    path = fresh_work_path(df.sparkSession, "stages")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:

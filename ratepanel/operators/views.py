@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ratepanel.config import DEFAULT_CANDIDATE_LIMIT, DEFAULT_CANDIDATES
 from ratepanel.functions.labels import whole_label
 from ratepanel.functions.text import contains_casefolded
-from ratepanel.operators.order_stats import interpolated_quantiles
+from ratepanel.operators.order_stats import interpolated_quantiles, materialize
 
 V = "tb_incidence"
 
@@ -55,7 +55,7 @@ def map_caps(panel: DataFrame) -> DataFrame:
 
 def map_layer(panel: DataFrame, year: int | None = None) -> DataFrame:
     """One year's rows with the colour cap and the value clamped to ``[0, cap]``."""
-    rows = year_slice(panel, year)
+    rows = materialize(year_slice(panel, year))
     caps = map_caps(rows).select("year", "cap")
     joined = rows.join(caps, "year")
     return joined.select(

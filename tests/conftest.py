@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 from ratepanel.session import RECOMMENDED_CONF
@@ -11,12 +12,16 @@ from ratepanel.session import RECOMMENDED_CONF
 def spark():
     builder = (SparkSession.builder.master("local[4]").appName("ratepanel-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.default.parallelism", "8"))
+               .config("spark.default.parallelism", "8")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    SparkContext._ensure_initialized()
+    if not SparkConf().contains("spark.checkpoint.dir"):
+        # Tests only: a private scratch folder when the environment names none.
+        builder = builder.config("spark.checkpoint.dir",
+                                 tempfile.mkdtemp(prefix="ratepanel-tests-"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ratepanel-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
