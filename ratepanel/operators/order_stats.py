@@ -12,6 +12,10 @@ large share of the rows that task becomes the job. Here the work is spread:
 4. only the buckets holding a requested rank are scanned, each by its own
    window task, to find the value at that rank.
 
+When no group has more than ``DIRECT_MAX_DISTINCT`` distinct values (checked
+on the collapsed counts), each group is ordered directly by one window task
+instead, which is bounded by that limit.
+
 The collapsed counts and the small per-group results are written to the
 shared checkpoint folder: later steps read them instead of re-deriving the
 input, and a lost executor does not send the job back to the source tables.
@@ -25,9 +29,14 @@ from pyspark.sql import functions as F
 from ratepanel.operators.keys import null_safe_join
 from ratepanel.session import fresh_work_path
 
-# Buckets per group and the accuracy of the sketch that places their cuts.
+# Buckets per group and the accuracy of the sketch that places their cuts
+# (cuts only balance the work, so a coarse sketch is enough).
 DEFAULT_BUCKETS = 32
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 1_000
+
+# Groups with at most this many distinct values are ordered directly, one
+# window task per group; a larger group takes the bucketed path.
+DIRECT_MAX_DISTINCT = 200_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -47,6 +56,20 @@ def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
             .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
 
 
+def values_at_ranks_direct(counts: DataFrame, keys: list[str], value: str,
+                           targets: DataFrame) -> DataFrame:
+    """Like :func:`values_at_ranks`, ordering each group's distinct values in one task.
+
+    Only for groups whose number of distinct values is known to be bounded.
+    """
+    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    spans = counts.withColumn("_hi", F.sum("_c").over(running))
+    matched = null_safe_join(spans, targets.select(*keys, "rank"), keys).where(
+        (F.col("rank") >= F.col("_hi") - F.col("_c")) & (F.col("rank") < F.col("_hi")))
+    return matched.select(*keys, "rank", F.col(value).alias("value"))
+
+
 def values_at_ranks(counts: DataFrame, keys: list[str], value: str, targets: DataFrame,
                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The value at each requested 0-based rank of its group's ascending order.
@@ -65,11 +88,10 @@ def values_at_ranks(counts: DataFrame, keys: list[str], value: str, targets: Dat
     sizes = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_nb"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_start", F.coalesce(F.sum("_nb").over(before), F.lit(0)))
-    located = materialize(
-        null_safe_join(targets.select(*keys, "rank"), offsets, keys)
-        .where((F.col("rank") >= F.col("_start"))
-               & (F.col("rank") < F.col("_start") + F.col("_nb")))
-        .select(*keys, "rank", "_b", "_start"))
+    located = (null_safe_join(targets.select(*keys, "rank"), offsets, keys)
+               .where((F.col("rank") >= F.col("_start"))
+                      & (F.col("rank") < F.col("_start") + F.col("_nb")))
+               .select(*keys, "rank", "_b", "_start"))
     wanted = null_safe_join(bucketed, located.select(*keys, "_b").distinct(), keys + ["_b"],
                             "left_semi")
     running = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(
@@ -99,7 +121,11 @@ def interpolated_quantiles(df: DataFrame, keys: list[str], value: str,
     ranks = with_pos.select(*keys, F.explode(F.array_distinct(F.flatten(F.array(*[
         F.array(F.floor(F.col(f"_pos_{name}")), F.ceil(F.col(f"_pos_{name}")))
         for name in positions])))).alias("rank"))
-    found = values_at_ranks(counts, keys, value, ranks, buckets)
+    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if widest <= DIRECT_MAX_DISTINCT:
+        found = values_at_ranks_direct(counts, keys, value, ranks)
+    else:
+        found = values_at_ranks(counts, keys, value, ranks, buckets)
     # At most two ranks per quantile per group: a small map joined back once.
     lookup = found.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("_at"))

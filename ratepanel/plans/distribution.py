@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ratepanel.config import DEFAULT_INDICATOR
 from ratepanel.operators import distribution as dist
-from ratepanel.operators.order_stats import materialize
 from ratepanel.operators.views import year_slice
 from ratepanel.plans.etl import panel, panel_cte
 
@@ -28,21 +27,21 @@ DISTINCT_RSD = 0.01
 def box_stats(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
               year: int | None = None) -> DataFrame:
     """Per continent for one year: n, min, quartiles, max and whiskers."""
-    rows = materialize(year_slice(panel(spark, data_dir, indicator), year))
+    rows = year_slice(panel(spark, data_dir, indicator), year)
     return dist.box_stats(rows, ["continent"], V)
 
 
 def box_stats_by_year(spark: SparkSession, data_dir: str,
                       indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """Box statistics for every (year, continent) pair at once."""
-    rows = materialize(panel(spark, data_dir, indicator).select("year", "continent", V))
+    rows = panel(spark, data_dir, indicator).select("year", "continent", V)
     return dist.box_stats(rows, ["year", "continent"], V)
 
 
 def group_distribution(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                        year: int | None = None) -> DataFrame:
     """One year's points, each with its continent's box statistics and an outlier flag."""
-    rows = materialize(year_slice(panel(spark, data_dir, indicator), year))
+    rows = year_slice(panel(spark, data_dir, indicator), year)
     return dist.with_box_stats(rows, ["continent"], V).select(
         "continent", "country_code", "Country", V, *dist.BOX_COLUMNS, "is_outlier")
 
@@ -50,7 +49,7 @@ def group_distribution(spark: SparkSession, data_dir: str, indicator: str = DEFA
 def outlier_points(spark: SparkSession, data_dir: str,
                    indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """Every panel row outside its continent-year whiskers, with the side it falls on."""
-    rows = materialize(panel(spark, data_dir, indicator))
+    rows = panel(spark, data_dir, indicator)
     flagged = dist.with_box_stats(rows, ["year", "continent"], V)
     return flagged.where("is_outlier").select(
         "continent", "country_code", "year", V, "Country",
@@ -61,14 +60,14 @@ def outlier_points(spark: SparkSession, data_dir: str,
 def density_curve(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                   year: int | None = None) -> DataFrame:
     """The violin outline of every continent for one year."""
-    rows = materialize(year_slice(panel(spark, data_dir, indicator), year).select("continent", V))
+    rows = year_slice(panel(spark, data_dir, indicator), year).select("continent", V)
     return dist.density_curves(rows, ["continent"], V).select(
         "continent", "i", "x", "density", "bandwidth")
 
 
 def density_curve_by_year(spark: SparkSession, data_dir: str,
                           indicator: str = DEFAULT_INDICATOR) -> DataFrame:
-    rows = materialize(panel(spark, data_dir, indicator).select("year", "continent", V))
+    rows = panel(spark, data_dir, indicator).select("year", "continent", V)
     return dist.density_curves(rows, ["year", "continent"], V) \
         .select("year", "continent", "i", "x", "density", "bandwidth")
 

@@ -8,6 +8,7 @@ return what was written, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,9 +40,35 @@ def clean_text(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDI
     return clean_table(joined_feed(spark, data_dir, indicator))
 
 
-def panel(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
-    """The typed panel of one indicator, lazily: the input of every view."""
-    return type_panel(clean_text(spark, data_dir, indicator))
+# Typed panels kept in executor memory (spilling to disk) per application,
+# data folder and indicator, until dropped by a refresh or drop_cached_panels().
+_CACHED_PANELS: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def panel(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
+          cached: bool = True) -> DataFrame:
+    """The typed panel of one indicator: the input of every view.
+
+    By default the panel is persisted on first use and shared by every later
+    job on the same data, as the dashboard reuses its loaded table; a view
+    that reads it several times in one plan then scans and parses the feed
+    only once.
+    """
+    if not cached:
+        return type_panel(clean_text(spark, data_dir, indicator))
+    key = (spark.sparkContext.applicationId, data_dir, indicator)
+    df = _CACHED_PANELS.get(key)
+    if df is None:
+        df = type_panel(clean_text(spark, data_dir, indicator)).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        _CACHED_PANELS[key] = df
+    return df
+
+
+def drop_cached_panels(data_dir: str | None = None) -> None:
+    """Unpersist cached panels (of one data folder, or all)."""
+    for key in [k for k in _CACHED_PANELS if data_dir is None or k[1] == data_dir]:
+        _CACHED_PANELS.pop(key).unpersist()
 
 
 # ---------------------------------------------------------------- jobs
@@ -68,7 +95,7 @@ def build_panel(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_IND
     partitions.
     """
     path = output_path or work_path(spark, "panel", indicator)
-    write_panel(panel(spark, data_dir, indicator), path)
+    write_panel(panel(spark, data_dir, indicator, cached=False), path)
     return read_panel(spark, path)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratepanel.config import DEFAULT_INDICATOR
-from ratepanel.plans.etl import CLEAN_TEXT_COLUMNS, clean_text
+from ratepanel.plans.etl import CLEAN_TEXT_COLUMNS, clean_text, drop_cached_panels
 from ratepanel.session import work_path
 from ratepanel.sources import csv_io, tables
 from ratepanel.sources.versioned import VersionedTable
@@ -60,6 +60,7 @@ def refresh(spark: SparkSession, build, root: str, refreshed_at: datetime) -> Da
         message = (str(exc).strip().splitlines() or [type(exc).__name__])[0] or type(exc).__name__
         return spark.createDataFrame([("failed", None, None, message)], RESULT_SCHEMA)
     _drop_cached(root)
+    drop_cached_panels()
     return spark.createDataFrame([("ok", n_rows, refreshed_at, None)], RESULT_SCHEMA)
 
 

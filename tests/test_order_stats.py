@@ -56,3 +56,16 @@ def test_percentile_matches_numpy(spark):
     for r in caps.collect():
         values = [v for y, v in rows if y == r.year]
         assert r.cap == np.percentile(values, 95)
+
+
+def test_bucketed_path_matches_direct(spark, monkeypatch):
+    import ratepanel.operators.order_stats as order_stats
+
+    rng = random.Random(11)
+    rows = [("hot", float(rng.randint(0, 5000))) for _ in range(6000)]
+    rows += [("cold", float(x)) for x in (3, 1, 2)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    direct = {r.g: tuple(r) for r in box_stats(df, ["g"], "v").collect()}
+    monkeypatch.setattr(order_stats, "DIRECT_MAX_DISTINCT", 2)
+    bucketed = {r.g: tuple(r) for r in box_stats(df, ["g"], "v").collect()}
+    assert direct == bucketed
