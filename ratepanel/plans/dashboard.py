@@ -166,7 +166,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str,
     return views.duplicate_keys(panel(spark, data_dir, indicator))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result statements in DuckDB SQL
 
 _P = panel_cte()
 

@@ -100,7 +100,7 @@ def approx_entity_count(spark: SparkSession, data_dir: str,
         F.approx_count_distinct("Country", DISTINCT_RSD).alias("n_countries_approx"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result statements in DuckDB SQL
 
 def _box_sql(keys: str, where: str = "") -> str:
     def q(p: str) -> str:

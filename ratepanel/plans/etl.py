@@ -183,14 +183,25 @@ def dimension_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_indicator_panels(spark: SparkSession, data_dir: str,
-                         max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The typed panel of every indicator in one pass, with ``IndicatorCode``."""
+                         max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+                         cached: bool = True) -> DataFrame:
+    """The typed panel of every indicator in one pass, with ``IndicatorCode``.
+
+    Cached like :func:`panel` unless ``cached=False``.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, "*")
+    if cached and key in _CACHED_PANELS:
+        return _CACHED_PANELS[key]
     obs = tables.observations(spark, data_dir).select("IndicatorCode", "SpatialDim",
                                                       "ParentLocation", "TimeDimensionValue",
                                                       "NumericValue")
     joined = join_place_titles(obs, tables.places(spark, data_dir), max_broadcast_rows)
-    typed = type_panel(_clean_with_indicator(joined), keep=("IndicatorCode",))
-    return typed.select("IndicatorCode", *PANEL_COLUMNS)
+    typed = type_panel(_clean_with_indicator(joined), keep=("IndicatorCode",)) \
+        .select("IndicatorCode", *PANEL_COLUMNS)
+    if cached:
+        typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
+        _CACHED_PANELS[key] = typed
+    return typed
 
 
 def _clean_with_indicator(joined: DataFrame) -> DataFrame:
@@ -212,7 +223,7 @@ def indicator_panels_build(spark: SparkSession, data_dir: str,
     partitions this run produced; others stay as they were.
     """
     path = output_path or work_path(spark, "indicator_panels")
-    (all_indicator_panels(spark, data_dir)
+    (all_indicator_panels(spark, data_dir, cached=False)
      .repartitionByRange("IndicatorCode", "year", "country_code").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("IndicatorCode", "year").parquet(path))
@@ -221,7 +232,7 @@ def indicator_panels_build(spark: SparkSession, data_dir: str,
             .parquet(path).select("IndicatorCode", *PANEL_COLUMNS))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result statements in DuckDB SQL
 # DuckDB SQL over the landed tables (as views of the same names) stating what
 # the jobs above return, used by the tests as an independent second engine.
 

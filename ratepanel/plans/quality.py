@@ -83,9 +83,17 @@ def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("n_versions") >= 2))
 
 
-def observation_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct full record (nulls equal); revised figures all stay."""
-    return tables.observations(spark, data_dir).distinct()
+def observation_dedup(spark: SparkSession, data_dir: str, ids_identify_copies: bool = True
+                      ) -> DataFrame:
+    """One row per distinct full record (nulls equal); revised figures all stay.
+
+    The landed observations guarantee that rows sharing an ``Id`` are exact
+    copies (a revision gets a new Id), so by default rows are deduplicated on
+    ``Id`` alone -- one narrow hash key instead of every column. Pass
+    ``ids_identify_copies=False`` for inputs without that guarantee.
+    """
+    obs = tables.observations(spark, data_dir)
+    return obs.dropDuplicates(["Id"]) if ids_identify_copies else obs.distinct()
 
 
 def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +115,7 @@ def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_year", "last_year")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result statements in DuckDB SQL
 
 JOIN_MISS_CODES_SQL = """
 SELECT SpatialDim, count(*) AS n_records, count(DISTINCT IndicatorCode) AS n_indicators,

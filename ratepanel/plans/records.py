@@ -90,7 +90,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str, t1: datetime = DEFAULT_
         F.col("_new.NumericValue").alias("new_value"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result statements in DuckDB SQL
 
 PANEL_UPSERT_SQL = """
 SELECT * EXCLUDE (r) FROM (

@@ -161,7 +161,7 @@ def entity_clusters(spark: SparkSession, data_dir: str, indicator: str = DEFAULT
         "country_code", F.col("cluster").cast("int").alias("cluster"), "n_years", "avg_value")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result statements in DuckDB SQL
 
 _P = panel_cte()
 

@@ -219,7 +219,7 @@ def streaming_feed_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_feed_page_ingest(spark, landed_files(data_dir, "feed_pages"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result statements in DuckDB SQL
 # What each stream's sink holds once every landed file has been consumed.
 
 STREAMING_GROUP_MEANS_SQL = panel_cte() + """

@@ -65,12 +65,12 @@ def assert_same_rows(spark_rows, duck_rows, columns=None):
     """Multiset equality; floats equal within 1e-9 (relative)."""
     a = sorted((tuple(r) for r in spark_rows), key=_key)
     b = sorted((tuple(r) for r in duck_rows), key=_key)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs DuckDB {len(b)}"
     for i, (ra, rb) in enumerate(zip(a, b)):
         assert len(ra) == len(rb), f"widths differ at {i}: {ra} vs {rb}"
         for j, (x, y) in enumerate(zip(ra, rb)):
             name = columns[j] if columns else j
-            assert _close(x, y), f"row {i} column {name}: spark {ra} vs reference {rb}"
+            assert _close(x, y), f"row {i} column {name}: spark {ra} vs DuckDB {rb}"
 
 
 def check_against_sql(df, con, sql: str):
