@@ -69,18 +69,17 @@ def unfiltered_table(joined: DataFrame) -> DataFrame:
 def type_panel(clean_text: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse whole years and numeric rates; drop rows missing either or the continent.
 
-    ``keep`` names extra columns carried in front of the panel columns.
+    ``keep`` names extra columns carried in front of the panel columns. The
+    parsed values come out of a one-element ``inline`` so that the null
+    filters on them stay above it: pushed below, the optimizer would repeat
+    the text parsing inside every filter and join condition.
     """
-    typed = clean_text.select(
-        *keep,
-        "continent",
-        "country_code",
+    parsed = F.inline(F.array(F.struct(
         parse_whole_year("year").alias("year"),
-        parse_number("tb_incidence").alias("tb_incidence"),
-        "Country",
-    )
-    return typed.where(F.col("continent").isNotNull() & F.col("year").isNotNull()
-                       & F.col("tb_incidence").isNotNull())
+        parse_number("tb_incidence").alias("tb_incidence"))))
+    typed = (clean_text.where(F.col("continent").isNotNull())
+             .select(*keep, "continent", "country_code", parsed, "Country"))
+    return typed.where(F.col("year").isNotNull() & F.col("tb_incidence").isNotNull())
 
 
 def panel_from_saved_text(text: DataFrame) -> DataFrame:
