@@ -17,6 +17,7 @@ from ratepanel.config import DEFAULT_CANDIDATE_LIMIT, DEFAULT_CANDIDATES
 from ratepanel.functions.labels import whole_label
 from ratepanel.functions.text import contains_casefolded
 from ratepanel.operators.order_stats import interpolated_quantiles
+from ratepanel.operators.positions import ordered_positions
 
 V = "tb_incidence"
 
@@ -174,8 +175,7 @@ def distinct_values(panel: DataFrame) -> DataFrame:
     names = panel.where(F.col("Country").isNotNull()) \
         .select(F.lit("country").alias("kind"), F.col("Country").alias("value"))
     options = continents.union(names).distinct()
-    w = Window.partitionBy("kind").orderBy("value")
-    return options.withColumn("position", F.row_number().over(w))
+    return ordered_positions(options, ["kind"], ["value"]).select("kind", "value", "position")
 
 
 def search_name_literal(panel: DataFrame, text: str = "") -> DataFrame:

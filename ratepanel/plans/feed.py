@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ratepanel.session import work_path
+from ratepanel.session import data_key, work_path
 from ratepanel.sources import tables
 from ratepanel.sources.feed_pages import (
     RECORD_COLUMNS, classify, explode_records, record_struct, typed_record_columns,
@@ -18,9 +17,6 @@ from ratepanel.sources.feed_pages import (
 LEDGER_COLUMNS = ("page_id", "url", "fetched_at", "http_status", "reason")
 
 
-def _data_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-
 
 def _read_kind(spark: SparkSession, store: str, kind: str) -> DataFrame | None:
     try:
@@ -29,15 +25,14 @@ def _read_kind(spark: SparkSession, store: str, kind: str) -> DataFrame | None:
         return None
 
 
-def ingest_pages(spark: SparkSession, pages: DataFrame, store: str) -> int:
+def ingest_pages(spark: SparkSession, pages: DataFrame, store: str) -> None:
     """Append the records and ledger rows of pages not loaded before into ``store``.
 
     ``store/kind=record`` holds the records, ``store/kind=page`` one ledger row
     per processed page (rejected pages carry their reason: the quarantine).
     Both are written by one append job, so a stopped run leaves either all
     of a page's rows or none; pages already in the ledger are skipped, so a
-    rerun or a replayed batch loads nothing twice. Returns the number of
-    pages seen in this call.
+    rerun or a replayed batch loads nothing twice.
     """
     ledger = _read_kind(spark, store, "page")
     fresh = pages if ledger is None else pages.join(ledger.select("page_id"), "page_id",
@@ -53,7 +48,6 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, store: str) -> int:
         *[F.when(F.col("_o.kind") == "page", F.col(c)).alias(c) for c in LEDGER_COLUMNS[1:]],
         *typed_record_columns("_o._rec"))
     out.write.mode("append").partitionBy("kind").parquet(store)
-    return 0
 
 
 def read_records(spark: SparkSession, store: str) -> DataFrame:
@@ -73,7 +67,7 @@ def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
 
 def feed_page_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load every not-yet-loaded page of ``feed_pages``; return all records loaded so far."""
-    store = store or work_path(spark, "feed_ingest", _data_key(data_dir))
+    store = store or work_path(spark, "feed_ingest", data_key(data_dir))
     ingest_pages(spark, tables.read_table(spark, data_dir, "feed_pages"), store)
     return read_records(spark, store)
 

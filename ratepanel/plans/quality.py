@@ -75,8 +75,10 @@ def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     order = F.struct("Date", "ingested_at", "Id")
     obs = tables.observations(spark, data_dir).select(*NATURAL_KEY, "Id", "Date", "ingested_at",
                                                       "NumericValue")
-    return (obs.groupBy(*NATURAL_KEY).agg(
-        F.count_distinct("Id").alias("n_versions"),
+    # Rows sharing an Id are copies: collapse them first, then count versions.
+    versions = obs.dropDuplicates([*NATURAL_KEY, "Id"])
+    return (versions.groupBy(*NATURAL_KEY).agg(
+        F.count(F.lit(1)).alias("n_versions"),
         F.min("Date").alias("first_date"), F.max("Date").alias("last_date"),
         F.min_by("NumericValue", order).alias("first_value"),
         F.max_by("NumericValue", order).alias("last_value"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratepanel.config import NATURAL_KEY
 from ratepanel.operators.latest import latest_per_key, version_order
-from ratepanel.session import work_path
+from ratepanel.session import data_key, work_path
 from ratepanel.sources import tables
 from ratepanel.sources.versioned import VersionedTable
 
@@ -19,9 +18,6 @@ from ratepanel.sources.versioned import VersionedTable
 MARK_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def _data_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-
 
 def merge_deliveries(spark: SparkSession, records: DataFrame, store: str,
                      until: datetime | None = None) -> VersionedTable:
@@ -50,7 +46,7 @@ def merge_deliveries(spark: SparkSession, records: DataFrame, store: str,
 def panel_upsert(spark: SparkSession, data_dir: str, store: str | None = None,
                  until: datetime | None = None) -> DataFrame:
     """Merge the observations' deliveries into the current-records table and return it."""
-    store = store or work_path(spark, "current_records", _data_key(data_dir))
+    store = store or work_path(spark, "current_records", data_key(data_dir))
     table = merge_deliveries(spark, tables.observations(spark, data_dir), store, until)
     current = table.read()
     if current is None:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratepanel.config import DEFAULT_INDICATOR
 from ratepanel.plans.etl import CLEAN_TEXT_COLUMNS, clean_text, drop_cached_panels
-from ratepanel.session import work_path
+from ratepanel.session import data_key, work_path
 from ratepanel.sources import csv_io, tables
 from ratepanel.sources.versioned import VersionedTable
 
@@ -64,9 +63,6 @@ def refresh(spark: SparkSession, build, root: str, refreshed_at: datetime) -> Da
     return spark.createDataFrame([("ok", n_rows, refreshed_at, None)], RESULT_SCHEMA)
 
 
-def _data_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-
 
 def refresh_snapshot(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                      refreshed_at: datetime | None = None, root: str | None = None) -> DataFrame:
@@ -74,7 +70,7 @@ def refresh_snapshot(spark: SparkSession, data_dir: str, indicator: str = DEFAUL
 
     ``refreshed_at`` defaults to the latest delivery time of the indicator.
     """
-    root = root or work_path(spark, "snapshots", _data_key(data_dir), indicator)
+    root = root or work_path(spark, "snapshots", data_key(data_dir), indicator)
     if refreshed_at is None:
         refreshed_at = (tables.observations(spark, data_dir)
                         .where(F.col("IndicatorCode") == indicator)

@@ -8,6 +8,7 @@ reach; the library never falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,17 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write below the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-
-
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``work_path(spark, 'snapshots')``."""
     return "/".join([checkpoint_root(spark), "ratepanel", *parts])
 
 
+def data_key(path: str) -> str:
+    """A short stable name for a data location, to keep per-source state apart."""
+    return hashlib.sha1(path.encode()).hexdigest()[:12]
+
+
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path below the shared folder for one run of a job."""
     return work_path(spark, *parts, uuid.uuid4().hex)

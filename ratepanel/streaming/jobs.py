@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from ratepanel.operators.panel import clean_table, indicator_feed, join_place_ti
 from ratepanel.plans.etl import panel_cte
 from ratepanel.plans.feed import ingest_pages, read_records
 from ratepanel.schemas import FEED_PAGES, OBSERVATIONS, PANEL
-from ratepanel.session import work_path
+from ratepanel.session import data_key, work_path
 from ratepanel.sources import tables
 from ratepanel.sources.versioned import VersionedTable
 
@@ -31,12 +30,9 @@ def landed_files(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet*"
 
 
-def _data_key(path: str) -> str:
-    return hashlib.sha1(path.encode()).hexdigest()[:12]
-
 
 def _locations(spark: SparkSession, source: str, job: str, *extra: str) -> tuple[str, str]:
-    base = work_path(spark, "streams", _data_key(source), job, *extra)
+    base = work_path(spark, "streams", data_key(source), job, *extra)
     return f"{base}/sink", f"{base}/_checkpoint"
 
 

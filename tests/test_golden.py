@@ -161,3 +161,23 @@ def test_present_candidates(panel):
                                             "Gamma (State of)", "Béta, Republic of"]).collect()
     assert [(r.pos, r.Country) for r in rows] == [
         (1, "Delta"), (2, "Alphaland"), (3, 'Phi "Isles"'), (4, "Gamma (State of)")]
+
+
+def test_shuffle_join_fallback_gives_same_rows(spark, sf001):
+    """A dimension too large to broadcast is joined with a shuffle, same result."""
+    from ratepanel.operators.panel import indicator_feed
+    from ratepanel.sources import tables
+    from tests.compare import assert_same_rows
+
+    feed = indicator_feed(tables.observations(spark, sf001), "HX_INC_0020")
+    places = tables.places(spark, sf001)
+    broadcast = join_place_titles(feed, places).collect()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled_df = join_place_titles(feed, places, max_broadcast_rows=0)
+        plan = shuffled_df._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert_same_rows(shuffled_df.collect(), broadcast)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -69,3 +69,18 @@ def test_bucketed_path_matches_direct(spark, monkeypatch):
     monkeypatch.setattr(order_stats, "DIRECT_MAX_DISTINCT", 2)
     bucketed = {r.g: tuple(r) for r in box_stats(df, ["g"], "v").collect()}
     assert direct == bucketed
+
+
+def test_ordered_positions_match_sorting(spark):
+    from ratepanel.operators.positions import ordered_positions
+
+    rng = random.Random(17)
+    rows = [("big", f"name{rng.randint(0, 10**6):07d}") for _ in range(3000)]
+    rows += [("small", v) for v in ("b", "a", "c")] + [(None, "z"), (None, "y")]
+    rows = list(dict.fromkeys(rows))
+    df = spark.createDataFrame(rows, "kind string, value string")
+    got = {(r.kind, r.value): r.position
+           for r in ordered_positions(df, ["kind"], ["value"], partitions=7).collect()}
+    for kind in ("big", "small", None):
+        values = sorted(v for k, v in rows if k == kind)
+        assert [got[(kind, v)] for v in values] == list(range(1, len(values) + 1))
