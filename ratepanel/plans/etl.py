@@ -144,9 +144,14 @@ def preview(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICAT
 def rejected_rows(spark: SparkSession, data_dir: str,
                   indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """Joined feed rows the panel does not keep, with the first reason."""
+    return _with_reason(spark, data_dir, indicator).where(F.col("reason").isNotNull())
+
+
+def _with_reason(spark: SparkSession, data_dir: str, indicator: str) -> DataFrame:
+    """Joined rows with their first rejection reason, evaluated once per row."""
     rows = clean_columns(joined_feed(spark, data_dir, indicator))
-    with_reason = rows.withColumn("reason", rejection_reason())
-    return with_reason.where(F.col("reason").isNotNull())
+    return rows.select(*CLEAN_TEXT_COLUMNS,
+                       F.inline(F.array(F.struct(rejection_reason().alias("reason")))))
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
@@ -163,8 +168,8 @@ OUTCOMES = ("kept", "no_continent", "bad_year", "bad_value", "no_place_name")
 def validation_report(spark: SparkSession, data_dir: str,
                       indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """Counts of joined feed rows kept and rejected by first reason (one pass)."""
-    rows = clean_columns(joined_feed(spark, data_dir, indicator))
-    reason = rejection_reason()
+    rows = _with_reason(spark, data_dir, indicator)
+    reason = F.col("reason")
     counts = rows.agg(
         F.count(F.when(reason.isNull(), 1)).alias("kept"),
         F.count(F.when(reason == "no_continent", 1)).alias("no_continent"),
