@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from ratepanel.config import DEFAULT_INDICATOR
 from ratepanel.plans.etl import CLEAN_TEXT_COLUMNS, clean_text, drop_cached_panels
 from ratepanel.session import data_key, work_path
+from ratepanel.operators.panel import clean_table, join_place_titles
 from ratepanel.sources import csv_io, tables
+from ratepanel.sources.feed_pages import classify, explode_records
+from ratepanel.sources.feed_source import dimension_from_pages, fetch_pages
 from ratepanel.sources.versioned import VersionedTable
 
 RESULT_SCHEMA = "status string, n_rows bigint, refreshed_at timestamp, error string"
@@ -76,3 +79,29 @@ def refresh_snapshot(spark: SparkSession, data_dir: str, indicator: str = DEFAUL
                         .where(F.col("IndicatorCode") == indicator)
                         .agg(F.max("ingested_at")).first()[0]) or datetime(1970, 1, 1)
     return refresh(spark, lambda: clean_text(spark, data_dir, indicator), root, refreshed_at)
+
+
+def refresh_snapshot_from_urls(spark: SparkSession, feed_urls: list[str],
+                               dimension_urls: list[str], root: str, refreshed_at: datetime,
+                               indicator: str | None = None) -> DataFrame:
+    """Fetch the feed and the place dimension, rebuild the clean table, publish it.
+
+    Every page must be a successful response with a record array; otherwise
+    the refresh fails and the previous snapshot stays current.
+    """
+    def build() -> DataFrame:
+        pages = classify(fetch_pages(spark, feed_urls))
+        checked = pages.withColumn("_records", F.when(F.col("accepted"), F.col("_records"))
+                                   .otherwise(F.raise_error(F.concat(
+                                       F.lit("feed page "), F.col("url"),
+                                       F.lit(" has no record array")))))
+        records = explode_records(checked.withColumn("accepted", F.lit(True)))
+        if indicator is not None:
+            records = records.where(F.col("IndicatorCode") == indicator)
+        feed = records.select("SpatialDim", "ParentLocation", "TimeDimensionValue",
+                              "NumericValue")
+        dimension = dimension_from_pages(
+            fetch_pages(spark, dimension_urls, first_page_id=len(feed_urls) + 1))
+        return clean_table(join_place_titles(feed, dimension))
+
+    return refresh(spark, build, root, refreshed_at)
