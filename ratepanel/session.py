@@ -25,6 +25,25 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target size of one shuffle partition after adaptive coalescing.
+ADVISORY_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, executor_cores: int) -> dict[str, str]:
+    """Shuffle settings for a run over ``input_bytes`` of landed data.
+
+    Start with enough shuffle partitions that each holds about 128 MB of the
+    input (at least two waves of the cluster's cores) and let adaptive
+    execution coalesce small ones and split skewed ones.
+    """
+    partitions = max(2 * executor_cores, input_bytes // ADVISORY_PARTITION_BYTES)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(ADVISORY_PARTITION_BYTES),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "ratepanel",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
