@@ -74,11 +74,15 @@ def kpi_by_year(panel: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     return kpi_rows(per_year_from_partials(year_partials(panel, keys), keys), keys)
 
 
-def latest_year_summary(by_year: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Pick the latest year's figures (one row per ``keys`` group, or one row overall)."""
+def latest_year_summary(by_year: DataFrame, keys: tuple[str, ...] = (),
+                        with_total: bool = False) -> DataFrame:
+    """Pick the latest year's figures (one row per ``keys`` group, or one row overall).
+
+    ``with_total`` adds ``n_rows``, the row count over all years.
+    """
     latest = F.max_by(F.struct(*KPI_FIELDS), F.col("year"))
     agg = [F.min("year").alias("min_year"), F.max("year").alias("max_year"),
-           latest.alias("_cur")]
+           latest.alias("_cur"), F.coalesce(F.sum("n_rows"), F.lit(0)).alias("_total_rows")]
     grouped = by_year.groupBy(*keys).agg(*agg) if keys else by_year.agg(*agg)
     return grouped.select(
         *keys,
@@ -89,7 +93,8 @@ def latest_year_summary(by_year: DataFrame, keys: tuple[str, ...] = ()) -> DataF
         F.col("_cur.highest_country").alias("highest_country"),
         F.col("_cur.highest_value").alias("highest_value"),
         F.col("_cur.lowest_country").alias("lowest_country"),
-        F.col("_cur.lowest_value").alias("lowest_value"))
+        F.col("_cur.lowest_value").alias("lowest_value"),
+        *([] if not with_total else [F.col("_total_rows").alias("n_rows")]))
 
 
 def kpi_summary(panel: DataFrame) -> DataFrame:

@@ -51,16 +51,15 @@ def format_labels(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_I
     ``refreshed_at`` defaults to the latest delivery time of the indicator's
     records, i.e. when the data was last refreshed.
     """
-    p = panel(spark, data_dir, indicator)
-    summary = kpi.kpi_summary(p)
-    n_rows = p.agg(F.count(F.lit(1)).alias("n_rows"))
+    summary = kpi.latest_year_summary(kpi.kpi_by_year(panel(spark, data_dir, indicator)),
+                                      with_total=True)
     if refreshed_at is None:
         t = (tables.observations(spark, data_dir)
              .where(F.col("IndicatorCode") == indicator)
-             .agg(F.max("ingested_at").alias("t")))
+             .select(F.max("ingested_at")).scalar())
     else:
-        t = spark.createDataFrame([(refreshed_at,)], "t timestamp")
-    row = summary.join(n_rows, how="inner").join(t, how="inner")
+        t = F.lit(refreshed_at).cast("timestamp")
+    row = summary.withColumn("t", t)
     per_100k = F.lit(" per 100k")
     return row.select(
         F.col("n_countries").cast("string").alias("countries_label"),
