@@ -17,6 +17,9 @@ from ratepanel.config import (
 )
 from ratepanel.functions import labels
 from ratepanel.operators import kpi, views
+from ratepanel.operators.enrich import broadcast_if_small
+from ratepanel.operators.keys import null_safe_join
+from ratepanel.operators.panel import join_place_titles, type_panel
 from ratepanel.plans import etl as etl_sql
 from ratepanel.plans.etl import all_indicator_panels, panel, panel_cte
 from ratepanel.sources import tables
@@ -160,6 +163,35 @@ def coverage_by_group_year(spark: SparkSession, data_dir: str,
     return views.coverage_by_group_year(panel(spark, data_dir, indicator))
 
 
+def group_trend_by_area(spark: SparkSession, data_dir: str,
+                        indicator: str = DEFAULT_INDICATOR) -> DataFrame:
+    """Yearly mean rate per area group, keyed by the catalogue's area code.
+
+    The feed's continent text is not reliable (trailing spaces, other case),
+    which splits one continent into several series. Here each panel record
+    is grouped by its ``ParentLocationCode`` and named from the area-group
+    catalogue (a fixed, small table, broadcast); codes missing from the
+    catalogue keep a null title. Otherwise the panel rules apply.
+    """
+    obs = tables.observations(spark, data_dir).where(F.col("IndicatorCode") == indicator)
+    feed = obs.select("SpatialDim", "ParentLocation", "ParentLocationCode",
+                      "TimeDimensionValue", "NumericValue")
+    joined = join_place_titles(feed, tables.places(spark, data_dir))
+    typed = type_panel(joined.where(F.col("ParentLocation").isNotNull()).select(
+        "ParentLocationCode",
+        F.col("ParentLocation").alias("continent"), F.col("SpatialDim").alias("country_code"),
+        F.col("TimeDimensionValue").alias("year"), F.col("NumericValue").alias("tb_incidence"),
+        F.col("Title").alias("Country")), keep=("ParentLocationCode",))
+    areas = broadcast_if_small(tables.read_table(spark, data_dir, "area_groups").select(
+        F.col("Code").alias("ParentLocationCode"), F.col("Title").alias("area_title")))
+    means = typed.groupBy("year", "ParentLocationCode").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("tb_incidence").alias("avg_value"),
+        F.count_distinct("continent").alias("n_spellings"))
+    return (null_safe_join(means, areas, ["ParentLocationCode"], "left")
+            .select("year", F.col("ParentLocationCode").alias("area_code"), "area_title",
+                    "n_rows", "avg_value", "n_spellings"))
+
+
 def duplicate_key_report(spark: SparkSession, data_dir: str,
                          indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     return views.duplicate_keys(panel(spark, data_dir, indicator))
@@ -320,3 +352,25 @@ SELECT CAST(n_countries AS VARCHAR) AS countries_label,
        printf('%.1f', lowest_value) || ' per 100k' AS lowest_label,
        strftime(t, '%d %b %Y at %H:%M:%S') AS refreshed_label
 FROM k, n, t"""
+
+GROUP_TREND_BY_AREA_SQL = f"""
+WITH joined AS (
+  SELECT o.ParentLocationCode, o.ParentLocation, o.TimeDimensionValue, o.NumericValue
+  FROM (SELECT * FROM observations WHERE IndicatorCode = '{DEFAULT_INDICATOR}') o
+  LEFT JOIN places p ON o.SpatialDim IS NOT DISTINCT FROM p.Code
+  WHERE o.ParentLocation IS NOT NULL
+), parsed AS (
+  SELECT ParentLocationCode, ParentLocation,
+         {etl_sql.numeric_sql('TimeDimensionValue')} AS yv,
+         {etl_sql.numeric_sql('NumericValue')} AS v
+  FROM joined
+), typed AS (
+  SELECT ParentLocationCode, ParentLocation, TRY_CAST(yv AS INTEGER) AS year, v
+  FROM parsed
+  WHERE yv IS NOT NULL AND yv % 1 = 0 AND TRY_CAST(yv AS INTEGER) IS NOT NULL
+    AND v IS NOT NULL AND isfinite(v)
+)
+SELECT t.year, t.ParentLocationCode AS area_code, a.Title AS area_title, count(*) AS n_rows,
+       avg(t.v) AS avg_value, count(DISTINCT t.ParentLocation) AS n_spellings
+FROM typed t LEFT JOIN area_groups a ON a.Code IS NOT DISTINCT FROM t.ParentLocationCode
+GROUP BY t.year, t.ParentLocationCode, a.Title"""

@@ -241,7 +241,8 @@ def indicator_panels_build(spark: SparkSession, data_dir: str,
 # DuckDB SQL over the landed tables (as views of the same names) stating what
 # the jobs above return, used by the tests as an independent second engine.
 
-def _numeric(x: str) -> str:
+def numeric_sql(x: str) -> str:
+    """DuckDB expression: the DOUBLE value of numeric text, else NULL."""
     return (f"CASE WHEN regexp_matches({x}, '{NUMERIC_PATTERN}') "
             f"THEN TRY_CAST(regexp_extract({x}, '{NUMERIC_PATTERN}', 1) AS DOUBLE) END")
 
@@ -264,7 +265,7 @@ def panel_cte(indicator: str = DEFAULT_INDICATOR, suffix: str = "", first: bool
          NumericValue AS tb_incidence, Title AS Country
   FROM joined{s} WHERE ParentLocation IS NOT NULL
 ), parsed{s} AS (
-  SELECT continent, country_code, {_numeric('year')} AS yv, {_numeric('tb_incidence')} AS v,
+  SELECT continent, country_code, {numeric_sql('year')} AS yv, {numeric_sql('tb_incidence')} AS v,
          Country
   FROM clean{s}
 ), panel{s} AS (
@@ -302,8 +303,8 @@ VALIDATION_REPORT_SQL = panel_cte() + """
                                 AND TRY_CAST(yv AS INTEGER) IS NOT NULL, false) THEN 'bad_year'
               WHEN v IS NULL OR NOT isfinite(v) THEN 'bad_value' END AS reason
   FROM (SELECT ParentLocation AS continent, Title AS Country,
-               """ + _numeric("TimeDimensionValue") + """ AS yv,
-               """ + _numeric("NumericValue") + """ AS v FROM joined)
+               """ + numeric_sql("TimeDimensionValue") + """ AS yv,
+               """ + numeric_sql("NumericValue") + """ AS v FROM joined)
 )
 SELECT 'kept' AS outcome, count(*) FILTER (WHERE reason IS NULL) AS n_rows FROM reasons
 UNION ALL SELECT 'no_continent', count(*) FILTER (WHERE reason = 'no_continent') FROM reasons
@@ -320,8 +321,8 @@ SELECT * FROM (
               WHEN NOT coalesce(yv IS NOT NULL AND yv % 1 = 0
                                 AND TRY_CAST(yv AS INTEGER) IS NOT NULL, false) THEN 'bad_year'
               WHEN v IS NULL OR NOT isfinite(v) THEN 'bad_value' END AS reason
-  FROM (SELECT *, """ + _numeric("TimeDimensionValue") + """ AS yv,
-               """ + _numeric("NumericValue") + """ AS v FROM joined))
+  FROM (SELECT *, """ + numeric_sql("TimeDimensionValue") + """ AS yv,
+               """ + numeric_sql("NumericValue") + """ AS v FROM joined))
 WHERE reason IS NOT NULL"""
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
@@ -335,7 +336,7 @@ WITH nulled AS (
          CASE WHEN Country IN ({_TOKENS}) THEN NULL ELSE Country END AS Country
   FROM panel_extract
 ), parsed AS (
-  SELECT continent, country_code, {_numeric('year')} AS yv, {_numeric('tb_incidence')} AS v,
+  SELECT continent, country_code, {numeric_sql('year')} AS yv, {numeric_sql('tb_incidence')} AS v,
          Country
   FROM nulled
 )
@@ -352,8 +353,8 @@ WITH joined AS (
   WHERE o.ParentLocation IS NOT NULL
 ), parsed AS (
   SELECT IndicatorCode, ParentLocation AS continent, SpatialDim AS country_code,
-         """ + _numeric("TimeDimensionValue") + """ AS yv,
-         """ + _numeric("NumericValue") + """ AS v, Title AS Country
+         """ + numeric_sql("TimeDimensionValue") + """ AS yv,
+         """ + numeric_sql("NumericValue") + """ AS v, Title AS Country
   FROM joined
 )
 SELECT IndicatorCode, continent, country_code, TRY_CAST(yv AS INTEGER) AS year,

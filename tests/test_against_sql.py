@@ -27,6 +27,7 @@ CASES = [
     (dashboard.map_caps_by_year, dashboard.MAP_CAPS_BY_YEAR_SQL),
     (dashboard.group_averages, dashboard.GROUP_AVERAGES_SQL),
     (dashboard.group_trend, dashboard.GROUP_TREND_SQL),
+    (dashboard.group_trend_by_area, dashboard.GROUP_TREND_BY_AREA_SQL),
     (dashboard.group_heatmap_cells, dashboard.GROUP_HEATMAP_CELLS_SQL),
     (dashboard.mean_by_entity, dashboard.MEAN_BY_ENTITY_SQL),
     (dashboard.entity_ranking, dashboard.ENTITY_RANKING_SQL),
