@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratepanel.functions.timeparts import as_utc_wall_clock
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,5 +35,5 @@ def thousands(c: str | Column) -> Column:
 
 
 def refresh_time(c: str | Column) -> Column:
-    """'dd Mon yyyy at HH:MM:SS' with an English month abbreviation."""
-    return F.date_format(c, "dd MMM yyyy 'at' HH:mm:ss")
+    """'dd Mon yyyy at HH:MM:SS' in UTC with an English month abbreviation."""
+    return F.date_format(as_utc_wall_clock(c), "dd MMM yyyy 'at' HH:mm:ss")

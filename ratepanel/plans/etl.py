@@ -20,7 +20,7 @@ from ratepanel.operators.panel import (
     rejection_reason, type_panel, unfiltered_table,
 )
 from ratepanel.schemas import PANEL, PLACES
-from ratepanel.session import work_path
+from ratepanel.session import data_key, work_path
 from ratepanel.sources import csv_io, tables
 
 CLEAN_TEXT_COLUMNS = list(PANEL_COLUMNS)
@@ -76,7 +76,7 @@ def drop_cached_panels(data_dir: str | None = None) -> None:
 def build_clean_table(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                       output_path: str | None = None) -> DataFrame:
     """Build the clean table, save it as CSV (replacing the old one) and read it back."""
-    path = output_path or work_path(spark, "clean_table", indicator)
+    path = output_path or work_path(spark, "clean_table", data_key(data_dir), indicator)
     csv_io.write_csv(clean_text(spark, data_dir, indicator), path)
     return csv_io.read_csv_text(spark, path, CLEAN_TEXT_COLUMNS)
 
@@ -94,7 +94,7 @@ def build_panel(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_IND
     Views that filter on a year or a year range then read only the matching
     partitions.
     """
-    path = output_path or work_path(spark, "panel", indicator)
+    path = output_path or work_path(spark, "panel", data_key(data_dir), indicator)
     write_panel(panel(spark, data_dir, indicator, cached=False), path)
     return read_panel(spark, path)
 
@@ -123,7 +123,7 @@ def load_panel_csv(spark: SparkSession, path: str) -> DataFrame:
 def panel_csv_round_trip(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                          output_path: str | None = None) -> DataFrame:
     """Save the typed panel as CSV and return what a later session loads from it."""
-    path = output_path or work_path(spark, "panel_csv", indicator)
+    path = output_path or work_path(spark, "panel_csv", data_key(data_dir), indicator)
     csv_io.write_csv(panel(spark, data_dir, indicator), path)
     return load_panel_csv(spark, path)
 
@@ -157,7 +157,7 @@ def _with_reason(spark: SparkSession, data_dir: str, indicator: str) -> DataFram
 def quarantine_rows(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                     output_path: str | None = None) -> DataFrame:
     """Write the rejected rows to a quarantine table and return it."""
-    path = output_path or work_path(spark, "quarantine", indicator)
+    path = output_path or work_path(spark, "quarantine", data_key(data_dir), indicator)
     rejected_rows(spark, data_dir, indicator).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -227,7 +227,7 @@ def indicator_panels_build(spark: SparkSession, data_dir: str,
     Dynamic partition overwrite replaces only the (indicator, year)
     partitions this run produced; others stay as they were.
     """
-    path = output_path or work_path(spark, "indicator_panels")
+    path = output_path or work_path(spark, "indicator_panels", data_key(data_dir))
     (all_indicator_panels(spark, data_dir, cached=False)
      .repartitionByRange("IndicatorCode", "year", "country_code").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -8,22 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratepanel.config import NATURAL_KEY
+from ratepanel.functions.timeparts import utc_literal
 from ratepanel.operators.latest import latest_per_key, version_order
 from ratepanel.session import data_key, work_path
 from ratepanel.sources import tables
 from ratepanel.sources.versioned import VersionedTable
 
 
-# The high-water mark is written and read back by Spark in the session time zone.
-MARK_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+def _after_mark(tag: str):
+    """Records delivered after a logged mark (epoch microseconds, or an older
+    log's timestamp text)."""
+    if tag.isdigit():
+        return F.unix_micros("ingested_at") > F.lit(int(tag))
+    return F.col("ingested_at") > F.lit(tag).cast("timestamp")
 
 
 def merge_deliveries(spark: SparkSession, records: DataFrame, store: str,
                      until: datetime | None = None) -> VersionedTable:
     """Merge every delivery after the last merged one (up to ``until``) into ``store``.
 
-    The log's tag is the high-water mark: the latest ``ingested_at`` merged.
+    The log's tag is the high-water mark: the latest ``ingested_at`` merged,
+    in microseconds since the epoch (independent of any time zone).
     Deliveries at or before it are never merged again, so rerunning changes
     nothing, and a stopped run resumes from the last committed mark.
     """
@@ -31,15 +37,15 @@ def merge_deliveries(spark: SparkSession, records: DataFrame, store: str,
     head = table.head()
     pending = records
     if head is not None and head.tag:
-        pending = pending.where(F.col("ingested_at") > F.lit(head.tag).cast("timestamp"))
+        pending = pending.where(_after_mark(head.tag))
     if until is not None:
-        pending = pending.where(F.col("ingested_at") <= F.lit(until))
-    mark = pending.agg(F.date_format(F.max("ingested_at"), MARK_FORMAT)).first()[0]
+        pending = pending.where(F.col("ingested_at") <= utc_literal(until))
+    mark = pending.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
     if mark is None:
         return table
     current = table.read()
     combined = pending if current is None else current.unionByName(pending)
-    table.commit(latest_per_key(combined), mark)
+    table.commit(latest_per_key(combined), str(mark))
     return table
 
 
@@ -71,10 +77,10 @@ def snapshot_changes(spark: SparkSession, data_dir: str, t1: datetime = DEFAULT_
     payload = F.struct("Id", "NumericValue")
 
     def state_at(t: datetime):
-        seen = F.col("ingested_at") <= F.lit(t)
+        seen = F.col("ingested_at") <= utc_literal(t)
         return F.max_by(F.when(seen, payload), F.when(seen, version_order()))
 
-    states = obs.where(F.col("ingested_at") <= F.lit(t2)).groupBy(*NATURAL_KEY).agg(
+    states = obs.where(F.col("ingested_at") <= utc_literal(t2)).groupBy(*NATURAL_KEY).agg(
         state_at(t1).alias("_old"), state_at(t2).alias("_new"))
     changed = states.where(F.col("_old").isNull()
                            | (F.col("_old.Id") != F.col("_new.Id")))
