@@ -191,6 +191,19 @@ def search_name_literal(panel: DataFrame, text: str = "") -> DataFrame:
     return panel.join(matching, "Country", "left_semi").select(*panel.columns)
 
 
+def search_name(panel: DataFrame, pattern: str = "") -> DataFrame:
+    """Rows whose Country matches ``pattern`` as a case-insensitive regular expression.
+
+    Matching folds case for all of Unicode; null names never match; an empty
+    pattern keeps every row, null names included. The pattern is Java regex
+    syntax, so a name with parentheses does not match itself literally (use
+    :func:`search_name_literal` for that).
+    """
+    if pattern == "":
+        return panel
+    return panel.where(F.coalesce(F.col("Country").rlike("(?iu)" + pattern), F.lit(False)))
+
+
 def browse_table(panel: DataFrame, search: str = "", regex: bool = False) -> DataFrame:
     """The searchable data table: display columns, sorted by year then rate, descending.
 
@@ -199,7 +212,7 @@ def browse_table(panel: DataFrame, search: str = "", regex: bool = False) -> Dat
     if search == "":
         rows = panel
     elif regex:
-        rows = panel.where(F.coalesce(F.col("Country").rlike("(?iu)" + search), F.lit(False)))
+        rows = search_name(panel, search)
     else:
         rows = search_name_literal(panel, search)
     return rows.select(

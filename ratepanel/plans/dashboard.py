@@ -148,6 +148,12 @@ def search_name_literal(spark: SparkSession, data_dir: str, indicator: str = DEF
     return views.search_name_literal(panel(spark, data_dir, indicator), text)
 
 
+def search_name(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
+                pattern: str = "") -> DataFrame:
+    """Panel rows whose place name matches a case-insensitive regular expression."""
+    return views.search_name(panel(spark, data_dir, indicator), pattern)
+
+
 def browse_table(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                  search: str = "", regex: bool = False) -> DataFrame:
     return views.browse_table(panel(spark, data_dir, indicator), search, regex)
@@ -279,6 +285,8 @@ FROM (SELECT DISTINCT 'continent' AS kind, continent AS value FROM panel
 
 SEARCH_NAME_LITERAL_SQL = _P + "\nSELECT * FROM panel"
 
+SEARCH_NAME_SQL = _P + "\nSELECT * FROM panel"
+
 EXTREME_ROWS_SQL = _P + """
 , y AS (SELECT * FROM panel WHERE year = (SELECT max(year) FROM panel))
 SELECT * FROM (SELECT 'highest' AS which, continent, country_code, year, tb_incidence, Country

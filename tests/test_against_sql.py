@@ -36,6 +36,7 @@ CASES = [
     (dashboard.entity_comparison, dashboard.ENTITY_COMPARISON_SQL),
     (dashboard.distinct_values, dashboard.DISTINCT_VALUES_SQL),
     (dashboard.search_name_literal, dashboard.SEARCH_NAME_LITERAL_SQL),
+    (dashboard.search_name, dashboard.SEARCH_NAME_SQL),
     (dashboard.extreme_rows, dashboard.EXTREME_ROWS_SQL),
     (dashboard.coverage_by_group_year, dashboard.COVERAGE_BY_GROUP_YEAR_SQL),
     (dashboard.duplicate_key_report, dashboard.DUPLICATE_KEY_REPORT_SQL),

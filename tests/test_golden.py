@@ -139,6 +139,14 @@ def test_search_literal(panel):
     assert views.search_name_literal(panel, "").count() == 12
 
 
+def test_search_regex(panel):
+    assert views.search_name(panel, "ALPHA").count() == 3
+    assert views.search_name(panel, "BÉTA").count() == 2
+    assert views.search_name(panel, ".").count() == 11
+    assert views.search_name(panel, "Gamma (State of)").count() == 0
+    assert views.search_name(panel, "").count() == 12
+
+
 def test_extreme_rows(panel):
     rows = {r.which: r for r in views.extreme_rows(panel, 2022).collect()}
     assert rows["highest"].country_code == "CCC"
