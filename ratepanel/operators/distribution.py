@@ -38,7 +38,7 @@ def quartiles(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Box statistics with whiskers, one row per group (small, materialized)."""
-    q = quartiles(df, keys, value).withColumn("_iqr", F.col("q3") - F.col("q1"))
+    q = materialize(quartiles(df, keys, value)).withColumn("_iqr", F.col("q3") - F.col("q1"))
     fences = q.select(*keys, (F.col("q1") - 1.5 * F.col("_iqr")).alias("_lo_fence"),
                       (F.col("q3") + 1.5 * F.col("_iqr")).alias("_hi_fence"))
     v = F.col(value)

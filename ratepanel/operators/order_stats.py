@@ -111,7 +111,8 @@ def interpolated_quantiles(df: DataFrame, keys: list[str], value: str,
     ``positions`` maps an output name to a Column expression of ``n`` (the
     group's row count) giving the zero-based fractional position in the
     ascending order; the result is ``v[floor] + (v[ceil] - v[floor]) * frac``.
-    The returned table is small (one row per group) and already materialized.
+    The returned table is small (one row per group); callers that read it
+    several times should materialize it.
     """
     keys = list(keys)
     counts = materialize(value_counts(df, keys, value))
@@ -135,4 +136,4 @@ def interpolated_quantiles(df: DataFrame, keys: list[str], value: str,
         lo_v = F.element_at("_at", F.floor(pos))
         hi_v = F.element_at("_at", F.ceil(pos))
         out = out.withColumn(name, lo_v + (hi_v - lo_v) * (pos - F.floor(pos)))
-    return materialize(out.drop("_at", *[f"_pos_{name}" for name in positions]))
+    return out.drop("_at", *[f"_pos_{name}" for name in positions])
