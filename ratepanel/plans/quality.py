@@ -98,6 +98,20 @@ def observation_dedup(spark: SparkSession, data_dir: str, ids_identify_copies: b
     return obs.dropDuplicates(["Id"]) if ids_identify_copies else obs.distinct()
 
 
+def unknown_indicator_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator codes in the feed that the catalogue does not list, with record counts.
+
+    ``indicator_coverage`` reports catalogued indicators only; these codes are
+    the feed records it cannot account for.
+    """
+    per_code = tables.observations(spark, data_dir).groupBy("IndicatorCode").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_distinct("SpatialDim").alias("n_places"),
+        F.min("ingested_at").alias("first_ingested"), F.max("ingested_at").alias("last_ingested"))
+    catalogue = broadcast_if_small(
+        tables.read_table(spark, data_dir, "indicators").select("IndicatorCode"))
+    return null_safe_join(per_code, catalogue, ["IndicatorCode"], "left_anti")
+
+
 def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalogued indicator: records, usable panel rows, places and year span."""
     obs = tables.observations(spark, data_dir)
@@ -165,3 +179,10 @@ LEFT JOIN (SELECT IndicatorCode, count(*) AS n_records, count(DISTINCT SpatialDi
 LEFT JOIN (SELECT IndicatorCode, count(*) AS n_panel_rows, min(year) AS first_year,
                   max(year) AS last_year
            FROM (""" + INDICATOR_PANELS_SQL + """) GROUP BY 1) u USING (IndicatorCode)"""
+
+UNKNOWN_INDICATOR_CODES_SQL = """
+SELECT IndicatorCode, count(*) AS n_records, count(DISTINCT SpatialDim) AS n_places,
+       min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested
+FROM observations o
+WHERE NOT EXISTS (SELECT 1 FROM indicators i WHERE i.IndicatorCode IS NOT DISTINCT FROM o.IndicatorCode)
+GROUP BY IndicatorCode"""

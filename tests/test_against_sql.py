@@ -60,6 +60,7 @@ CASES = [
     (quality.revision_summary, quality.REVISION_SUMMARY_SQL),
     (quality.observation_dedup, quality.OBSERVATION_DEDUP_SQL),
     (quality.indicator_coverage, quality.INDICATOR_COVERAGE_SQL),
+    (quality.unknown_indicator_codes, quality.UNKNOWN_INDICATOR_CODES_SQL),
     (records.panel_upsert, records.PANEL_UPSERT_SQL),
     (records.snapshot_changes, records.SNAPSHOT_CHANGES_SQL),
     (streaming.streaming_panel_ingest, etl.PANEL_SQL),
