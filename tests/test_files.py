@@ -62,3 +62,29 @@ def test_failed_refresh_keeps_previous_snapshot(spark):
     bad = refresh(spark, broken, root, datetime(2024, 2, 1)).first()
     assert bad.status == "failed" and bad.n_rows is None and bad.error
     assert current_snapshot(spark, root).collect() == before
+
+
+def test_indicator_panels_replace_only_rebuilt_partitions(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    path = fresh_work_path(spark, "test-ind-panels")
+    small = os.path.join(data_root, "sf0.001")
+    other = os.path.join(data_root, "sf0.01")
+    etl.indicator_panels_build(spark, other, output_path=path)
+    etl.indicator_panels_build(spark, small, output_path=path)
+    table = spark.read.parquet(path)
+    rebuilt = etl.all_indicator_panels(spark, small, cached=False)
+    kept_keys = rebuilt.select("IndicatorCode", "year").distinct()
+    # Partitions the small input rebuilt hold exactly its rows ...
+    got = table.join(kept_keys, ["IndicatorCode", "year"], "left_semi")
+    assert_same_rows(got.select(rebuilt.columns).collect(), rebuilt.collect())
+    # ... and partitions it did not produce keep the first input's rows.
+    first = etl.all_indicator_panels(spark, other, cached=False)
+    untouched = first.join(kept_keys, ["IndicatorCode", "year"], "left_anti")
+    rest = table.join(kept_keys, ["IndicatorCode", "year"], "left_anti")
+    assert untouched.count() > 0
+    assert_same_rows(rest.select(first.columns).collect(),
+                     untouched.select(first.columns).collect())
+    assert table.where(F.col("IndicatorCode").isNull()).count() == 0
