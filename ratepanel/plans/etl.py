@@ -20,7 +20,7 @@ from ratepanel.operators.panel import (
     rejection_reason, type_panel, unfiltered_table,
 )
 from ratepanel.schemas import PANEL, PLACES
-from ratepanel.session import data_key, work_path
+from ratepanel.session import application_id, data_key, work_path
 from ratepanel.sources import csv_io, tables
 
 CLEAN_TEXT_COLUMNS = list(PANEL_COLUMNS)
@@ -56,7 +56,7 @@ def panel(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR
     """
     if not cached:
         return type_panel(clean_text(spark, data_dir, indicator))
-    key = (spark.sparkContext.applicationId, data_dir, indicator)
+    key = (application_id(spark), data_dir, indicator)
     df = _CACHED_PANELS.get(key)
     if df is None:
         df = type_panel(clean_text(spark, data_dir, indicator)).persist(
@@ -194,7 +194,7 @@ def all_indicator_panels(spark: SparkSession, data_dir: str,
 
     Cached like :func:`panel` unless ``cached=False``.
     """
-    key = (spark.sparkContext.applicationId, data_dir, "*")
+    key = (application_id(spark), data_dir, "*")
     if cached and key in _CACHED_PANELS:
         return _CACHED_PANELS[key]
     obs = tables.observations(spark, data_dir).select("IndicatorCode", "SpatialDim",

@@ -59,7 +59,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None  # no SparkContext in this client (e.g. a remote session)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared "
@@ -72,6 +75,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "ratepanel", *parts])
 
 
+def application_id(spark: SparkSession) -> str:
+    """The running application's id, used to scope per-application caches."""
+    return spark.conf.get("spark.app.id", None) or str(id(spark))
+
+
 def data_key(path: str) -> str:
     """A short stable name for a data location, to keep per-source state apart."""
     return hashlib.sha1(path.encode()).hexdigest()[:12]
