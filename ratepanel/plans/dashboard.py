@@ -77,6 +77,19 @@ def format_labels(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_I
         labels.refresh_time("t").alias("refreshed_label"))
 
 
+def latest_year_rows(spark: SparkSession, data_dir: str,
+                     indicator: str = DEFAULT_INDICATOR) -> DataFrame:
+    """The panel rows of the table-wide latest year (not each place's own latest)."""
+    return views.year_slice(panel(spark, data_dir, indicator), None)
+
+
+def year_span(spark: SparkSession, data_dir: str,
+              indicator: str = DEFAULT_INDICATOR) -> DataFrame:
+    """First and last year of the panel (one row; nulls when it is empty)."""
+    return panel(spark, data_dir, indicator).agg(F.min("year").alias("min_year"),
+                                                 F.max("year").alias("max_year"))
+
+
 def map_layer(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
               year: int | None = None) -> DataFrame:
     return views.map_layer(panel(spark, data_dir, indicator), year)
@@ -382,3 +395,7 @@ SELECT t.year, t.ParentLocationCode AS area_code, a.Title AS area_title, count(*
        avg(t.v) AS avg_value, count(DISTINCT t.ParentLocation) AS n_spellings
 FROM typed t LEFT JOIN area_groups a ON a.Code IS NOT DISTINCT FROM t.ParentLocationCode
 GROUP BY t.year, t.ParentLocationCode, a.Title"""
+
+LATEST_YEAR_ROWS_SQL = _P + "\nSELECT * FROM panel WHERE year = (SELECT max(year) FROM panel)"
+
+YEAR_SPAN_SQL = _P + "\nSELECT min(year) AS min_year, max(year) AS max_year FROM panel"

@@ -362,3 +362,5 @@ SELECT IndicatorCode, continent, country_code, TRY_CAST(yv AS INTEGER) AS year,
 FROM parsed
 WHERE yv IS NOT NULL AND yv % 1 = 0 AND TRY_CAST(yv AS INTEGER) IS NOT NULL
   AND v IS NOT NULL AND isfinite(v)"""
+
+ENRICHED_FEED_SQL = panel_cte() + "\nSELECT * FROM joined"

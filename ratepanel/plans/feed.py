@@ -72,6 +72,12 @@ def feed_page_ingest(spark: SparkSession, data_dir: str, store: str | None = Non
     return read_records(spark, store)
 
 
+def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every accepted page, without any ingest state (a refetched
+    page contributes its records again)."""
+    return explode_records(classify(tables.read_table(spark, data_dir, "feed_pages")))
+
+
 def feed_page_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page that cannot be loaded, with its reason and whether a later fetch worked."""
     classified = classify(tables.read_table(spark, data_dir, "feed_pages")) \

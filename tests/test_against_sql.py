@@ -16,6 +16,10 @@ CASES = [
     (etl.panel_csv_round_trip, etl.PANEL_SQL),
     (etl.preview, etl.PREVIEW_SQL),
     (etl.dimension_scan, etl.DIMENSION_SCAN_SQL),
+    (etl.joined_feed, etl.ENRICHED_FEED_SQL),
+    (etl.panel, etl.PANEL_SQL),
+    (dashboard.latest_year_rows, dashboard.LATEST_YEAR_ROWS_SQL),
+    (dashboard.year_span, dashboard.YEAR_SPAN_SQL),
     (etl.quarantine_rows, etl.QUARANTINE_ROWS_SQL),
     (etl.validation_report, etl.VALIDATION_REPORT_SQL),
     (etl.indicator_panels_build, etl.INDICATOR_PANELS_SQL),

@@ -54,6 +54,7 @@ def test_feed_jobs_match_python(spark, data_root, scale):
     cols = ["page_id", "Id", "SpatialDim", "NumericValue", "TimeDimensionValue"]
     got = feed.feed_page_ingest(spark, data_dir, store=fresh_work_path(spark, "bf")).select(*cols)
     assert_same_rows(got.collect(), records)
+    assert_same_rows(feed.feed_records(spark, data_dir).select(*cols).collect(), records)
     streamed = streaming.run_feed_page_ingest(
         spark, streaming.landed_files(data_dir, "feed_pages"),
         store=fresh_work_path(spark, "bf-s"), checkpoint=fresh_work_path(spark, "bf-ck"))
