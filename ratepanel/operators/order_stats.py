@@ -12,9 +12,9 @@ large share of the rows that task becomes the job. Here the work is spread:
 4. only the buckets holding a requested rank are scanned, each by its own
    window task, to find the value at that rank.
 
-A group with at most ``DIRECT_MAX_DISTINCT`` distinct values (counted on the
-collapsed counts) is instead ordered directly by one window task, which that
-limit bounds; each group takes its own path within the same plan.
+When no group has more than ``DIRECT_MAX_DISTINCT`` distinct values (counted
+on the collapsed counts), each group is instead ordered directly by one
+window task, which that limit bounds.
 
 The collapsed counts and the small per-group results are written to the
 shared checkpoint folder: later steps read them instead of re-deriving the
@@ -122,15 +122,13 @@ def interpolated_quantiles(df: DataFrame, keys: list[str], value: str,
     ranks = with_pos.select(*keys, F.explode(F.array_distinct(F.flatten(F.array(*[
         F.array(F.floor(F.col(f"_pos_{name}")), F.ceil(F.col(f"_pos_{name}")))
         for name in positions])))).alias("rank"))
-    # Each group takes the direct path when its distinct values are few enough,
-    # otherwise the bucketed one; the choice is made per group inside the plan.
-    widths = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"))
-    narrow = widths.where(F.col("_distinct") <= DIRECT_MAX_DISTINCT).select(*keys)
-    wide = widths.where(F.col("_distinct") > DIRECT_MAX_DISTINCT).select(*keys)
-    found = values_at_ranks_direct(
-        null_safe_join(counts, narrow, keys, "left_semi"), keys, value, ranks).unionByName(
-        values_at_ranks(null_safe_join(counts, wide, keys, "left_semi"), keys, value, ranks,
-                        buckets))
+    # One small job over the collapsed counts decides the path: direct when no
+    # group has more distinct values than the bound, bucketed otherwise.
+    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if widest <= DIRECT_MAX_DISTINCT:
+        found = values_at_ranks_direct(counts, keys, value, ranks)
+    else:
+        found = values_at_ranks(counts, keys, value, ranks, buckets)
     # At most two ranks per quantile per group: a small map joined back once.
     lookup = found.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("_at"))
