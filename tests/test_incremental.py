@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from ratepanel.operators import kpi
 from ratepanel.operators.latest import latest_per_key
 from ratepanel.plans import etl, records
 from ratepanel.session import fresh_work_path
@@ -65,12 +66,21 @@ def test_group_means_and_upsert_streams(spark, sf001, deliveries):
     source = fresh_work_path(spark, "test-stream-src2")
     sink, ck = fresh_work_path(spark, "gm-sink"), fresh_work_path(spark, "gm-ck")
     store, ck2 = fresh_work_path(spark, "up-store"), fresh_work_path(spark, "up-ck")
+    kpi_sink, kpi_ck = fresh_work_path(spark, "kpi-sink"), fresh_work_path(spark, "kpi-ck")
+    dd_sink, dd_ck = fresh_work_path(spark, "dd-sink"), fresh_work_path(spark, "dd-ck")
+    # Each delivery lands, then every stream restarts from its checkpoint.
     for q in (1, 2, 3, 4):
         spark.read.parquet(f"{landing}/part{q}").write.mode("append").parquet(source)
         means = streaming.run_group_means(spark, source, places, sink=sink, checkpoint=ck)
         current = streaming.run_upsert(spark, source, store=store, checkpoint=ck2)
+        summary = streaming.run_kpi_summary(spark, source, places, sink=kpi_sink,
+                                            checkpoint=kpi_ck)
+        deduped = streaming.run_dedup(spark, source, sink=dd_sink, checkpoint=dd_ck)
     p = etl.panel(spark, sf001)
     expected = p.groupBy("year", "continent").agg(F.count(F.lit(1)), F.avg("tb_incidence"))
     assert_same_rows(means.collect(), expected.collect())
     want = latest_per_key(obs).select(*streaming.UPSERT_COLUMNS)
     assert_same_rows(current.collect(), want.collect())
+    assert_same_rows(summary.collect(), kpi.kpi_summary(p).collect())
+    assert_same_rows(deduped.collect(),
+                     obs.dropDuplicates(["Id"]).select(*streaming.DEDUP_COLUMNS).collect())
