@@ -26,3 +26,36 @@ def test_missing_tokens(spark):
     df = spark.createDataFrame([(c,) for c in cases], "t string")
     got = [r[0] for r in df.select(null_if_missing_token("t")).collect()]
     assert got == [None, None, None, None, None, None, None, "na", "Na N", "x"]
+
+
+def _python_number(text):
+    """The rule in plain Python: match the pattern, read the number, drop overflow."""
+    import math
+    import re
+
+    from ratepanel.config import NUMERIC_PATTERN
+
+    if text is None:
+        return None
+    m = re.fullmatch(NUMERIC_PATTERN, text)
+    if not m:
+        return None
+    value = float(m.group(1))
+    return None if math.isinf(value) else value
+
+
+def test_numbers_match_python_on_random_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = []
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.text(alphabet="0123456789.eE+- ,x", max_size=12))
+    def collect(t):
+        texts.append(t)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_number("t")).collect()]
+    assert got == [_python_number(t) for t in texts]
