@@ -1,6 +1,7 @@
 """The panel ETL: feed records + place dimension -> clean table -> typed panel.
 
-``panel(spark, data_dir)`` is the lazy typed panel every view starts from.
+``panel(spark, data_dir)`` is the typed panel every view starts from, cached
+per data folder on first use.
 The jobs registered here also persist what they build (CSV clean table,
 year-partitioned panel, quarantine table) below the shared work folder and
 return what was written, read back.
@@ -107,6 +108,7 @@ def write_panel(df: DataFrame, path: str) -> None:
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
+    """A published panel (written by :func:`build_panel`); year filters prune partitions."""
     return spark.read.schema(PANEL).parquet(path).select(*PANEL_COLUMNS)
 
 
