@@ -85,14 +85,14 @@ def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("n_versions") >= 2))
 
 
-def observation_dedup(spark: SparkSession, data_dir: str, ids_identify_copies: bool = True
+def observation_dedup(spark: SparkSession, data_dir: str, ids_identify_copies: bool = False
                       ) -> DataFrame:
     """One row per distinct full record (nulls equal); revised figures all stay.
 
-    The landed observations guarantee that rows sharing an ``Id`` are exact
-    copies (a revision gets a new Id), so by default rows are deduplicated on
-    ``Id`` alone -- one narrow hash key instead of every column. Pass
-    ``ids_identify_copies=False`` for inputs without that guarantee.
+    A hash aggregate over all columns (copies collapse map-side). Where rows
+    sharing an ``Id`` are known to be exact copies, ``ids_identify_copies=True``
+    deduplicates on ``Id`` alone instead; it measured no faster here, since
+    keeping the other columns then needs a sort-based aggregate.
     """
     obs = tables.observations(spark, data_dir)
     return obs.dropDuplicates(["Id"]) if ids_identify_copies else obs.distinct()
