@@ -53,3 +53,15 @@ def test_box_stats_random(spark, rows):
     assert set(got) == set(groups)
     for g, vs in groups.items():
         assert np.allclose(got[g], _box_brute(vs), rtol=1e-12)
+
+
+
+def test_rank_ties(spark):
+    rows = [("N", "A", 2020, 5.0, "Bee"), ("N", "B", 2020, 5.0, "Ant"),
+            ("N", "C", 2020, 1.0, "Cat"), ("N", "D", 2020, 9.0, None)]
+    p = spark.createDataFrame(rows, SCHEMA)
+    # Equal means: the name decides, and ties never add rows; null names are left out.
+    top = views.entity_ranking_by_group(p, n=2).orderBy("rank").collect()
+    assert [(r.rank, r.Country) for r in top] == [(1, "Ant"), (2, "Bee")]
+    low = views.entity_ranking_by_group(p, n=1, highest=False).collect()
+    assert [(r.rank, r.Country) for r in low] == [(1, "Cat")]
