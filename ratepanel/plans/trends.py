@@ -62,15 +62,18 @@ def entity_latest_value(spark: SparkSession, data_dir: str,
 
 def entity_year_gaps(spark: SparkSession, data_dir: str,
                      indicator: str = DEFAULT_INDICATOR) -> DataFrame:
-    """Years missing strictly inside each place's reported span."""
+    """Years missing strictly inside each place's reported span.
+
+    Only the holes between consecutive reported years are generated, so the
+    work is proportional to the result rather than to the span.
+    """
     years = panel(spark, data_dir, indicator).select("country_code", "year").distinct()
-    spans = years.groupBy("country_code").agg(F.min("year").alias("lo"),
-                                              F.max("year").alias("hi"))
-    inside = spans.where(F.col("hi") - F.col("lo") >= 2).select(
+    prev = F.lag("year").over(Window.partitionBy("country_code").orderBy("year"))
+    steps = years.select("country_code", "year", prev.alias("_prev")) \
+        .where(F.col("year") - F.col("_prev") >= 2)
+    return steps.select(
         "country_code",
-        F.explode(F.sequence(F.col("lo") + 1, F.col("hi") - 1)).alias("year"))
-    missing = null_safe_join(inside, years, ["country_code", "year"], "left_anti")
-    return missing.select("country_code", F.col("year").alias("missing_year"))
+        F.explode(F.sequence(F.col("_prev") + 1, F.col("year") - 1)).alias("missing_year"))
 
 
 def entity_rank_history(spark: SparkSession, data_dir: str,
