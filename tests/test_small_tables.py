@@ -42,3 +42,26 @@ def test_rank_history_shares_ranks(spark, small_dir):
     rows = {r.Country: (r.rank, r.n_ranked)
             for r in trends.entity_rank_history(spark, small_dir).where("year = 2000").collect()}
     assert rows == {"Bee": (1, 3), "Ant": (1, 3), "Cat": (3, 3)}
+
+
+def test_snapshot_changes_between_moments(spark, tmp_path):
+    from ratepanel.plans import records
+
+    def rec(id_, place, value, changed, landed):
+        return (id_, "X", "COUNTRY", place, None, "North", "YEAR", "2020", None, None, None,
+                None, value, None, None, None, None, changed, landed)
+
+    rows = [
+        rec(1, "AAA", "1", datetime(2024, 1, 1), datetime(2024, 1, 2)),
+        rec(2, "AAA", "2", datetime(2024, 3, 1), datetime(2024, 3, 2)),   # revision after t1
+        rec(3, "BBB", "5", datetime(2024, 1, 1), datetime(2024, 1, 2)),
+        rec(4, "BBB", "4", datetime(2023, 6, 1), datetime(2024, 3, 3)),   # older, arrives late
+        rec(5, "CCC", "7", datetime(2024, 3, 1), datetime(2024, 3, 2)),   # new key after t1
+        rec(6, "DDD", "8", datetime(2024, 5, 1), datetime(2024, 5, 2)),   # after t2
+    ]
+    spark.createDataFrame(rows, OBSERVATIONS).coalesce(1).write.parquet(
+        str(tmp_path / "observations.parquet"))
+    got = {r.SpatialDim: (r.change, r.old_id, r.new_id, r.old_value, r.new_value)
+           for r in records.snapshot_changes(spark, str(tmp_path), datetime(2024, 2, 1),
+                                             datetime(2024, 4, 1)).collect()}
+    assert got == {"AAA": ("updated", 1, 2, "1", "2"), "CCC": ("inserted", None, 5, None, "7")}
