@@ -12,10 +12,6 @@ large share of the rows that task becomes the job. Here the work is spread:
 4. only the buckets holding a requested rank are scanned, each by its own
    window task, to find the value at that rank.
 
-When no group has more than ``DIRECT_MAX_DISTINCT`` distinct values (counted
-on the collapsed counts), each group is instead ordered directly by one
-window task, which that limit bounds.
-
 The collapsed counts and the small per-group results are written to the
 shared checkpoint folder: later steps read them instead of re-deriving the
 input, and a lost executor does not send the job back to the source tables.
@@ -34,10 +30,6 @@ from ratepanel.session import fresh_work_path
 DEFAULT_BUCKETS = 32
 SKETCH_ACCURACY = 1_000
 
-# Groups with at most this many distinct values are ordered directly, one
-# window task per group; a larger group takes the bucketed path.
-DIRECT_MAX_DISTINCT = 200_000
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table below the shared checkpoint folder and read it back.
@@ -46,7 +38,7 @@ def materialize(df: DataFrame) -> DataFrame:
     so the plan (and any recovery after a lost executor) starts there.
     """
     path = fresh_work_path(df.sparkSession, "stages")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)  # a third smaller than the default for texts
     return df.sparkSession.read.parquet(path)
 
 
@@ -56,20 +48,6 @@ def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
             .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
 
 
-def values_at_ranks_direct(counts: DataFrame, keys: list[str], value: str,
-                           targets: DataFrame) -> DataFrame:
-    """Like :func:`values_at_ranks`, ordering each group's distinct values in one task.
-
-    Only for groups whose number of distinct values is known to be bounded.
-    """
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    spans = counts.withColumn("_hi", F.sum("_c").over(running))
-    matched = null_safe_join(spans, targets.select(*keys, "rank"), keys).where(
-        (F.col("rank") >= F.col("_hi") - F.col("_c")) & (F.col("rank") < F.col("_hi")))
-    return matched.select(*keys, "rank", F.col(value).alias("value"))
-
-
 def values_at_ranks(counts: DataFrame, keys: list[str], value: str, targets: DataFrame,
                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The value at each requested 0-based rank of its group's ascending order.
@@ -122,13 +100,7 @@ def interpolated_quantiles(df: DataFrame, keys: list[str], value: str,
     ranks = with_pos.select(*keys, F.explode(F.array_distinct(F.flatten(F.array(*[
         F.array(F.floor(F.col(f"_pos_{name}")), F.ceil(F.col(f"_pos_{name}")))
         for name in positions])))).alias("rank"))
-    # One small job over the collapsed counts decides the path: direct when no
-    # group has more distinct values than the bound, bucketed otherwise.
-    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if widest <= DIRECT_MAX_DISTINCT:
-        found = values_at_ranks_direct(counts, keys, value, ranks)
-    else:
-        found = values_at_ranks(counts, keys, value, ranks, buckets)
+    found = values_at_ranks(counts, keys, value, ranks, buckets)
     # At most two ranks per quantile per group: a small map joined back once.
     lookup = found.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("_at"))

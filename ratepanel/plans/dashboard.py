@@ -16,6 +16,7 @@ from ratepanel.config import (
     DEFAULT_CANDIDATE_LIMIT, DEFAULT_CANDIDATES, DEFAULT_INDICATOR, DEFAULT_TOP_N,
 )
 from ratepanel.functions import labels
+from ratepanel.functions.timeparts import utc_literal
 from ratepanel.operators import kpi, views
 from ratepanel.operators.enrich import broadcast_if_small
 from ratepanel.operators.keys import null_safe_join
@@ -61,7 +62,7 @@ def format_labels(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_I
              .where(F.col("IndicatorCode") == indicator)
              .select(F.max("ingested_at")).scalar())
     else:
-        t = F.lit(refreshed_at).cast("timestamp")
+        t = utc_literal(refreshed_at)
     row = summary.withColumn("t", t)
     per_100k = F.lit(" per 100k")
     return row.select(

@@ -23,6 +23,7 @@ from ratepanel.operators.panel import (
 from ratepanel.schemas import PANEL, PLACES
 from ratepanel.session import application_id, data_key, work_path
 from ratepanel.sources import csv_io, tables
+from ratepanel.sources.versioned import VersionedTable
 
 CLEAN_TEXT_COLUMNS = list(PANEL_COLUMNS)
 
@@ -101,9 +102,12 @@ def build_panel(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_IND
 
 
 def write_panel(df: DataFrame, path: str) -> None:
-    """Write partitioned by year; a range shuffle on (year, place) keeps each
-    task to a few year folders and splits a hot year over several tasks."""
-    (df.repartitionByRange("year", "country_code").write.mode("overwrite")
+    """Write partitioned by year, each task a few year folders.
+
+    Rebalancing needs no sampling pass and splits a large year, or one place that
+    fills a year, over several tasks and files.
+    """
+    (df.hint("rebalance", "year").write.mode("overwrite")
      .partitionBy("year").parquet(path))
 
 
@@ -226,17 +230,30 @@ def indicator_panels_build(spark: SparkSession, data_dir: str,
                            output_path: str | None = None) -> DataFrame:
     """Write every indicator's panel partitioned by indicator and year.
 
-    Dynamic partition overwrite replaces only the (indicator, year)
-    partitions this run produced; others stay as they were.
+    An indicator in the feed is replaced as a whole, so years that a corrected
+    feed no longer has vanish; indicators that the feed lacks stay as they were.
+    The new table is written aside and then published.
     """
     path = output_path or work_path(spark, "indicator_panels", data_key(data_dir))
-    (all_indicator_panels(spark, data_dir, cached=False)
-     .repartitionByRange("IndicatorCode", "year", "country_code").write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("IndicatorCode", "year").parquet(path))
-    return (spark.read.schema("continent string, country_code string, tb_incidence double, "
-                              "Country string, IndicatorCode string, year int")
-            .parquet(path).select("IndicatorCode", *PANEL_COLUMNS))
+    table = indicator_panels_table(spark, path)
+    panels = all_indicator_panels(spark, data_dir, cached=False)
+    before = table.read()
+    if before is not None:
+        delivered = tables.observations(spark, data_dir).select("IndicatorCode").distinct()
+        panels = panels.unionByName(before.join(delivered, "IndicatorCode", "left_anti"))
+    table.commit(panels)
+    return table.read()
+
+
+def indicator_panels_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The published panels of all indicators; filters on indicator and year prune folders."""
+    schema = ("continent string, country_code string, tb_incidence double, Country string, "
+              "IndicatorCode string, year int")
+    return VersionedTable(
+        spark, path,
+        writer=lambda df, to: df.hint("rebalance", "IndicatorCode", "year").write.mode("overwrite")
+        .partitionBy("IndicatorCode", "year").parquet(to),
+        reader=lambda s, at: s.read.schema(schema).parquet(at).select("IndicatorCode", *PANEL_COLUMNS))
 
 
 # ---------------------------------------------------------------- result statements in DuckDB SQL

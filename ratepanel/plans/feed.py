@@ -5,38 +5,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ratepanel.session import data_key, work_path
 from ratepanel.sources import tables
 from ratepanel.sources.feed_pages import (
     RECORD_COLUMNS, classify, explode_records, record_struct, typed_record_columns,
 )
+from ratepanel.sources.versioned import VersionedTable
 
 # Columns of the page ledger: every processed page, with the reason when rejected.
 LEDGER_COLUMNS = ("page_id", "url", "fetched_at", "http_status", "reason")
 
 
 
+def _batches(spark: SparkSession, store: str) -> VersionedTable:
+    """The ingested batches: each version of this table is one batch, and all of them count."""
+    return VersionedTable(spark, store, writer=lambda df, path: df.write.mode("overwrite").partitionBy("kind")
+                          .parquet(path))
+
+
 def _read_kind(spark: SparkSession, store: str, kind: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{store}/kind={kind}")
-    except AnalysisException:
+    table = _batches(spark, store)
+    paths = [table.version_path(row.version) for row in table.log().select("version").collect()]
+    if not paths:
         return None
+    return spark.read.option("basePath", table.root).parquet(*paths).where(F.col("kind") == kind).drop("v", "kind")
 
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, store: str) -> None:
-    """Append the records and ledger rows of pages not loaded before into ``store``.
+    """Add the records and ledger rows of pages not loaded before to ``store``.
 
-    ``store/kind=record`` holds the records, ``store/kind=page`` one ledger row
-    per processed page (rejected pages carry their reason: the quarantine).
-    Both are written by one append job, so a stopped run leaves either all
-    of a page's rows or none; pages already in the ledger are skipped, so a
-    rerun or a replayed batch loads nothing twice.
+    ``kind=record`` holds the records, ``kind=page`` one ledger row per processed
+    page (rejected pages carry their reason: the quarantine). A batch is written
+    to a folder of its own and counts only once it is in the log, so wherever a
+    run stops, all of a batch is loaded or none, and a rerun loads nothing twice.
     """
     ledger = _read_kind(spark, store, "page")
     fresh = pages if ledger is None else pages.join(ledger.select("page_id"), "page_id",
                                                     "left_anti")
+    if fresh.isEmpty():
+        return
     classified = classify(fresh)
     rec = F.transform(
         F.coalesce(F.when(F.col("accepted"), F.col("_records")), F.array().cast("array<string>")),
@@ -47,7 +55,7 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, store: str) -> None:
         "page_id", F.col("_o.kind").alias("kind"),
         *[F.when(F.col("_o.kind") == "page", F.col(c)).alias(c) for c in LEDGER_COLUMNS[1:]],
         *typed_record_columns("_o._rec"))
-    out.write.mode("append").partitionBy("kind").parquet(store)
+    _batches(spark, store).commit(out)
 
 
 def read_records(spark: SparkSession, store: str) -> DataFrame:

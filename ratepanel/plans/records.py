@@ -9,43 +9,22 @@ from pyspark.sql import functions as F
 
 from ratepanel.config import NATURAL_KEY
 from ratepanel.functions.timeparts import utc_literal
-from ratepanel.operators.latest import latest_per_key, version_order
+from ratepanel.operators.latest import version_order
 from ratepanel.session import data_key, work_path
 from ratepanel.sources import tables
-from ratepanel.sources.versioned import VersionedTable
+from ratepanel.sources.keyed import CurrentRecords
 
 
 
-def _after_mark(tag: str):
-    """Records delivered after a logged mark (epoch microseconds, or an older
-    log's timestamp text)."""
-    if tag.isdigit():
-        return F.unix_micros("ingested_at") > F.lit(int(tag))
-    return F.col("ingested_at") > F.lit(tag).cast("timestamp")
-
-
 def merge_deliveries(spark: SparkSession, records: DataFrame, store: str,
-                     until: datetime | None = None) -> VersionedTable:
-    """Merge every delivery after the last merged one (up to ``until``) into ``store``.
+                     until: datetime | None = None) -> CurrentRecords:
+    """Merge the records delivered up to ``until`` (default: all) into ``store``.
 
-    The log's tag is the high-water mark: the latest ``ingested_at`` merged,
-    in microseconds since the epoch (independent of any time zone).
-    Deliveries at or before it are never merged again, so rerunning changes
-    nothing, and a stopped run resumes from the last committed mark.
+    Records merged before change nothing, whatever their delivery time, so the
+    table depends only on which records were merged, not on how or how often.
     """
-    table = VersionedTable(spark, store)
-    head = table.head()
-    pending = records
-    if head is not None and head.tag:
-        pending = pending.where(_after_mark(head.tag))
-    if until is not None:
-        pending = pending.where(F.col("ingested_at") <= utc_literal(until))
-    mark = pending.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
-    if mark is None:
-        return table
-    current = table.read()
-    combined = pending if current is None else current.unionByName(pending)
-    table.commit(latest_per_key(combined), str(mark))
+    table = CurrentRecords(spark, store)
+    table.merge(records if until is None else records.where(F.col("ingested_at") <= utc_literal(until)))
     return table
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,22 +49,27 @@ def _drop_cached(root: str) -> None:
         cached[1].unpersist()
 
 
-def refresh(spark: SparkSession, build, root: str, refreshed_at: datetime) -> DataFrame:
+def refresh(spark: SparkSession, build, root: str, refreshed_at: datetime | Callable[[], datetime]) -> DataFrame:
     """Publish ``build()`` (a DataFrame of the clean table) as the new current snapshot.
 
+    The snapshot is written and counted before it becomes current.
+    ``refreshed_at`` is a time or a function that finds it.
+
     Any failure -- an unreadable source, a malformed feed -- returns a
     ``failed`` row and leaves the previous snapshot current and unchanged.
     """
     table = snapshot_table(spark, root)
     try:
-        version = table.commit(build(), refreshed_at.isoformat(sep=" "))
+        at = refreshed_at() if callable(refreshed_at) else refreshed_at
+        version = table.write(build())
         n_rows = table.read(version).count()
+        table.publish(version, at.isoformat(sep=" "))
     except Exception as exc:
         message = (str(exc).strip().splitlines() or [type(exc).__name__])[0] or type(exc).__name__
         return spark.createDataFrame([("failed", None, None, message)], RESULT_SCHEMA)
     _drop_cached(root)
     drop_cached_panels()
-    return spark.createDataFrame([("ok", n_rows, refreshed_at, None)], RESULT_SCHEMA)
+    return spark.createDataFrame([("ok", n_rows, at, None)], RESULT_SCHEMA)
 
 
 
@@ -74,11 +80,12 @@ def refresh_snapshot(spark: SparkSession, data_dir: str, indicator: str = DEFAUL
     ``refreshed_at`` defaults to the latest delivery time of the indicator.
     """
     root = root or work_path(spark, "snapshots", data_key(data_dir), indicator)
-    if refreshed_at is None:
-        refreshed_at = (tables.observations(spark, data_dir)
-                        .where(F.col("IndicatorCode") == indicator)
-                        .agg(F.max("ingested_at")).first()[0]) or datetime(1970, 1, 1)
-    return refresh(spark, lambda: clean_text(spark, data_dir, indicator), root, refreshed_at)
+
+    def latest_delivery() -> datetime:
+        records = tables.observations(spark, data_dir).where(F.col("IndicatorCode") == indicator)
+        return records.agg(F.max("ingested_at")).first()[0] or datetime(1970, 1, 1)
+
+    return refresh(spark, lambda: clean_text(spark, data_dir, indicator), root, refreshed_at or latest_delivery)
 
 
 def refresh_snapshot_from_urls(spark: SparkSession, feed_urls: list[str],

@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streams that remember every record id keep them on disk, not in the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
@@ -28,15 +31,20 @@ RECOMMENDED_CONF = {
 # Target size of one shuffle partition after adaptive coalescing.
 ADVISORY_PARTITION_BYTES = 128 * 1024 * 1024
 
+# The session tracks a block for each pair of map task and shuffle partition.
+MAX_SHUFFLE_PARTITIONS = 50_000
 
-def scale_conf(input_bytes: int, executor_cores: int) -> dict[str, str]:
-    """Shuffle settings for a run over ``input_bytes`` of landed data.
 
-    Start with enough shuffle partitions that each holds about 128 MB of the
-    input (at least two waves of the cluster's cores) and let adaptive
-    execution coalesce small ones and split skewed ones.
+def scale_conf(shuffled_bytes: int, executor_cores: int) -> dict[str, str]:
+    """Shuffle settings for jobs whose widest shuffle moves ``shuffled_bytes``.
+
+    That is the size of the columns and rows a job moves after pruning and partial
+    aggregation, usually a small part of its input. Start with partitions of about
+    128 MB, at least two waves of the cluster's cores and at most
+    ``MAX_SHUFFLE_PARTITIONS``; adaptive execution joins small ones and splits
+    skewed ones.
     """
-    partitions = max(2 * executor_cores, input_bytes // ADVISORY_PARTITION_BYTES)
+    partitions = min(max(2 * executor_cores, shuffled_bytes // ADVISORY_PARTITION_BYTES), MAX_SHUFFLE_PARTITIONS)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),

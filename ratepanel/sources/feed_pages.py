@@ -15,36 +15,65 @@ the number of pages.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from ratepanel.schemas import FEED_RECORD
 
-# The envelope keeps each record as raw JSON text; records are parsed next.
-ENVELOPE = StructType([StructField("value", ArrayType(StringType()))])
+
+class NumberText(str):
+    """A JSON number as it was written."""
+
 
 RECORD_COLUMNS = ("page_id", "Id", "IndicatorCode", "SpatialDimType", "SpatialDim",
                   "ParentLocationCode", "ParentLocation", "TimeDimensionValue", "Dim1",
                   "NumericValue", "Date")
 
 
-def record_array(body: str | Column = "body") -> Column:
-    """The ``value`` array of the envelope as raw JSON texts, or null."""
-    return F.from_json(F.col(body) if isinstance(body, str) else body, ENVELOPE)["value"]
+def _not_json(token: str):
+    raise ValueError(f"{token} is not JSON")
+
+
+def _page(body: str | None) -> tuple[bool, list[str] | None]:
+    """Whether a body is one JSON object, and the elements of its ``value`` array as JSON texts.
+
+    Numbers in records become strings of their literal text, but for a whole
+    ``Id``; a JSON reader that parses and prints them would turn 1.50 into 1.5.
+    """
+    try:
+        page = json.loads(body or "", parse_float=NumberText, parse_int=NumberText, parse_constant=_not_json)
+    except ValueError:
+        return False, None
+    if not isinstance(page, dict):
+        return False, None
+    records = page.get("value")
+    if not isinstance(records, list):
+        return True, None
+    return True, [json.dumps({k: int(v) if k == "Id" and isinstance(v, NumberText) and v.lstrip("-").isdigit() else v
+                              for k, v in record.items()} if isinstance(record, dict) else None, ensure_ascii=False)
+                  for record in records]
+
+
+@F.pandas_udf(StructType([StructField("is_object", BooleanType()), StructField("records", ArrayType(StringType()))]))
+def parsed_pages(bodies: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([_page(body) for body in bodies], columns=["is_object", "records"])
 
 
 def classify(pages: DataFrame) -> DataFrame:
     """Pages with ``accepted``, ``reason`` and the raw record texts ``_records``."""
-    records = record_array("body")
+    records = F.col("_page.records")
     accepted = (F.col("http_status") == 200) & records.isNotNull()
     reason = (F.when(F.col("http_status") != 200, F.lit("http_error"))
-              .when(F.json_object_keys("body").isNull(), F.lit("bad_json"))
+              .when(~F.col("_page.is_object"), F.lit("bad_json"))
               .otherwise(F.lit("no_records")))
-    return pages.select(
-        "*", records.alias("_records"),
-        F.coalesce(accepted, F.lit(False)).alias("accepted"),
-    ).withColumn("reason", F.when(~F.col("accepted"), reason))
+    return (pages.withColumn("_page", parsed_pages("body"))
+            .withColumn("_records", records)
+            .withColumn("accepted", F.coalesce(accepted, F.lit(False)))
+            .withColumn("reason", F.when(~F.col("accepted"), reason)).drop("_page"))
 
 
 def record_struct(raw: Column) -> Column:

@@ -15,6 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``; no rows if nothing was ever written there.
+
+    Any other failure, such as an unreadable log, is raised: taking it for an
+    empty table would let the next commit overwrite the first version.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 LOG_SCHEMA = "version long, tag string, committed_at timestamp"
 
 
@@ -35,10 +50,7 @@ class VersionedTable:
         return f"{self.root}/v={version}"
 
     def log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return read_if_present(self.spark, self.log_path, LOG_SCHEMA)
 
     def head(self):
         """The latest log row (version, tag, committed_at), or None before the first commit."""
@@ -58,15 +70,24 @@ class VersionedTable:
             return self._reader(self.spark, path)
         return self.spark.read.format(self.fmt).load(path)
 
-    def commit(self, df: DataFrame, tag: str = "") -> int:
-        """Write ``df`` as the next version, then log it. Returns the new version."""
+    def write(self, df: DataFrame) -> int:
+        """Write ``df`` as the next version without making it current."""
         version = (self.current_version() or 0) + 1
         path = self.version_path(version)
         if self._writer is not None:
             self._writer(df, path)
         else:
             df.write.mode("overwrite").format(self.fmt).save(path)
+        return version
+
+    def publish(self, version: int, tag: str = "") -> None:
+        """Make a written version current."""
         entry = self.spark.createDataFrame(
             [(version, tag, datetime.now(timezone.utc).replace(tzinfo=None))], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def commit(self, df: DataFrame, tag: str = "") -> int:
+        """Write ``df`` as the next version, then make it current. Returns the new version."""
+        version = self.write(df)
+        self.publish(version, tag)
         return version

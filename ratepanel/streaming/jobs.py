@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from ratepanel.config import DEFAULT_INDICATOR
 from ratepanel.operators import kpi
-from ratepanel.operators.latest import latest_per_key
 from ratepanel.operators.panel import clean_table, indicator_feed, join_place_titles, type_panel
 from ratepanel.plans.etl import panel_cte
 from ratepanel.plans.feed import ingest_pages, read_records
 from ratepanel.schemas import FEED_PAGES, OBSERVATIONS, PANEL
 from ratepanel.session import data_key, work_path
 from ratepanel.sources import tables
+from ratepanel.sources.keyed import CurrentRecords
 from ratepanel.sources.versioned import VersionedTable
 
 DEDUP_COLUMNS = ("Id", "IndicatorCode", "SpatialDim", "ParentLocation", "TimeDimensionValue",
@@ -72,9 +72,10 @@ def run_panel_ingest(spark: SparkSession, source: str, places: DataFrame,
     return spark.read.schema(PANEL).parquet(sink)
 
 
-def _overwrite_each_batch(sink: str, transform):
+def _publish_each_batch(table: VersionedTable, transform):
+    """Each batch's result becomes the table's next version; readers keep the last one until then."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(sink)
+        table.commit(transform(batch), f"batch-{batch_id}")
     return write
 
 
@@ -88,12 +89,12 @@ def run_group_means(spark: SparkSession, source: str, places: DataFrame,
     running = (typed_panel_stream(spark, source, places, indicator, max_files_per_trigger)
                .groupBy("year", "continent")
                .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("tb_incidence").alias("_sum")))
-    result = _overwrite_each_batch(sink, lambda b: b.select(
+    table = VersionedTable(spark, sink)
+    result = _publish_each_batch(table, lambda b: b.select(
         "year", "continent", "n_rows", (F.col("_sum") / F.col("n_rows")).alias("avg_value")))
     _drain(running.writeStream.outputMode("complete").foreachBatch(result)
            .option("checkpointLocation", checkpoint))
-    return spark.read.schema("year int, continent string, n_rows bigint, avg_value double") \
-        .parquet(sink)
+    return table.read()
 
 
 def run_kpi_summary(spark: SparkSession, source: str, places: DataFrame,
@@ -110,13 +111,15 @@ def run_kpi_summary(spark: SparkSession, source: str, places: DataFrame,
     partials = kpi.year_partials(
         typed_panel_stream(spark, source, places, indicator, max_files_per_trigger))
 
+    table = VersionedTable(spark, sink)
+
     def summarize(batch: DataFrame) -> DataFrame:
         return kpi.latest_year_summary(kpi.kpi_rows(kpi.per_year_from_partials(batch)))
 
     _drain(partials.writeStream.outputMode("complete")
-           .foreachBatch(_overwrite_each_batch(sink, summarize))
+           .foreachBatch(_publish_each_batch(table, summarize))
            .option("checkpointLocation", checkpoint))
-    return spark.read.parquet(sink)
+    return table.read()
 
 
 def run_dedup(spark: SparkSession, source: str, sink: str | None = None,
@@ -145,23 +148,14 @@ def run_upsert(spark: SparkSession, source: str, store: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge each micro-batch into the versioned current-records table.
 
-    A batch replayed after a stop finds its id in the table's log and is
-    skipped; merging is idempotent in any case.
+    Merging a record again changes nothing, so a batch replayed after a stop,
+    or a new checkpoint on an existing table, neither loses nor repeats one.
     """
     default_sink, default_ck = _locations(spark, source, "upsert")
     store, checkpoint = store or default_sink, checkpoint or default_ck
-    table = VersionedTable(spark, store)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if table.log().where(F.col("tag") == tag).limit(1).count():
-            return
-        current = table.read()
-        combined = batch if current is None else current.unionByName(batch)
-        table.commit(latest_per_key(combined), tag)
-
+    table = CurrentRecords(spark, store)
     stream = observation_stream(spark, source, max_files_per_trigger).select(*UPSERT_COLUMNS)
-    _drain(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+    _drain(stream.writeStream.foreachBatch(lambda batch, _: table.merge(batch) and None).option("checkpointLocation", checkpoint))
     current = table.read()
     if current is None:
         return spark.createDataFrame([], OBSERVATIONS).select(*UPSERT_COLUMNS)

@@ -65,3 +65,10 @@ def test_rank_ties(spark):
     assert [(r.rank, r.Country) for r in top] == [(1, "Ant"), (2, "Bee")]
     low = views.entity_ranking_by_group(p, n=1, highest=False).collect()
     assert [(r.rank, r.Country) for r in low] == [(1, "Cat")]
+
+
+def test_failed_refresh_leaves_the_snapshot_and_reports(spark, tmp_path):
+    from ratepanel.plans import snapshot
+
+    row = snapshot.refresh_snapshot(spark, str(tmp_path / "nothing-here"), root=str(tmp_path / "snap")).first()
+    assert row.status == "failed" and row.error and row.n_rows is None and row.refreshed_at is None

@@ -60,3 +60,25 @@ def test_ingest_is_restart_safe(spark):
     rejected = {r.page_id: r.reason for r in feed.read_quarantine(spark, store).collect()}
     assert rejected == {2: "http_error", 3: "bad_json", 4: "no_records", 5: "no_records",
                         7: "bad_json", 10: "bad_json"}
+
+
+def test_number_text_survives_and_stray_text_is_rejected(spark):
+    # Made-up bodies with numbers that a JSON reader would print differently.
+    numbers = ["1.50", "12345678.9", "1e3", "0.1234567890123456789", "-0.0"]
+    body = '{"value": [' + ", ".join(f'{{"Id": {n}, "NumericValue": {x}}}' for n, x in enumerate(numbers)) + "]}"
+    t = datetime(2024, 1, 1)
+    pages = spark.createDataFrame([(1, "u", t, 200, "j", body), (2, "u", t, 200, "j", body + " stray")], SCHEMA)
+    classified = classify(pages)
+    assert {r.page_id: r.reason for r in classified.collect()} == {1: None, 2: "bad_json"}
+    got = explode_records(classified).orderBy("Id").collect()
+    assert [r.NumericValue for r in got] == numbers
+
+
+def test_batch_that_was_not_logged_is_loaded_again(spark):
+    store = fresh_work_path(spark, "test-stopped")
+    pages = _pages(spark)
+    # A run that stopped after writing its files and before logging them.
+    feed._batches(spark, store).write(
+        spark.createDataFrame([("record", 1)], "kind string, page_id long"))
+    feed.ingest_pages(spark, pages, store)
+    assert feed.read_records(spark, store).count() == 4

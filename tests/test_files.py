@@ -64,27 +64,19 @@ def test_failed_refresh_keeps_previous_snapshot(spark):
     assert current_snapshot(spark, root).collect() == before
 
 
-def test_indicator_panels_replace_only_rebuilt_partitions(spark, data_root):
-    import os
-
-    from pyspark.sql import functions as F
+def test_rebuilt_indicators_lose_vanished_years_and_others_stay(spark):
+    """A feed without some years replaces its indicator whole; an indicator it lacks is untouched."""
+    from ratepanel.schemas import OBSERVATIONS, PLACES
+
+    def feed(rows):
+        folder = fresh_work_path(spark, "test-corrected")
+        records = [{"IndicatorCode": i, "SpatialDim": "AAA", "ParentLocation": "North", "TimeDimensionValue": y,
+                    "NumericValue": "1.5"} for i, y in rows]
+        spark.createDataFrame(records, OBSERVATIONS).write.parquet(f"{folder}/observations.parquet")
+        spark.createDataFrame([{"Code": "AAA", "Title": "Alphaland"}], PLACES).write.parquet(f"{folder}/places.parquet")
+        return folder
 
     path = fresh_work_path(spark, "test-ind-panels")
-    small = os.path.join(data_root, "sf0.001")
-    other = os.path.join(data_root, "sf0.01")
-    etl.indicator_panels_build(spark, other, output_path=path)
-    etl.indicator_panels_build(spark, small, output_path=path)
-    table = spark.read.parquet(path)
-    rebuilt = etl.all_indicator_panels(spark, small, cached=False)
-    kept_keys = rebuilt.select("IndicatorCode", "year").distinct()
-    # Partitions the small input rebuilt hold exactly its rows ...
-    got = table.join(kept_keys, ["IndicatorCode", "year"], "left_semi")
-    assert_same_rows(got.select(rebuilt.columns).collect(), rebuilt.collect())
-    # ... and partitions it did not produce keep the first input's rows.
-    first = etl.all_indicator_panels(spark, other, cached=False)
-    untouched = first.join(kept_keys, ["IndicatorCode", "year"], "left_anti")
-    rest = table.join(kept_keys, ["IndicatorCode", "year"], "left_anti")
-    assert untouched.count() > 0
-    assert_same_rows(rest.select(first.columns).collect(),
-                     untouched.select(first.columns).collect())
-    assert table.where(F.col("IndicatorCode").isNull()).count() == 0
+    etl.indicator_panels_build(spark, feed([("X", "2010"), ("X", "2011"), ("Y", "2010")]), output_path=path)
+    got = etl.indicator_panels_build(spark, feed([("X", "2011"), ("X", "2012")]), output_path=path)
+    assert sorted((r.IndicatorCode, r.year) for r in got.collect()) == [("X", 2011), ("X", 2012), ("Y", 2010)]

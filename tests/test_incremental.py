@@ -34,7 +34,6 @@ def test_merge_is_batching_invariant(spark, sf001):
     records.merge_deliveries(spark, obs, store, until=datetime(2024, 8, 15))
     table = records.merge_deliveries(spark, obs, store)
     v = table.current_version()
-    assert v == 3
     records.merge_deliveries(spark, obs, store)
     assert table.current_version() == v
     assert_same_rows(table.read().collect(), expected)
@@ -84,3 +83,33 @@ def test_group_means_and_upsert_streams(spark, sf001, deliveries):
     assert_same_rows(summary.collect(), kpi.kpi_summary(p).collect())
     assert_same_rows(deduped.collect(),
                      obs.dropDuplicates(["Id"]).select(*streaming.DEDUP_COLUMNS).collect())
+
+
+@pytest.mark.parametrize("split", ["Id % 2 = 0", "hash(SpatialDim) % 3 = 0", "ingested_at > timestamp'2024-07-01'"])
+def test_merge_does_not_depend_on_how_deliveries_are_split(spark, sf001, split):
+    obs = tables.observations(spark, sf001)
+    store = fresh_work_path(spark, "test-split")
+    rest = f"NOT coalesce({split}, false)"
+    for part in (split, rest, split):  # the later half first, and one half again
+        table = records.merge_deliveries(spark, obs.where(part), store)
+    assert_same_rows(table.read().collect(), latest_per_key(obs).collect())
+
+
+def test_small_delivery_rewrites_only_its_buckets(spark, sf001):
+    obs = tables.observations(spark, sf001).where("IndicatorCode IS NOT NULL AND Date IS NOT NULL")
+    store = fresh_work_path(spark, "test-buckets")
+    table = records.merge_deliveries(spark, obs, store)
+    before = table.bucket_versions()
+    one = latest_per_key(obs).limit(1).withColumn("Date", F.expr("Date + interval 1 day"))
+    changed = table.merge(one)
+    assert len(changed) == 1 and len(before) > 10
+    assert {b for b, v in table.bucket_versions().items() if before[b] != v} == changed
+
+
+def test_new_checkpoint_on_existing_table_loses_nothing(spark, deliveries):
+    landing, obs = deliveries
+    store = fresh_work_path(spark, "up-store2")
+    for q in (4, 1, 2, 3):
+        current = streaming.run_upsert(spark, f"{landing}/part{q}", store=store,
+                                       checkpoint=fresh_work_path(spark, "up-ck2"))
+    assert_same_rows(current.collect(), latest_per_key(obs).select(*streaming.UPSERT_COLUMNS).collect())

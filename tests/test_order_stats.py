@@ -58,17 +58,15 @@ def test_percentile_matches_numpy(spark):
         assert r.cap == np.percentile(values, 95)
 
 
-def test_bucketed_path_matches_direct(spark, monkeypatch):
-    import ratepanel.operators.order_stats as order_stats
-
+def test_more_buckets_than_values_change_nothing(spark):
     rng = random.Random(11)
     rows = [("hot", float(rng.randint(0, 5000))) for _ in range(6000)]
     rows += [("cold", float(x)) for x in (3, 1, 2)]
     df = spark.createDataFrame(rows, "g string, v double")
-    direct = {r.g: tuple(r) for r in box_stats(df, ["g"], "v").collect()}
-    monkeypatch.setattr(order_stats, "DIRECT_MAX_DISTINCT", 2)
-    bucketed = {r.g: tuple(r) for r in box_stats(df, ["g"], "v").collect()}
-    assert direct == bucketed
+    middle = {"m": F.lit(0.5) * (F.col("n") - 1)}
+    for buckets in (2, 32, 1000):
+        got = {r.g: r.m for r in interpolated_quantiles(df, ["g"], "v", middle, buckets).collect()}
+        assert got == {g: np.median([v for k, v in rows if k == g]) for g in ("hot", "cold")}
 
 
 def test_ordered_positions_match_sorting(spark):
