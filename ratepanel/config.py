@@ -35,3 +35,6 @@ NATURAL_KEY = ("IndicatorCode", "SpatialDim", "TimeDimensionValue", "Dim1", "Dim
 # Dimension tables up to this many rows are broadcast to every task; larger
 # ones are joined with a shuffle (adaptive execution splits skewed keys).
 BROADCAST_MAX_ROWS = 500_000
+
+# Breakdown code of figures that cover both sexes: a total, not a part.
+BOTH_SEXES = "SEX_BTSX"

@@ -24,3 +24,8 @@ def as_utc_wall_clock(c: str | Column) -> Column:
     """The timestamp shifted so that formatting it shows its UTC wall-clock time."""
     col = F.col(c) if isinstance(c, str) else c
     return F.to_utc_timestamp(col, F.current_timezone())
+
+
+def delivery_month(c: str | Column) -> Column:
+    """The first day of the timestamp's calendar month in UTC."""
+    return F.trunc(as_utc_wall_clock(c), "month")

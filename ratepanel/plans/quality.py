@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratepanel.config import NATURAL_KEY
+from ratepanel.config import DEFAULT_INDICATOR, NATURAL_KEY, PANEL_COLUMNS
 from ratepanel.operators.enrich import broadcast_if_small
 from ratepanel.operators.keys import null_safe_join
-from ratepanel.plans.etl import INDICATOR_PANELS_SQL, all_indicator_panels
+from ratepanel.plans.etl import INDICATOR_PANELS_SQL, LOAD_PANEL_SQL, PANEL_SQL, all_indicator_panels, load_panel, panel
 from ratepanel.sources import tables
 
 MICROS_PER_DAY = 86_400_000_000
@@ -131,6 +131,27 @@ def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_year", "last_year")
 
 
+def extract_reconciliation(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
+    """Which places and years a refresh adds, removes or changes: the saved extract against the new panel.
+
+    Equal rows are counted on both sides first, so repeats count and the order of
+    rows does not; a place and year is the ``same`` when every row occurs equally
+    often on both sides.
+    """
+    old, new = F.lit(1).alias("_old"), F.lit(0).alias("_old")
+    both = load_panel(spark, data_dir).select(*PANEL_COLUMNS, old).union(
+        panel(spark, data_dir, indicator, cached=False).select(*PANEL_COLUMNS, new))
+    rows = both.groupBy(*PANEL_COLUMNS).agg(F.sum("_old").alias("_o"), F.sum(1 - F.col("_old")).alias("_n"))
+    value = F.col("tb_incidence")
+    sides = rows.groupBy("country_code", "year").agg(
+        F.sum("_o").alias("n_old"), F.sum("_n").alias("n_new"), F.min(F.col("_o") == F.col("_n")).alias("_same"),
+        F.sum(value * F.col("_o")).alias("_sum_old"), F.sum(value * F.col("_n")).alias("_sum_new"))
+    change = (F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "removed")
+              .when(F.col("_same"), "same").otherwise("changed"))
+    return sides.select("country_code", "year", change.alias("change"), "n_old", "n_new",
+                        F.try_divide("_sum_old", "n_old").alias("old_avg"), F.try_divide("_sum_new", "n_new").alias("new_avg"))
+
+
 # ---------------------------------------------------------------- result statements in DuckDB SQL
 
 JOIN_MISS_CODES_SQL = """
@@ -186,3 +207,18 @@ SELECT IndicatorCode, count(*) AS n_records, count(DISTINCT SpatialDim) AS n_pla
 FROM observations o
 WHERE NOT EXISTS (SELECT 1 FROM indicators i WHERE i.IndicatorCode IS NOT DISTINCT FROM o.IndicatorCode)
 GROUP BY IndicatorCode"""
+
+EXTRACT_RECONCILIATION_SQL = f"""
+WITH o AS ({LOAD_PANEL_SQL}), n AS ({PANEL_SQL}),
+     both_sides AS (SELECT *, 1 AS old FROM o UNION ALL SELECT *, 0 FROM n),
+     per_key AS (
+       SELECT country_code, year, count(*) FILTER (WHERE old = 1) AS n_old, count(*) FILTER (WHERE old = 0) AS n_new,
+              avg(tb_incidence) FILTER (WHERE old = 1) AS old_avg, avg(tb_incidence) FILTER (WHERE old = 0) AS new_avg,
+              list_sort(list({{'a': continent, 'b': tb_incidence, 'c': Country}}) FILTER (WHERE old = 1)) AS old_rows,
+              list_sort(list({{'a': continent, 'b': tb_incidence, 'c': Country}}) FILTER (WHERE old = 0)) AS new_rows
+       FROM both_sides GROUP BY ALL)
+SELECT country_code, year,
+       CASE WHEN n_old = 0 THEN 'added' WHEN n_new = 0 THEN 'removed'
+            WHEN old_rows IS NOT DISTINCT FROM new_rows THEN 'same' ELSE 'changed' END AS change,
+       n_old, n_new, old_avg, new_avg
+FROM per_key"""

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratepanel.config import DEFAULT_INDICATOR
-from ratepanel.plans.etl import CLEAN_TEXT_COLUMNS, clean_text, drop_cached_panels
-from ratepanel.session import data_key, work_path
-from ratepanel.operators.panel import clean_table, join_place_titles
+from ratepanel.plans.etl import CLEAN_TEXT_COLUMNS, clean_text, drop_cached_panels, panel_cte
+from ratepanel.functions.timeparts import delivery_month
+from ratepanel.operators.panel import clean_table, indicator_feed, join_place_titles
+from ratepanel.plans.series import MONTHS_SQL, delivery_months
+from ratepanel.session import data_key, fresh_work_path, work_path
 from ratepanel.sources import csv_io, tables
 from ratepanel.sources.feed_pages import classify, explode_records
 from ratepanel.sources.feed_source import dimension_from_pages, fetch_pages
@@ -112,3 +114,38 @@ def refresh_snapshot_from_urls(spark: SparkSession, feed_urls: list[str],
         return clean_table(join_place_titles(feed, dimension))
 
     return refresh(spark, build, root, refreshed_at)
+
+
+def snapshot_retention(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR, keep: int = 2) -> DataFrame:
+    """Publish the clean table as it stood after each month of deliveries, keeping the newest ``keep`` versions.
+
+    Each version is written and counted, then published; only then do outdated
+    versions and leftovers of unfinished writes go, so a failed publication
+    removes nothing. Every run publishes into a folder of its own. One row per
+    version ever published.
+    """
+    observations, places = tables.observations(spark, data_dir), tables.places(spark, data_dir)
+    table = snapshot_table(spark, fresh_work_path(spark, "monthly_snapshots"))
+    published = []
+    for month in delivery_months(observations):
+        delivered = observations.where(delivery_month("ingested_at") <= F.lit(month))
+        version = table.write(clean_table(join_place_titles(indicator_feed(delivered, indicator), places)))
+        n_rows = table.read(version).count()
+        table.publish(version, month.isoformat())
+        table.prune(keep)
+        published.append((version, month, n_rows))
+    stored = table.stored_versions()
+    return spark.createDataFrame([(*row, row[0] in stored) for row in published],
+                                 "version int, month date, n_rows long, is_kept boolean")
+
+
+SNAPSHOT_RETENTION_SQL = panel_cte() + f"""
+, months AS ({MONTHS_SQL})
+, dated AS (
+  SELECT o.ingested_at AT TIME ZONE 'UTC' AS delivered_at FROM observations o
+  LEFT JOIN places p ON o.SpatialDim IS NOT DISTINCT FROM p.Code
+  WHERE o.IndicatorCode = '{DEFAULT_INDICATOR}' AND o.ParentLocation IS NOT NULL)
+SELECT row_number() OVER (ORDER BY month)::INTEGER AS version, month,
+       (SELECT count(*) FROM dated WHERE delivered_at < month + INTERVAL 1 MONTH) AS n_rows,
+       row_number() OVER (ORDER BY month DESC) <= 2 AS is_kept
+FROM months"""

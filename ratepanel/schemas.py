@@ -59,11 +59,15 @@ FEED_RECORD = StructType([
     StructField("Date", StringType()),
 ])
 
+# One place in a page of the place listing.
+LISTED_PLACE = StructType(_strings("Code", "Title", "ParentTitle"))
+
 TABLES = {
     "observations": OBSERVATIONS,
     "places": PLACES,
     "indicators": INDICATORS,
     "area_groups": AREA_GROUPS,
     "feed_pages": FEED_PAGES,
+    "place_pages": FEED_PAGES,
     "panel_extract": CLEAN_TABLE_TEXT,
 }

@@ -41,6 +41,7 @@ class VersionedTable:
         self.fmt = fmt
         self._writer = writer
         self._reader = reader
+        self._own: set[int] = set()  # version folders that this object wrote and has not removed
 
     @property
     def log_path(self) -> str:
@@ -74,6 +75,7 @@ class VersionedTable:
         """Write ``df`` as the next version without making it current."""
         version = (self.current_version() or 0) + 1
         path = self.version_path(version)
+        self._own.add(version)
         if self._writer is not None:
             self._writer(df, path)
         else:
@@ -91,3 +93,21 @@ class VersionedTable:
         version = self.write(df)
         self.publish(version, tag)
         return version
+
+    def prune(self, keep: int) -> None:
+        """Remove outdated versions and unfinished writes, but for the newest ``keep`` published versions.
+
+        Only folders that this object wrote itself are removed; those of other
+        runs, which may still be writing or reading, stay.
+        """
+        if keep < 1:
+            raise ValueError("the current version must stay: keep at least 1")
+        published = self.log().select("version").orderBy(F.col("version").desc()).limit(keep).collect()
+        for version in sorted(self._own - {row.version for row in published}):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.version_path(version))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._own.discard(version)
+
+    def stored_versions(self) -> set[int]:
+        """The published versions that this object wrote and that are still stored."""
+        return self._own & {row.version for row in self.log().select("version").collect()}

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ratepanel.plans import dashboard, distribution, etl, quality, records, trends
+from ratepanel.plans import dashboard, distribution, etl, quality, records, series, snapshot, trends
 from ratepanel.streaming import jobs as streaming
 from tests.compare import check_against_sql, duck
 
@@ -67,6 +67,11 @@ CASES = [
     (quality.unknown_indicator_codes, quality.UNKNOWN_INDICATOR_CODES_SQL),
     (records.panel_upsert, records.PANEL_UPSERT_SQL),
     (records.snapshot_changes, records.SNAPSHOT_CHANGES_SQL),
+    (quality.extract_reconciliation, quality.EXTRACT_RECONCILIATION_SQL),
+    (series.place_year_panel, series.PLACE_YEAR_PANEL_SQL),
+    (series.gap_filled_series, series.GAP_FILLED_SERIES_SQL),
+    (series.restated_averages, series.RESTATED_AVERAGES_SQL),
+    (snapshot.snapshot_retention, snapshot.SNAPSHOT_RETENTION_SQL),
     (streaming.streaming_panel_ingest, etl.PANEL_SQL),
     (streaming.streaming_group_means, streaming.STREAMING_GROUP_MEANS_SQL),
     (streaming.streaming_kpi_summary, dashboard.KPI_SUMMARY_SQL),
