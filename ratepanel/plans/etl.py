@@ -1,6 +1,6 @@
 """The panel ETL: feed records + place dimension -> clean table -> typed panel.
 
-``panel(spark, data_dir)`` is the typed panel every view starts from, cached
+``panel(spark, data_dir)`` is the typed panel every view starts from, published
 per data folder on first use.
 The jobs registered here also persist what they build (CSV clean table,
 year-partitioned panel, quarantine table) below the shared work folder and
@@ -9,7 +9,6 @@ return what was written, read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,35 +41,45 @@ def clean_text(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDI
     return clean_table(joined_feed(spark, data_dir, indicator))
 
 
-# Typed panels kept in executor memory (spilling to disk) per application,
-# data folder and indicator, until dropped by a refresh or drop_cached_panels().
-_CACHED_PANELS: dict[tuple[str, str, str], DataFrame] = {}
+# Published panels in use, by application, data folder and indicator ("*": all).
+_PANELS: dict[tuple[str, str, str], VersionedTable] = {}
+
+
+def _published(spark: SparkSession, data_dir: str, indicator: str, build, open_table) -> DataFrame:
+    """The panel published for the present source files; builds and publishes it if there is none.
+
+    The tag of each version names the source files it was built from, so new or
+    changed files are noticed, and a later session reuses what an earlier one built.
+    """
+    key = (application_id(spark), data_dir, indicator)
+    if key not in _PANELS:
+        _PANELS[key] = open_table(spark, work_path(spark, "view_panels", data_key(data_dir), indicator.replace("*", "all")))
+    table = _PANELS[key]
+    source = tables.files_version(spark, data_dir, ("observations", "places"))
+    head = table.head()
+    if head is None or head.tag != source:
+        table.commit(build(), source)
+        table.prune(2)  # a view that was planned on the version before can still finish
+    return table.read()
+
+
+def panel_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Published panels of one indicator; filters on year prune folders."""
+    return VersionedTable(spark, path, writer=write_panel, reader=read_panel)
 
 
 def panel(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
-          cached: bool = True) -> DataFrame:
+          published: bool = True) -> DataFrame:
     """The typed panel of one indicator: the input of every view.
 
-    By default the panel is persisted on first use and shared by every later
-    job on the same data, as the dashboard reuses its loaded table; a view
-    that reads it several times in one plan then scans and parses the feed
-    only once.
+    By default views read the published panel, which is partitioned by year, so a
+    view of one year reads that year's files only. The feed is joined and parsed
+    again only when its files change.
     """
-    if not cached:
+    def build() -> DataFrame:
         return type_panel(clean_text(spark, data_dir, indicator))
-    key = (application_id(spark), data_dir, indicator)
-    df = _CACHED_PANELS.get(key)
-    if df is None:
-        df = type_panel(clean_text(spark, data_dir, indicator)).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        _CACHED_PANELS[key] = df
-    return df
 
-
-def drop_cached_panels(data_dir: str | None = None) -> None:
-    """Unpersist cached panels (of one data folder, or all)."""
-    for key in [k for k in _CACHED_PANELS if data_dir is None or k[1] == data_dir]:
-        _CACHED_PANELS.pop(key).unpersist()
+    return _published(spark, data_dir, indicator, build, panel_table) if published else build()
 
 
 # ---------------------------------------------------------------- jobs
@@ -97,7 +106,7 @@ def build_panel(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_IND
     partitions.
     """
     path = output_path or work_path(spark, "panel", data_key(data_dir), indicator)
-    write_panel(panel(spark, data_dir, indicator, cached=False), path)
+    write_panel(panel(spark, data_dir, indicator, published=False), path)
     return read_panel(spark, path)
 
 
@@ -195,24 +204,18 @@ def dimension_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_indicator_panels(spark: SparkSession, data_dir: str,
                          max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-                         cached: bool = True) -> DataFrame:
+                         published: bool = True) -> DataFrame:
     """The typed panel of every indicator in one pass, with ``IndicatorCode``.
 
-    Cached like :func:`panel` unless ``cached=False``.
+    Published like :func:`panel` unless ``published=False``.
     """
-    key = (application_id(spark), data_dir, "*")
-    if cached and key in _CACHED_PANELS:
-        return _CACHED_PANELS[key]
-    obs = tables.observations(spark, data_dir).select("IndicatorCode", "SpatialDim",
-                                                      "ParentLocation", "TimeDimensionValue",
-                                                      "NumericValue")
-    joined = join_place_titles(obs, tables.places(spark, data_dir), max_broadcast_rows)
-    typed = type_panel(_clean_with_indicator(joined), keep=("IndicatorCode",)) \
-        .select("IndicatorCode", *PANEL_COLUMNS)
-    if cached:
-        typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
-        _CACHED_PANELS[key] = typed
-    return typed
+    def build() -> DataFrame:
+        obs = tables.observations(spark, data_dir).select("IndicatorCode", "SpatialDim", "ParentLocation",
+                                                          "TimeDimensionValue", "NumericValue")
+        joined = join_place_titles(obs, tables.places(spark, data_dir), max_broadcast_rows)
+        return type_panel(_clean_with_indicator(joined), keep=("IndicatorCode",)).select("IndicatorCode", *PANEL_COLUMNS)
+
+    return _published(spark, data_dir, "*", build, indicator_panels_table) if published else build()
 
 
 def _clean_with_indicator(joined: DataFrame) -> DataFrame:
@@ -236,7 +239,7 @@ def indicator_panels_build(spark: SparkSession, data_dir: str,
     """
     path = output_path or work_path(spark, "indicator_panels", data_key(data_dir))
     table = indicator_panels_table(spark, path)
-    panels = all_indicator_panels(spark, data_dir, cached=False)
+    panels = all_indicator_panels(spark, data_dir, published=False)
     before = table.read()
     if before is not None:
         delivered = tables.observations(spark, data_dir).select("IndicatorCode").distinct()

@@ -76,7 +76,7 @@ def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = tables.observations(spark, data_dir).select(*NATURAL_KEY, "Id", "Date", "ingested_at",
                                                       "NumericValue")
     # Rows sharing an Id are copies: collapse them first, then count versions.
-    versions = obs.dropDuplicates([*NATURAL_KEY, "Id"])
+    versions = obs.distinct()
     return (versions.groupBy(*NATURAL_KEY).agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.min("Date").alias("first_date"), F.max("Date").alias("last_date"),
@@ -140,7 +140,7 @@ def extract_reconciliation(spark: SparkSession, data_dir: str, indicator: str =
     """
     old, new = F.lit(1).alias("_old"), F.lit(0).alias("_old")
     both = load_panel(spark, data_dir).select(*PANEL_COLUMNS, old).union(
-        panel(spark, data_dir, indicator, cached=False).select(*PANEL_COLUMNS, new))
+        panel(spark, data_dir, indicator, published=False).select(*PANEL_COLUMNS, new))
     rows = both.groupBy(*PANEL_COLUMNS).agg(F.sum("_old").alias("_o"), F.sum(1 - F.col("_old")).alias("_n"))
     value = F.col("tb_incidence")
     sides = rows.groupBy("country_code", "year").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratepanel.config import DEFAULT_INDICATOR
-from ratepanel.plans.etl import CLEAN_TEXT_COLUMNS, clean_text, drop_cached_panels, panel_cte
+from ratepanel.plans.etl import CLEAN_TEXT_COLUMNS, clean_text, panel_cte
 from ratepanel.functions.timeparts import delivery_month
 from ratepanel.operators.panel import clean_table, indicator_feed, join_place_titles
 from ratepanel.plans.series import MONTHS_SQL, delivery_months
@@ -70,7 +70,6 @@ def refresh(spark: SparkSession, build, root: str, refreshed_at: datetime | Call
         message = (str(exc).strip().splitlines() or [type(exc).__name__])[0] or type(exc).__name__
         return spark.createDataFrame([("failed", None, None, message)], RESULT_SCHEMA)
     _drop_cached(root)
-    drop_cached_panels()
     return spark.createDataFrame([("ok", n_rows, at, None)], RESULT_SCHEMA)
 
 

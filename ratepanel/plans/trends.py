@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ratepanel.config import DEFAULT_INDICATOR, DEFAULT_PAIR_INDICATOR
 from ratepanel.operators.keys import null_safe_join
+from ratepanel.operators.order_stats import materialize
+from ratepanel.operators.positions import ordered_positions
 from ratepanel.plans.etl import panel, panel_cte
 
 V = "tb_incidence"
@@ -51,9 +53,11 @@ def entity_year_over_year(spark: SparkSession, data_dir: str,
 def entity_latest_value(spark: SparkSession, data_dir: str,
                         indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """Each place's own latest year, its mean that year, row count and least name."""
-    per_year = panel(spark, data_dir, indicator).groupBy("country_code", "year").agg(
-        F.avg(V).alias("avg_value"), F.count(F.lit(1)).alias("n_rows"),
-        F.min("Country").alias("Country"))
+    # Grouped by name first: sums and counts of the full input then fit a hash aggregate.
+    per_name = panel(spark, data_dir, indicator).groupBy("country_code", "year", "Country").agg(
+        F.sum(V).alias("total"), F.count(F.lit(1)).alias("n"))
+    per_year = per_name.groupBy("country_code", "year").agg(
+        (F.sum("total") / F.sum("n")).alias("avg_value"), F.sum("n").alias("n_rows"), F.min("Country").alias("Country"))
     latest = per_year.groupBy("country_code").agg(
         F.max_by(F.struct("year", "avg_value", "n_rows", "Country"), "year").alias("r"))
     return latest.select("country_code", F.col("r.year").alias("latest_year"),
@@ -81,11 +85,13 @@ def entity_rank_history(spark: SparkSession, data_dir: str,
     """Each named place's rank within its continent in every year (ties share a rank)."""
     means = (panel(spark, data_dir, indicator).where(F.col("Country").isNotNull())
              .groupBy("year", "continent", "Country").agg(F.avg(V).alias("avg_value")))
-    group = Window.partitionBy("year", "continent")
-    return means.select(
-        "year", "continent", "Country", "avg_value",
-        F.rank().over(group.orderBy(F.col("avg_value").desc())).alias("rank"),
-        F.count(F.lit(1)).over(group).alias("n_ranked"))
+    group = ["year", "continent"]
+    # Equal means share the rank of the first; places grow with the data, so no task ranks a whole group.
+    placed = materialize(ordered_positions(means.withColumn("_down", -F.col("avg_value")), group, ["_down"]))
+    ranks = placed.groupBy(*group, "_down").agg(F.min("position").alias("rank"))
+    sizes = placed.groupBy(*group).agg(F.count(F.lit(1)).alias("n_ranked"))
+    return placed.join(ranks, [*group, "_down"]).join(sizes, group).select(
+        "year", "continent", "Country", "avg_value", "rank", "n_ranked")
 
 
 def entity_trend_projection(spark: SparkSession, data_dir: str,

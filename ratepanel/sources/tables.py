@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratepanel import schemas
 
@@ -30,3 +31,14 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def places(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "places")
+
+
+def files_version(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
+    """A short text that changes whenever the files of the named tables do.
+
+    Made of each file's path, size and modification time; no content is read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [table_path(data_dir, name) for name in names])
+    row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{row[0]} files {row[1]}"

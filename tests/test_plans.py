@@ -5,6 +5,7 @@ import re
 import pytest
 
 from ratepanel.plans import dashboard, distribution, etl, quality, records, trends
+from ratepanel.sources import tables
 
 JOBS = [
     etl.panel, etl.joined_feed, etl.validation_report, etl.preview,
@@ -33,7 +34,7 @@ def test_no_cross_join_or_row_python(spark, sf001, job):
 
 
 def test_panel_scan_is_pruned_and_filtered(spark, sf001):
-    plan = _plan(etl.panel(spark, sf001, cached=False))
+    plan = _plan(etl.panel(spark, sf001, published=False))
     scan = next(line for line in plan.splitlines()
                 if "FileScan parquet" in line and "IndicatorCode" in line)
     columns = re.search(r"FileScan parquet \[([^\]]*)\]", scan).group(1)
@@ -44,3 +45,20 @@ def test_panel_scan_is_pruned_and_filtered(spark, sf001):
 def test_dimension_is_broadcast_after_its_size_check(spark, sf001):
     plan = _plan(etl.joined_feed(spark, sf001))
     assert "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("job", [dashboard.group_averages, dashboard.map_layer], ids=lambda job: job.__name__)
+def test_views_of_one_year_read_only_its_files(spark, sf001, job):
+    assert re.search(r"PartitionFilters: \[[^\]]*year#", _plan(job(spark, sf001)))
+
+
+def test_new_source_files_are_noticed(spark, sf001, tmp_path):
+    records = tables.observations(spark, sf001)
+    records.where("Id % 2 = 0").write.parquet(f"{tmp_path}/observations.parquet")
+    tables.places(spark, sf001).write.parquet(f"{tmp_path}/places.parquet")
+    before = etl.panel(spark, str(tmp_path))
+    n = before.count()
+    assert etl.panel(spark, str(tmp_path)).inputFiles() == before.inputFiles()
+    records.where("Id % 2 = 1").write.mode("append").parquet(f"{tmp_path}/observations.parquet")
+    assert etl.panel(spark, str(tmp_path)).count() == etl.panel(spark, sf001).count() > n
+    assert before.count() == n
