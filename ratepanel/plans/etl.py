@@ -44,6 +44,9 @@ def clean_text(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDI
 # Published panels in use, by application, data folder and indicator ("*": all).
 _PANELS: dict[tuple[str, str, str], VersionedTable] = {}
 
+# The source files and the panel that each of them gave last.
+_LAST_READ: dict[tuple[str, str, str], tuple[str, DataFrame]] = {}
+
 
 def _published(spark: SparkSession, data_dir: str, indicator: str, build, open_table) -> DataFrame:
     """The panel published for the present source files; builds and publishes it if there is none.
@@ -56,11 +59,13 @@ def _published(spark: SparkSession, data_dir: str, indicator: str, build, open_t
         _PANELS[key] = open_table(spark, work_path(spark, "view_panels", data_key(data_dir), indicator.replace("*", "all")))
     table = _PANELS[key]
     source = tables.files_version(spark, data_dir, ("observations", "places"))
-    head = table.head()
-    if head is None or head.tag != source:
-        table.commit(build(), source)
-        table.prune(2)  # a view that was planned on the version before can still finish
-    return table.read()
+    if key not in _LAST_READ or _LAST_READ[key][0] != source:
+        head = table.head()
+        if head is None or head.tag != source:
+            table.commit(build(), source)
+            table.prune(2)  # a view that was planned on the version before can still finish
+        _LAST_READ[key] = source, table.read()
+    return _LAST_READ[key][1]
 
 
 def panel_table(spark: SparkSession, path: str) -> VersionedTable:
