@@ -16,7 +16,9 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    SparkContext._ensure_initialized()
+    # Many small jobs: quick compilation pays more than fast code.
+    SparkContext._ensure_initialized(conf=SparkConf(loadDefaults=False).set(
+        "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1"))
     if not SparkConf().contains("spark.checkpoint.dir"):
         # Tests only: a private scratch folder when the environment names none.
         builder = builder.config("spark.checkpoint.dir",

@@ -1,10 +1,9 @@
 """Edge cases: label rounding, empty selections, degenerate groups, random inputs."""
 
+import random
 from datetime import datetime
 
 import numpy as np
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ratepanel.functions import labels
@@ -40,20 +39,19 @@ def test_one_row_and_constant_groups(spark):
     assert tuple(rows["flat"])[1:] == (3, 3.0, 3.0, 3.0, 3.0, 3.0, 3.0, 3.0)
 
 
-@settings(max_examples=15, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]),
-                          st.integers(min_value=-50, max_value=50)), min_size=1, max_size=60))
-def test_box_stats_random(spark, rows):
-    values = [(g, float(v) / 4) for g, v in rows]
-    df = spark.createDataFrame(values, "g string, v double")
-    got = {r.g: tuple(r)[1:] for r in box_stats(df, ["g"], "v").collect()}
+def test_box_stats_random(spark):
+    rng = random.Random(5)
+    # Fifty tables of up to three groups each, in one job.
+    values = [(table, rng.choice("abc"), rng.randint(-50, 50) / 4)
+              for table in range(50) for _ in range(rng.randint(1, 60))]
+    df = spark.createDataFrame(values, "t int, g string, v double")
+    got = {(r.t, r.g): tuple(r)[2:] for r in box_stats(df, ["t", "g"], "v").collect()}
     groups = {}
-    for g, v in values:
-        groups.setdefault(g, []).append(v)
+    for table, g, v in values:
+        groups.setdefault((table, g), []).append(v)
     assert set(got) == set(groups)
-    for g, vs in groups.items():
-        assert np.allclose(got[g], _box_brute(vs), rtol=1e-12)
-
+    for key, vs in groups.items():
+        assert np.allclose(got[key], _box_brute(vs), rtol=1e-12)
 
 
 def test_rank_ties(spark):
