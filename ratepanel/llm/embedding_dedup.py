@@ -3,19 +3,26 @@
 Vectors with the same label are near duplicates if their cosine is at least a
 threshold. Instead of comparing all of them, a graph keeps the nearest known
 neighbours of each vector and improves by one observation: a neighbour of a
-neighbour is likely a neighbour. Blocks of vectors on the same side of random
-planes give the first graph. In each round the neighbours around every vector are
-compared with each other, and each keeps the best that it meets.
-
-Links of the graph at or above the threshold form components. Where near copies
-fill a vector's whole list, the list is too short to count them, so it is widened
-to the vector's component, which holds all its links: components are compared
-block by block. A brute-force audit of some vectors against all others decides
-whether another round is needed.
+neighbour is likely a neighbour. In each round, vectors on the same side of fresh
+random planes are compared, then the neighbours around every vector, and each
+keeps the best that it meets.
+
+Pairs at or above the threshold form components. Near copies may fill a vector's
+whole list, so components do not depend on the lists: every comparison hands on
+links that connect all that it found close. Links are then counted within
+components, block by block.
+
+Each round draws enough sets of planes that any pair at the threshold meets with
+probability ``RECALL``, however large the table and however rare near copies are.
+The search ends when a round with new planes joins no more components and a
+brute-force audit of some vectors against all others finds nothing missing.
 """
 
 from __future__ import annotations
 
+from itertools import count
+from math import acos, log, pi
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +38,9 @@ THRESHOLD = 0.98
 # Nearest neighbours that the graph keeps for each vector.
 NEIGHBOURS = 8
 
-# Independent sets of random planes for the first graph, and vectors per block.
-FORESTS = 4
+# Most random planes in a set, and vectors compared with each other at a time.
 PLANES = 24
-BLOCK_ROWS = 128
+BLOCK_ROWS = 512
 
 # Vectors around one centre that are compared with each other at a time.
 AROUND = 32
@@ -42,7 +48,6 @@ AROUND = 32
 # Vectors of a component compared with others at a time.
 COMPONENT_BLOCK = 512
 
-MAX_ROUNDS = 6
 AUDITED = 400
 RECALL = 0.995
 
@@ -82,45 +87,73 @@ def distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame, str]:
 def _nearest(found: DataFrame) -> DataFrame:
     """The best neighbours of each node in ``node, other, cosine``."""
     best = F.slice(F.sort_array(F.collect_set(F.struct("cosine", "other")), asc=False), 1, NEIGHBOURS)
-    return materialize(found.groupBy("node").agg(best.alias("best")).select("node", F.inline("best")))
-
-
-def _best_in_block(ids: np.ndarray, units: np.ndarray) -> pd.DataFrame:
+    return materialize(found.groupBy("node").agg(best.alias("best")).select("node", F.inline("best"))
+                       .select("node", "other", "cosine"))
+
+
+def _connecting(close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links among those of the symmetric matrix ``close`` that connect all that it connects, one per vector at most."""
+    unseen, nearer = close.any(1), np.full(len(close), -1)
+    for root in np.flatnonzero(unseen):
+        reached = np.array([root]) if unseen[root] else np.empty(0, int)
+        unseen[root] = False
+        while len(reached):
+            onward = close[reached] & unseen
+            following = np.flatnonzero(onward.any(0))
+            nearer[following] = reached[onward[:, following].argmax(0)]
+            unseen[following] = False
+            reached = following
+    linked = np.flatnonzero(nearer >= 0)
+    return linked, nearer[linked]
+
+
+def _best_in_block(ids: np.ndarray, units: np.ndarray, threshold: float) -> pd.DataFrame:
     cosines = units @ units.T
     np.fill_diagonal(cosines, -2)
     keep = min(NEIGHBOURS, len(ids) - 1)
     near = np.argpartition(-cosines, keep - 1, axis=1)[:, :keep] if keep else np.empty((len(ids), 0), int)
-    return pd.DataFrame({"node": np.repeat(ids, keep), "other": ids[near].ravel(),
-                         "cosine": np.take_along_axis(cosines, near, 1).ravel()})
+    linked, to = _connecting(cosines >= threshold)
+    own, other = np.concatenate([np.repeat(np.arange(len(ids)), keep), linked]), np.concatenate([near.ravel(), to])
+    return pd.DataFrame({"node": ids[own], "other": ids[other], "cosine": cosines[own, other]})
+
 
+def met_in_cells(nodes: DataFrame, kind: str, threshold: float, seed: int) -> DataFrame:
+    """Pairs of vectors that lie on the same side of random planes: the nearest of each, and links that connect all close ones."""
+    # As many planes as leave about half a block of vectors in a cell, and as many sets of planes as a pair at the
+    # threshold needs to share a cell with probability RECALL.
+    shared = F.pow(F.lit(1 - acos(threshold) / pi), "planes")
+    sizes = nodes.groupBy("space").agg(F.least(F.greatest(F.ceil(F.log2(F.count(F.lit(1)) * 2 / BLOCK_ROWS)), F.lit(0)),
+                                               F.lit(PLANES)).cast("int").alias("planes")).withColumn(
+        "forests", F.when(shared < 1, F.ceil(log(1 - RECALL) / F.log(1 - shared))).otherwise(1).cast("int"))
+    forests = sizes.agg(F.max("forests")).first()[0] or 1
 
-def first_graph(nodes: DataFrame, kind: str, seed: int = 11) -> DataFrame:
-    """Neighbours among vectors that lie on the same side of random planes."""
     @F.pandas_udf("array<long>")
     def sides(packed: pd.Series) -> pd.Series:
-        out = []
+        out, planes = [], {}
         for vector in packed:
             unit = np.frombuffer(vector, kind).astype("f8")
-            planes = np.random.default_rng(seed).normal(size=(FORESTS, PLANES, len(unit)))
-            out.append((planes @ unit > 0) @ (1 << np.arange(PLANES)[::-1]))
+            if len(unit) not in planes:
+                planes[len(unit)] = np.random.default_rng(seed).normal(size=(forests, PLANES, len(unit)))
+            out.append((planes[len(unit)] @ unit > 0) @ (1 << np.arange(PLANES)[::-1]))
         return pd.Series(out)
 
-    # As many planes as leave about half a block of vectors in a cell; cells that hold more are dealt out.
-    sizes = nodes.groupBy("space").agg(F.greatest(F.ceil(F.log2(F.count(F.lit(1)) * 2 / BLOCK_ROWS)), F.lit(0))
-                                       .cast("int").alias("planes"))
-    cells = materialize(nodes.select("node", "space", "packed", F.posexplode(sides("packed")).alias("forest", "side"))
-                        .join(sizes, "space")
-                        .withColumn("cell", F.expr(f"shiftright(side, {PLANES} - least(planes, {PLANES}))")))
     where = ["space", "forest", "cell"]
-    crowd = cells.groupBy(*where).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
-    blocks = cells.join(crowd, where).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    return _nearest(blocks.select(*where, "part", "node", "packed").groupBy(*where, "part").applyInPandas(
-        lambda block: _best_in_block(block.node.to_numpy(), _unit(block.packed, kind)),
+    cells = materialize(nodes.select("node", "space", F.posexplode(sides("packed")).alias("forest", "side"))
+                        .join(sizes, "space").where("forest < forests")
+                        .select("node", "space", "forest", F.expr(f"shiftright(side, {PLANES} - planes)").alias("cell")))
+    # Cells that hold more than a block are compared whole, two parts at a time.
+    crowd = cells.groupBy(*where).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("parts"))
+    blocks = (cells.join(crowd, where).withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+              .withColumn("facing", F.explode(F.expr("filter(sequence(0, parts - 1), k -> k != part or parts = 1)")))
+              .select(*where, F.least("part", "facing").alias("left"), F.greatest("part", "facing").alias("right"), "node")
+              .join(nodes.select("node", "packed"), "node"))
+    return materialize(blocks.groupBy(*where, "left", "right").applyInPandas(
+        lambda block: _best_in_block(block.node.to_numpy(), _unit(block.packed, kind), threshold),
         "node long, other long, cosine double"))
 
 
-def refined(graph: DataFrame, nodes: DataFrame, kind: str) -> DataFrame:
-    """One round of descent: the neighbours around each vector meet each other."""
+def met_around(graph: DataFrame, nodes: DataFrame, kind: str, threshold: float) -> DataFrame:
+    """One step of descent: pairs among the neighbours around each vector that improve a list or connect close vectors."""
     around = graph.select(F.col("node").alias("centre"), F.col("other").alias("node")).union(
         graph.select(F.col("other").alias("centre"), "node")).distinct()
     degree = around.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / AROUND).alias("parts"))
@@ -138,14 +171,15 @@ def refined(graph: DataFrame, nodes: DataFrame, kind: str) -> DataFrame:
             units = _unit(group.packed.iloc[own], kind)
             cosines = units @ units.T
             np.fill_diagonal(cosines, -3)
-            better, other = np.nonzero(cosines > worst[own][:, None])
+            better, other = map(np.concatenate, zip(np.nonzero(cosines > worst[own][:, None]),
+                                                    _connecting(cosines >= threshold)))
             found.append(np.rec.fromarrays([ids[own][better], ids[own][other], cosines[better, other]],
                                            names="node,other,cosine"))
         return pd.DataFrame(np.concatenate(found)).drop_duplicates(["node", "other"])
 
     met = members.select("task", "centre", "part", "node", "packed", "worst").groupBy("task").applyInPandas(
         meet, "node long, other long, cosine double")
-    return _nearest(graph.select("node", "other", "cosine").union(met))
+    return materialize(met)
 
 
 def _tasks(nodes: DataFrame, rows_per_task: int = 1_000) -> int:
@@ -153,7 +187,7 @@ def _tasks(nodes: DataFrame, rows_per_task: int = 1_000) -> int:
 
 
 def recall(nodes: DataFrame, components: DataFrame, threshold: float, kind: str) -> float:
-    """The share of all true links of some audited vectors that stay within a component."""
+    """The share of all true links of some audited vectors that stay within a component; 1 if they have none."""
     placed = nodes.join(components, "node", "left").select(
         "node", "label", "packed", F.coalesce("component", "node").alias("component"))
     share = AUDITED / max(nodes.count(), 1)
@@ -208,11 +242,16 @@ def near_duplicates(embeddings: DataFrame, threshold: float = THRESHOLD) -> Data
     are linked to nothing and kept. Vectors of different lengths are never linked.
     """
     rows, nodes, kind = distinct_vectors(embeddings)
-    graph = first_graph(nodes, kind)
-    for _ in range(MAX_ROUNDS):
-        graph = refined(graph, nodes, kind)
-        components = materialize(connected_components(graph.where(F.col("cosine") >= threshold).select("node", "other")))
-        if recall(nodes, components, threshold, kind) >= RECALL:
+    graph = components = joined = None
+    for seed in count():
+        met = met_in_cells(nodes, kind, threshold, seed)
+        graph = _nearest(graph.union(met) if graph else met)
+        around = met_around(graph, nodes, kind, threshold)
+        graph = _nearest(graph.union(around))
+        links = met.union(around).where(F.col("cosine") >= threshold).select("node", "other")
+        components = materialize(connected_components(links.union(components) if components else links))
+        before, joined = joined, components.where("node != component").count()
+        if joined == before and recall(nodes, components, threshold, kind) >= RECALL:
             break
     linked = links_in_components(nodes, components, threshold, kind)
     placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -33,3 +33,24 @@ def test_matches_brute_force_with_large_groups_and_odd_rows(spark):
         assert got[i] == (0, i, True)
     assert got[9005] == (1, 9005, True) and got[9006] == (1, 9005, False)
     assert near_duplicates(df.limit(0)).count() == 0
+
+
+def test_linked_families_larger_than_a_neighbour_list_are_one_component(spark):
+    rng = np.random.default_rng(2)
+    first, second = np.eye(16)[0], np.eye(16)[0] * 0.985 + np.eye(16)[1] * (1 - 0.985 ** 2) ** 0.5
+    vectors = np.repeat([first, second], 12, axis=0) + rng.normal(size=(24, 16)) * 1e-3
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                               "vec_id long, embedding array<double>, label int")
+    assert {(r.n_links, r.component_id) for r in near_duplicates(df).collect()} == {(23, 0)}
+
+
+def test_rare_pairs_in_a_crowd_are_found(spark):
+    rng = np.random.default_rng(3)
+    crowd = 2 * np.eye(64)[0] + rng.normal(size=(3000, 64)) * 0.12
+    pairs = crowd[:20] + rng.normal(size=(20, 64)) * 0.04
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(np.vstack([crowd, pairs]))],
+                               "vec_id long, embedding array<double>, label int")
+    unit = np.vstack([crowd, pairs]) / np.linalg.norm(np.vstack([crowd, pairs]), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(1) - 1
+    assert 20 <= links.sum() <= 60
+    assert {r.vec_id: r.n_links for r in near_duplicates(df).collect()} == dict(enumerate(links))
