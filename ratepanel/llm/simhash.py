@@ -104,8 +104,9 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
 
 
 def near_duplicate_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``fingerprint, component_id`` for each distinct fingerprint of ``prints`` (``doc_id, fingerprint``).
+    """``fingerprint, root, component_id`` for each distinct fingerprint of ``prints`` (``doc_id, fingerprint``).
 
+    ``root`` is the smallest fingerprint of the group and tells groups apart.
     ``component_id`` is the smallest ``doc_id`` reachable over close
     fingerprints; null only where every reachable ``doc_id`` is null.
     """
@@ -114,7 +115,7 @@ def near_duplicate_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -
     rooted = (members.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .withColumn("root", F.coalesce("component", "fingerprint")))
     lowest = rooted.groupBy("root").agg(F.min("member").alias("component_id"))
-    return materialize(rooted.join(lowest, "root").select("fingerprint", "component_id"))
+    return materialize(rooted.join(lowest, "root").select("fingerprint", "root", "component_id"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -130,7 +131,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
     # The first of each fingerprint, then of each group: copies collapse before they move.
     by_print = materialize(prints.groupBy("fingerprint").agg(first))
-    grouped = by_print.join(groups, "fingerprint").groupBy("component_id").agg(F.min("first").alias("first"))
+    grouped = by_print.join(groups, "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
     return only(rows, grouped.select("first.row"))
 
 

@@ -72,6 +72,14 @@ def test_one_of_each_group_stays(spark):
     assert simhash.drop_near_copies(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_null_or_repeated_ids_stay(spark):
+    rows = [(None, "the harbour froze over in early spring"), (None, "nobody had counted the lamps before"),
+            (7, "a letter arrived from the northern islands"), (7, "bread is baked twice a week here"),
+            (None, "nobody had counted the lamps before")]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted({text for _, text in rows})
+
+
 def test_components_of_chain_star_and_loops(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     links = chain + [(7, k) for k in range(200, 230)] + [(1, 1), (5, 6), (6, 5), (None, 3)]
