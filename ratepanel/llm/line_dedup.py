@@ -18,9 +18,6 @@ from ratepanel.sources.tables import read_table
 # Sites from which on a line is boilerplate.
 MIN_SITES = 5
 
-# Shorter lines, such as one-word answers, recur by chance and are left alone.
-MIN_CHARS = 20
-
 # Sketch size (its base-2 logarithm) and the relative error it stays within.
 SKETCH_BITS = 10
 SKETCH_ERROR = 0.1
@@ -28,12 +25,12 @@ SKETCH_ERROR = 0.1
 LINE = ["line_hash", "line_check"]
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """One narrow row per line that may be boilerplate, known by 96 bits of hashes."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """One narrow row per line that is not blank, known by 96 bits of hashes."""
     line = F.trim("line")
     return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("source", F.lit("\0")).alias("site"),
                         F.posexplode(F.split("text", "\n")).alias("position", "line"))
-            .where(F.length(line) >= min_chars)
+            .where(F.col("line").rlike(r"\S"))
             .select("doc_id", "text_hash", "site", "position", F.xxhash64(line).alias("line_hash"),
                     F.hash(line).alias("line_check")))
 
@@ -48,15 +45,15 @@ def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return spread.where(~near).select(*LINE).union(counted.select(*LINE))
 
 
-def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``doc, text, n_lines, n_removed`` for every row of ``docs`` (``doc_id``, ``text``, ``source`` as the site).
 
     ``doc`` is the input row and ``text`` its text without boilerplate lines.
-    Lines are compared without blanks at their ends. A line's first occurrence, by
+    Lines are compared without blanks at their ends; blank lines stay. A line's first occurrence, by
     ``doc_id`` and place in the text, stays. Null sources are one site; a null text
     stays null and has no lines; rows repeated whole are treated alike.
     """
-    lines = materialize(_lines(docs, min_chars))
+    lines = materialize(_lines(docs))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "position")).alias("first")
     spread = materialize(lines.join(boilerplate(lines, min_sites), LINE))
     firsts = materialize(spread.groupBy(*LINE).agg(first))

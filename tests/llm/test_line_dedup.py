@@ -15,7 +15,7 @@ def test_spread_lines_keep_their_first_occurrence(spark):
         sites, first = defaultdict(set), {}
         for doc_id, text, source, _ in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0)):
             for n, line in enumerate((text or "").split("\n")):
-                if len(line.strip(" ")) >= 20:
+                if line.strip():
                     sites[line.strip(" ")].add(source)
                     first.setdefault(line.strip(" "), (doc_id, n))
         want = {}
