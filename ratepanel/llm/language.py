@@ -44,10 +44,6 @@ BATCH_BYTES = 1 << 22
 
 UNDETERMINED = "und"
 
-# Documents whose leading language covers a smaller share of their words are
-# not accepted as texts of one language.
-MIN_SHARE = 0.35
-
 # A-Z in lower case; other ASCII characters than letters separate words.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -233,10 +229,9 @@ def identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     return docs.select(F.struct("*").alias("doc"), guess("text").alias("guess")).select("doc", "guess.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel | None, min_share: float = MIN_SHARE) -> DataFrame:
-    """The rows of ``docs`` in which one known language covers at least ``min_share`` of the words."""
-    return (identified(docs, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_share))
-            .select("doc.*"))
+def keep_identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The rows of ``docs`` whose language is determined, texts that switch between several languages included."""
+    return identified(docs, model).where(F.col("lang_pred") != UNDETERMINED).select("doc.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

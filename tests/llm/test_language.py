@@ -53,5 +53,8 @@ def test_odd_texts_and_rejection(spark):
     assert all(0 <= r.score <= 1 for r in got)
     kept = language.keep_identified(docs, model)
     assert kept.columns == docs.columns and kept.count() == 4
+    switching = spark.createDataFrame([(1, " ".join(text(name, 200, rng) for name in SYLLABLES))], "doc_id long, text string")
+    assert language.identified(switching, model).first().score < 0.35
+    assert language.keep_identified(switching, model).count() == 1
     assert language.fitted(docs.limit(0)) is None
     assert language.identified(docs, None).where("lang_pred = 'und'").count() == len(rows)
