@@ -20,6 +20,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -155,6 +156,8 @@ class Aligner:
         most = np.zeros(len(vocabularies.bytes_b), np.int64)
         np.maximum.at(most, b, self.counts)
         self.is_best = self.counts == most[b]
+        # Numbers of tokens as they are written inside a group, at the end of its A part, and at its end.
+        self.written = np.array([[f"{n}{sign}" for n in range(max(len(self.length_a), len(self.length_b)))] for sign in ",|;"], object)
         self.forget()
 
     def forget(self) -> None:
@@ -162,7 +165,7 @@ class Aligner:
         self.groups: list[str] = []
         # Of each segment: whether its bytes survive both tokenizers, tokens of A and B, links, best links, sum of counts.
         self.figures = np.empty((0, 6), np.int64)
-        self.links: list[np.ndarray] = []
+        self.links = np.empty((2, 0), np.int64)  # number of the pair, number of the segment
 
     def batches(self, texts: list[str | None]) -> Iterator[tuple[range, list[np.ndarray]]]:
         """Neighbouring texts with the numbers of their segments; the numbers hold until the next batch."""
@@ -186,38 +189,52 @@ class Aligner:
         return [row if self.figures[row, 0].all() else row[:0] for row in rows]
 
     def _align(self, segments: list[str]) -> None:
-        tokens_a, tokens_b = self.vocabularies.encoded(segments)
         bytes_a, bytes_b = self.vocabularies.bytes_a, self.vocabularies.bytes_b
-        figures = np.zeros((len(segments), 6), np.int64)
-        for row, segment, a, b in zip(figures, segments, tokens_a, tokens_b):
-            text = (" " + segment).encode()
-            if b"".join(map(bytes_a.__getitem__, a)) != text or b"".join(map(bytes_b.__getitem__, b)) != text:
-                self.groups.append("")
-                self.links.append(np.empty(0, np.int64))
-                continue
-            _, last_a, last_b = np.intersect1d(np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b]), True, True)
-            keys = np.array(a, np.uint64)[last_a] << np.uint64(32) | np.array(b, np.uint64)[last_b]
-            links = self.vocabularies.pairs[keys]
-            row[:] = 1, len(a), len(b), len(links), self.is_best[links].sum(), self.counts[links].sum()
-            self.links.append(links)
-            self.groups.append(self._written(a, b, last_a.tolist(), last_b.tolist()))
-        self.figures = np.concatenate([self.figures, figures])
+        first, texts = len(self.groups), [(" " + segment).encode() for segment in segments]
+        tokens = list(zip(*self.vocabularies.encoded(segments)))
+        intact = [b"".join(map(bytes_a.__getitem__, a)) == text == b"".join(map(bytes_b.__getitem__, b))
+                  for text, (a, b) in zip(texts, tokens)]
+        tokens = [both if kept else ((), ()) for both, kept in zip(tokens, intact)]
+        # All segments in a row; each ends with a token of A and one of B, so links never cross from one into the next.
+        (a, of_a), (b, of_b) = map(self._flat, zip(*tokens))
+        ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
+        ended = np.zeros((2, int(ends_a[-1]) + 1 if len(a) else 1), bool)
+        ended[0, ends_a], ended[1, ends_b] = True, True
+        last_a, last_b = ended[1, ends_a], ended[0, ends_b]
+        links = self.vocabularies.pairs[a[last_a].astype(np.uint64) << np.uint64(32) | b[last_b].astype(np.uint64)]
+        of_link = of_a[last_a]
+
+        def total(of: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+            sums = np.zeros(len(segments), np.int64)
+            np.add.at(sums, of, 1 if values is None else values)
+            return sums
+
+        self.figures = np.concatenate([self.figures, np.stack([
+            np.array(intact, np.int64), total(of_a), total(of_b), total(of_link), total(of_link, self.is_best[links]),
+            total(of_link, self.counts[links])], axis=1)])
+        self.links = np.concatenate([self.links, np.stack([links, of_link + first])], axis=1)
+        self.groups += self._written(a, b, last_a, last_b, total(of_a) + total(of_b))
 
     @staticmethod
-    def _written(a: list[int], b: list[int], last_a: list[int], last_b: list[int]) -> str:
-        """Groups as ``a1,a2|b1;a3|b2,b3``."""
-        a, b = list(map(str, a)), list(map(str, b))
-        return ";".join(f"{','.join(a[i:m + 1])}|{','.join(b[j:n + 1])}" for i, m, j, n in
-                        zip([0, *(m + 1 for m in last_a)], last_a, [0, *(n + 1 for n in last_b)], last_b))
+    def _flat(rows: tuple) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all rows one after another, and the row of each."""
+        counts = np.array(list(map(len, rows)), np.int64)
+        return np.fromiter(chain.from_iterable(rows), np.int64, int(counts.sum())), np.repeat(np.arange(len(rows)), counts)
+
+    def _written(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, counts: np.ndarray) -> list[str]:
+        """The groups of each segment as ``a1,a2|b1;a3|b2,b3``; ``counts`` holds its number of tokens."""
+        group = np.concatenate([2 * (np.cumsum(last_a) - last_a), 2 * (np.cumsum(last_b) - last_b) + 1])
+        signs = np.concatenate([self.written[last_a.astype(int), a], self.written[2 * last_b.astype(int), b]])
+        signs = signs[np.argsort(group, kind="stable")].tolist()
+        ends = np.cumsum(counts).tolist()
+        return ["".join(signs[start:end])[:-1] for start, end in zip([0, *ends], ends)]
 
     def count(self, texts: list[str | None], counts: np.ndarray) -> None:
         """Add the links of ``texts`` to ``counts``, by pair number."""
         for _, rows in self.batches(texts):
-            times = np.bincount(np.concatenate(rows), minlength=len(self.links)) if rows else np.zeros(0, np.int64)
-            used = np.flatnonzero(times).tolist()
-            if used:
-                np.add.at(counts, np.concatenate([self.links[i] for i in used]),
-                          np.repeat(times[used], self.figures[used, 3]))
+            if rows:
+                times = np.bincount(np.concatenate(rows), minlength=len(self.groups))
+                np.add.at(counts, self.links[0], times[self.links[1]])
 
 
 def vocabularies(folder: str) -> Vocabularies:
