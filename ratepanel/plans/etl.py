@@ -91,10 +91,18 @@ def panel(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR
 
 def build_clean_table(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                       output_path: str | None = None) -> DataFrame:
-    """Build the clean table, save it as CSV (replacing the old one) and read it back."""
-    path = output_path or work_path(spark, "clean_table", data_key(data_dir), indicator)
-    csv_io.write_csv(clean_text(spark, data_dir, indicator), path)
-    return csv_io.read_csv_text(spark, path, CLEAN_TEXT_COLUMNS)
+    """Build the clean table, publish it as the next version of a CSV table and read it back.
+
+    The version before stays current until the new one is complete.
+    """
+    table = clean_csv_table(spark, output_path or work_path(spark, "clean_table", data_key(data_dir), indicator))
+    return table.read(table.commit(clean_text(spark, data_dir, indicator)))
+
+
+def clean_csv_table(spark: SparkSession, root: str) -> VersionedTable:
+    """Published clean tables, each version a folder of CSV files."""
+    return VersionedTable(spark, root, writer=csv_io.write_csv,
+                          reader=lambda s, path: csv_io.read_csv_text(s, path, CLEAN_TEXT_COLUMNS))
 
 
 def build_unfiltered_table(spark: SparkSession, data_dir: str,
@@ -245,12 +253,12 @@ def indicator_panels_build(spark: SparkSession, data_dir: str,
     path = output_path or work_path(spark, "indicator_panels", data_key(data_dir))
     table = indicator_panels_table(spark, path)
     panels = all_indicator_panels(spark, data_dir, published=False)
-    before = table.read()
-    if before is not None:
-        delivered = tables.observations(spark, data_dir).select("IndicatorCode").distinct()
-        panels = panels.unionByName(before.join(delivered, "IndicatorCode", "left_anti"))
-    table.commit(panels)
-    return table.read()
+    delivered = tables.observations(spark, data_dir).select("IndicatorCode").distinct()
+
+    def replaced(before: DataFrame | None) -> DataFrame:
+        return panels if before is None else panels.unionByName(before.join(delivered, "IndicatorCode", "left_anti"))
+
+    return table.read(table.update(replaced))
 
 
 def indicator_panels_table(spark: SparkSession, path: str) -> VersionedTable:

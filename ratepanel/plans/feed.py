@@ -11,55 +11,55 @@ from ratepanel.sources import tables
 from ratepanel.sources.feed_pages import (
     RECORD_COLUMNS, classify, explode_records, record_struct, typed_record_columns,
 )
-from ratepanel.sources.versioned import VersionedTable
+from ratepanel.sources.layered import LayeredTable
 
 # Columns of the page ledger: every processed page, with the reason when rejected.
 LEDGER_COLUMNS = ("page_id", "url", "fetched_at", "http_status", "reason")
 
 
 
-def _batches(spark: SparkSession, store: str) -> VersionedTable:
-    """The ingested batches: each version of this table is one batch, and all of them count."""
-    return VersionedTable(spark, store, writer=lambda df, path: df.write.mode("overwrite").partitionBy("kind")
-                          .parquet(path))
+def _store(spark: SparkSession, store: str) -> LayeredTable:
+    return LayeredTable(spark, store, partition_by=("kind",))
 
 
-def _read_kind(spark: SparkSession, store: str, kind: str) -> DataFrame | None:
-    table = _batches(spark, store)
-    paths = [table.version_path(row.version) for row in table.log().select("version").collect()]
-    if not paths:
-        return None
-    return spark.read.option("basePath", table.root).parquet(*paths).where(F.col("kind") == kind).drop("v", "kind")
+def _kind(rows: DataFrame | None, kind: str) -> DataFrame | None:
+    return None if rows is None else rows.where(F.col("kind") == kind).drop("kind")
 
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, store: str) -> None:
     """Add the records and ledger rows of pages not loaded before to ``store``.
 
     ``kind=record`` holds the records, ``kind=page`` one ledger row per processed
-    page (rejected pages carry their reason: the quarantine). A batch is written
-    to a folder of its own and counts only once it is in the log, so wherever a
-    run stops, all of a batch is loaded or none, and a rerun loads nothing twice.
+    page (rejected pages carry their reason: the quarantine). A batch counts only
+    once it is committed, so wherever a run stops, all of a batch is loaded or none,
+    and a rerun loads nothing twice. If another run commits first, the pages are
+    compared with its ledger again.
     """
-    ledger = _read_kind(spark, store, "page")
-    fresh = pages if ledger is None else pages.join(ledger.select("page_id"), "page_id",
-                                                    "left_anti")
-    if fresh.isEmpty():
-        return
+    table = _store(spark, store)
+    while True:
+        version, layers = table.state()
+        ledger = _kind(table.rows_of(layers), "page")
+        fresh = pages if ledger is None else pages.join(ledger.select("page_id"), "page_id", "left_anti")
+        if fresh.isEmpty() or table.add(_batch(fresh), after=version):
+            return
+
+
+def _batch(fresh: DataFrame) -> DataFrame:
+    """The records and ledger rows of some pages."""
     classified = classify(fresh)
     rec = F.transform(
         F.coalesce(F.when(F.col("accepted"), F.col("_records")), F.array().cast("array<string>")),
         lambda raw: F.struct(F.lit("record").alias("kind"), record_struct(raw).alias("_rec")))
     page_row = F.struct(F.lit("page").alias("kind"), F.lit(None).alias("_rec"))
     rows = classified.select(*LEDGER_COLUMNS, F.explode(F.concat(rec, F.array(page_row))).alias("_o"))
-    out = rows.select(
+    return rows.select(
         "page_id", F.col("_o.kind").alias("kind"),
         *[F.when(F.col("_o.kind") == "page", F.col(c)).alias(c) for c in LEDGER_COLUMNS[1:]],
         *typed_record_columns("_o._rec"))
-    _batches(spark, store).commit(out)
 
 
 def read_records(spark: SparkSession, store: str) -> DataFrame:
-    recs = _read_kind(spark, store, "record")
+    recs = _kind(_store(spark, store).read(), "record")
     if recs is None:
         return explode_records(classify(spark.createDataFrame(
             [], "page_id bigint, url string, fetched_at timestamp, http_status int, "
@@ -68,7 +68,7 @@ def read_records(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
-    pages = _read_kind(spark, store, "page")
+    pages = _kind(_store(spark, store).read(), "page")
     return pages.where(F.col("reason").isNotNull()).select("page_id", "url", "http_status",
                                                            "reason")
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratepanel.config import NATURAL_KEY
-from ratepanel.functions.timeparts import utc_literal
+from ratepanel.functions.timeparts import delivery_month, utc_literal
 from ratepanel.operators.latest import version_order
-from ratepanel.session import data_key, work_path
+from ratepanel.operators.order_stats import materialize
+from ratepanel.plans.series import delivery_months
+from ratepanel.schemas import OBSERVATIONS
+from ratepanel.session import data_key, fresh_work_path, work_path
 from ratepanel.sources import tables
 from ratepanel.sources.keyed import CurrentRecords
-
+from ratepanel.sources.layered import LABELS
 
 
 def merge_deliveries(spark: SparkSession, records: DataFrame, store: str,
@@ -30,15 +34,60 @@ def merge_deliveries(spark: SparkSession, records: DataFrame, store: str,
 
 def panel_upsert(spark: SparkSession, data_dir: str, store: str | None = None,
                  until: datetime | None = None) -> DataFrame:
-    """Merge the observations' deliveries into the current-records table and return it."""
+    """Merge the observations' deliveries into the current-records table and return it.
+
+    The table remembers which files it holds, in the same commit as their records, so a
+    run reads new files only and one that follows a stop goes on after the last commit.
+    With ``until`` all files are read, as a later run needs the rest of their records.
+    """
     store = store or work_path(spark, "current_records", data_key(data_dir))
-    table = merge_deliveries(spark, tables.observations(spark, data_dir), store, until)
+    if until is None:
+        table = CurrentRecords(spark, store)
+        files = materialize(tables.source_files(spark, data_dir, ("observations",)).join(table.labels(), "label", "left_anti"))
+        paths = [row.path for row in files.select("path").collect()]
+        if paths:
+            table.merge(spark.read.schema(OBSERVATIONS).parquet(*paths), files)
+    else:
+        table = merge_deliveries(spark, tables.observations(spark, data_dir), store, until)
     current = table.read()
     if current is None:
         return tables.observations(spark, data_dir).limit(0)
     return current
 
 
+def concurrent_merges(spark: SparkSession, data_dir: str, writers: int = 4, store: str | None = None) -> DataFrame:
+    """Let ``writers`` sessions merge the monthly deliveries into one table at the same time.
+
+    One row per month of deliveries: its records, how many of them are current in the
+    end, and the version that its merge committed. The store is a new one by default; a
+    month merged into it before is left out of the result.
+    """
+    observations = tables.observations(spark, data_dir)
+    store = store or fresh_work_path(spark, "shared_records")
+    months = delivery_months(observations)
+
+    def merge(share: list[date]) -> list[tuple[date, int | None]]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+        table, records = CurrentRecords(session, store), tables.observations(session, data_dir)
+        done = []
+        for month in share:
+            delivered = (F.col("ingested_at") >= utc_literal(datetime(month.year, month.month, 1))) \
+                & (F.col("ingested_at") < utc_literal(datetime(month.year + month.month // 12, month.month % 12 + 1, 1)))
+            done.append((month, table.merge(records.where(delivered), session.createDataFrame([(str(month),)], LABELS))))
+        return done
+
+    with ThreadPoolExecutor(writers) as pool:
+        versions = [row for rows in pool.map(merge, [months[n::writers] for n in range(writers)]) for row in rows if row[1]]
+    committed = spark.createDataFrame(versions, "month date, version int")
+    month = delivery_month("ingested_at").alias("month")
+    current = CurrentRecords(spark, store).read()
+    n_current = (observations.limit(0) if current is None else current).groupBy(month).agg(F.count(F.lit(1)).alias("n_current"))
+    return (observations.groupBy(month).agg(F.count(F.lit(1)).alias("n_rows")).join(committed, "month")
+            .join(n_current, "month", "left")
+            .select("month", "n_rows", F.coalesce("n_current", F.lit(0)).cast("long").alias("n_current"), "version"))
+
+
 # Default moments of the change report: mid-year and year end of the delivery year.
 DEFAULT_T1 = datetime(2024, 6, 30, 23, 59, 59)
 DEFAULT_T2 = datetime(2024, 12, 31, 23, 59, 59)

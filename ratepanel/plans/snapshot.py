@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratepanel.config import DEFAULT_INDICATOR
-from ratepanel.plans.etl import CLEAN_TEXT_COLUMNS, clean_text, panel_cte
+from ratepanel.plans.etl import clean_csv_table, clean_text, panel_cte
 from ratepanel.functions.timeparts import delivery_month
 from ratepanel.operators.panel import clean_table, indicator_feed, join_place_titles
 from ratepanel.plans.series import MONTHS_SQL, delivery_months
 from ratepanel.session import data_key, fresh_work_path, work_path
-from ratepanel.sources import csv_io, tables
+from ratepanel.sources import tables
 from ratepanel.sources.feed_pages import classify, explode_records
 from ratepanel.sources.feed_source import dimension_from_pages, fetch_pages
-from ratepanel.sources.versioned import VersionedTable
 
 RESULT_SCHEMA = "status string, n_rows bigint, refreshed_at timestamp, error string"
 
@@ -25,15 +24,9 @@ RESULT_SCHEMA = "status string, n_rows bigint, refreshed_at timestamp, error str
 _CACHED: dict[str, tuple[int, DataFrame]] = {}
 
 
-def snapshot_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(
-        spark, root, writer=csv_io.write_csv,
-        reader=lambda s, path: csv_io.read_csv_text(s, path, CLEAN_TEXT_COLUMNS))
-
-
 def current_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     """The current snapshot, cached until a refresh publishes a newer one."""
-    table = snapshot_table(spark, root)
+    table = clean_csv_table(spark, root)
     version = table.current_version()
     if version is None:
         return None
@@ -60,12 +53,12 @@ def refresh(spark: SparkSession, build, root: str, refreshed_at: datetime | Call
     Any failure -- an unreadable source, a malformed feed -- returns a
     ``failed`` row and leaves the previous snapshot current and unchanged.
     """
-    table = snapshot_table(spark, root)
+    table = clean_csv_table(spark, root)
     try:
         at = refreshed_at() if callable(refreshed_at) else refreshed_at
-        version = table.write(build())
-        n_rows = table.read(version).count()
-        table.publish(version, at.isoformat(sep=" "))
+        folder = table.write(build())
+        n_rows = table.read_folder(folder).count()
+        table.publish(folder, at.isoformat(sep=" "))
     except Exception as exc:
         message = (str(exc).strip().splitlines() or [type(exc).__name__])[0] or type(exc).__name__
         return spark.createDataFrame([("failed", None, None, message)], RESULT_SCHEMA)
@@ -124,13 +117,13 @@ def snapshot_retention(spark: SparkSession, data_dir: str, indicator: str = DEFA
     version ever published.
     """
     observations, places = tables.observations(spark, data_dir), tables.places(spark, data_dir)
-    table = snapshot_table(spark, fresh_work_path(spark, "monthly_snapshots"))
+    table = clean_csv_table(spark, fresh_work_path(spark, "monthly_snapshots"))
     published = []
     for month in delivery_months(observations):
         delivered = observations.where(delivery_month("ingested_at") <= F.lit(month))
-        version = table.write(clean_table(join_place_titles(indicator_feed(delivered, indicator), places)))
-        n_rows = table.read(version).count()
-        table.publish(version, month.isoformat())
+        folder = table.write(clean_table(join_place_titles(indicator_feed(delivered, indicator), places)))
+        n_rows = table.read_folder(folder).count()
+        version = table.publish(folder, month.isoformat())
         table.prune(keep)
         published.append((version, month, n_rows))
     stored = table.stored_versions()

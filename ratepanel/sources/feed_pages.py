@@ -16,6 +16,7 @@ the number of pages.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,11 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, S
 from ratepanel.schemas import FEED_RECORD
 
 
+# Levels of nesting that are read, and the tokens that open and close them (texts are passed over whole).
+DEEPEST = 100
+BRACKETS = re.compile(r'"(?:[^"\\]|\\.)*"|[\[\]{}]', re.DOTALL)
+
+
 class NumberText(str):
     """A JSON number as it was written."""
 
@@ -38,14 +44,40 @@ def _not_json(token: str):
     raise ValueError(f"{token} is not JSON")
 
 
+def _shallow(body: str) -> str:
+    """``body`` with null for every value nested deeper than ``DEEPEST``, whose brackets must match."""
+    parts, open_, start = [], [], 0
+    for found in BRACKETS.finditer(body):
+        sign = found[0]
+        if sign in "[{":
+            open_.append(sign)
+            if len(open_) == DEEPEST + 1:
+                parts.append(body[start:found.start()])
+        elif sign in "]}":
+            if not open_ or open_.pop() + sign not in ("[]", "{}"):
+                raise ValueError("brackets do not match")
+            if len(open_) == DEEPEST:
+                parts.append("null")
+                start = found.end()
+    if open_:
+        raise ValueError("a bracket is not closed")
+    return "".join(parts) + body[start:]
+
+
 def _page(body: str | None) -> tuple[bool, list[str] | None]:
     """Whether a body is one JSON object, and the elements of its ``value`` array as JSON texts.
 
     Numbers in records become strings of their literal text, but for a whole
     ``Id``; a JSON reader that parses and prints them would turn 1.50 into 1.5.
     """
+    def parsed(text: str):
+        return json.loads(text, parse_float=NumberText, parse_int=NumberText, parse_constant=_not_json)
+
     try:
-        page = json.loads(body or "", parse_float=NumberText, parse_int=NumberText, parse_constant=_not_json)
+        try:
+            page = parsed(body or "")
+        except RecursionError:
+            page = parsed(_shallow(body))
     except ValueError:
         return False, None
     if not isinstance(page, dict):
@@ -53,8 +85,9 @@ def _page(body: str | None) -> tuple[bool, list[str] | None]:
     records = page.get("value")
     if not isinstance(records, list):
         return True, None
+    # ASCII escapes carry every character on, also half of an emoji's pair.
     return True, [json.dumps({k: int(v) if k == "Id" and isinstance(v, NumberText) and v.lstrip("-").isdigit() else v
-                              for k, v in record.items()} if isinstance(record, dict) else None, ensure_ascii=False)
+                              for k, v in record.items() if k in FEED_RECORD.names} if isinstance(record, dict) else None)
                   for record in records]
 
 

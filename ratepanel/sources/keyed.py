@@ -1,78 +1,63 @@
 """A table of current records: one row per key, updated by merging deliveries.
 
-Keys are dealt over a fixed number of buckets by their hash. A merge rewrites only
-the buckets in which some key got a later record, each into a new folder, and then
-logs them; readers take every bucket from the last version that wrote it. The merge
-keeps the latest version of each key whatever was merged before, so deliveries may
-be split, repeated or late, and a stopped merge can simply run again.
+Of each key the latest version counts, whatever was merged before, so deliveries may be
+split, repeated, late, or merged by several writers at once. A delivery is stored as a
+layer (see :mod:`ratepanel.sources.layered`), so a small one rewrites little of a large table.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratepanel.config import NATURAL_KEY
 from ratepanel.operators.latest import latest_per_key, version_order
-from ratepanel.operators.order_stats import materialize
-from ratepanel.sources.versioned import read_if_present
+from ratepanel.sources.layered import LayeredTable
 
-LOG_SCHEMA = "version long, buckets array<int>"
 
-# Buckets of a table; the number stays the same for its lifetime. Enough of them
-# that a delivery touches few and one holds no more than a few gigabytes.
-DEFAULT_BUCKETS = 64
+def _same_key(left: str, right: str) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in NATURAL_KEY])
 
 
-class CurrentRecords:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
+def _versions(records: DataFrame) -> DataFrame:
+    return records.select(*NATURAL_KEY, version_order().alias("version"))
 
-    def log(self) -> DataFrame:
-        return read_if_present(self.spark, f"{self.root}/_log", LOG_SCHEMA)
 
-    def current_version(self) -> int | None:
-        return self.log().agg(F.max("version")).first()[0]
+class CurrentRecords(LayeredTable):
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, latest_per_key)
 
-    def bucket_versions(self) -> dict[int, int]:
-        """The version that last wrote each bucket; at most one entry per bucket."""
-        rows = self.log().select("version", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.max("version"))
-        return dict(rows.collect())
+    def merge(self, delivery: DataFrame, labels: DataFrame | None = None) -> int | None:
+        """Merge ``delivery`` and return the version that first holds it, or None if nothing was new.
 
-    def _stored(self, only: set[int] | None = None) -> DataFrame | None:
-        folders = [f"{self.root}/v={version}/bucket={bucket}" for bucket, version in self.bucket_versions().items()
-                   if only is None or bucket in only]
-        return self.spark.read.option("basePath", self.root).parquet(*folders).drop("v") if folders else None
+        A delivery with ``labels`` (one column ``label``) is new unless all of them were merged before.
+        """
+        _, layers = self.state()
+        if labels is not None:
+            labels = labels.join(self.labels(layers), "label", "left_anti")
+            if labels.isEmpty():
+                return None
+        newest = latest_per_key(delivery)
+        if layers:
+            as_late = F.col("old.version") >= F.struct("new.Date", "new.ingested_at", "new.Id")
+            newest = newest.alias("new").join(_versions(self.rows_of(layers)).alias("old"), _same_key("new", "old") & as_late, "left_anti")
+        return self.add(newest, labels)
 
     def read(self) -> DataFrame | None:
-        """The current records, or None before the first merge."""
-        stored = self._stored()
-        return None if stored is None else stored.drop("bucket")
-
-    def merge(self, delivery: DataFrame) -> set[int]:
-        """Merge ``delivery`` and return the buckets that it changed; repeating a merge changes none."""
-        bucket = F.pmod(F.xxhash64(*NATURAL_KEY), F.lit(self.buckets)).cast("int")
-        newest = latest_per_key(delivery).withColumn("bucket", bucket)
-        stored = self._stored()
-        if stored is not None:
-            known = stored.select("bucket", *NATURAL_KEY, version_order().alias("known")).alias("old")
-            same_key = reduce(lambda a, b: a & b, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
-                                                   for c in ("bucket", *NATURAL_KEY)])
-            as_late = F.col("old.known") >= F.struct("new.Date", "new.ingested_at", "new.Id")
-            newest = newest.alias("new").join(known, same_key & as_late, "left_anti")
-        later = materialize(newest)
-        changed = {row.bucket for row in later.select("bucket").distinct().collect()}
-        if not changed:
-            return changed
-        before = self._stored(changed)
-        records = later if before is None else before.unionByName(later)
-        version = (self.current_version() or 0) + 1
-        (latest_per_key(records, ("bucket", *NATURAL_KEY)).hint("rebalance", "bucket").write.mode("overwrite")
-         .partitionBy("bucket").parquet(f"{self.root}/v={version}"))
-        self.spark.createDataFrame([(version, sorted(changed))], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_log")
-        return changed
+        """The current records, or None before the first merge.
+
+        The largest layer is not shuffled: only the keys of the others, usually few, are looked up in it.
+        """
+        _, layers = self.state()
+        if len(layers) < 2:
+            return self.rows_of(layers)
+        *small, large = sorted(layers, key=lambda layer: layer["rows"])
+        base, recent = self.rows_of([large]), latest_per_key(self.rows_of(small))
+        changes = _versions(recent).alias("new")
+        order = F.struct("old.Date", "old.ingested_at", "old.Id")
+        untouched = base.alias("old").join(changes, _same_key("old", "new") & (F.col("new.version") >= order), "left_anti")
+        later = _versions(base).alias("old").join(changes, _same_key("old", "new") & (F.col("old.version") > F.col("new.version")), "left_semi")
+        return untouched.unionByName(recent.alias("new").join(later.alias("old"), _same_key("new", "old"), "left_anti"),
+                                     allowMissingColumns=True)

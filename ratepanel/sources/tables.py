@@ -33,12 +33,14 @@ def places(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "places")
 
 
-def files_version(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
-    """A short text that changes whenever the files of the named tables do.
-
-    Made of each file's path, size and modification time; no content is read.
-    """
+def source_files(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> DataFrame:
+    """``path, label`` of every file of the named tables; a changed file has another label. No content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
         [table_path(data_dir, name) for name in names])
-    row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return files.select("path", F.concat_ws(" ", "path", "length", F.unix_micros("modificationTime")).alias("label"))
+
+
+def files_version(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
+    """A short text that changes whenever the files of the named tables do."""
+    row = source_files(spark, data_dir, names).agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("label"))).first()
     return f"{row[0]} files {row[1]}"

@@ -1,36 +1,28 @@
-"""A table published as immutable versions plus an append-only commit log.
+"""A table published as whole, immutable versions.
 
-Each commit writes a complete new version folder first and only then appends
-one row to the log, so a reader (who follows the log) never sees a partial
-version, a failed write leaves the previous version current, and a stopped
-job can simply run again: an unlogged folder is never read. The log is tiny
-(one row per commit) and is the only thing read on the driver.
+A new version is written to a folder of its own and becomes current with its commit
+(see :mod:`ratepanel.sources.commits`). A reader never sees a partial version, a failed
+write leaves the previous one current, a stopped job can simply run again, and of two
+writers neither touches the other's files.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from ratepanel.sources.commits import CommitLog, unused_folders
 
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``; no rows if nothing was ever written there.
 
-    Any other failure, such as an unreadable log, is raised: taking it for an
-    empty table would let the next commit overwrite the first version.
-    """
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
-LOG_SCHEMA = "version long, tag string, committed_at timestamp"
+@dataclass(frozen=True)
+class Head:
+    """The current version and the tag it was published with."""
+    version: int
+    tag: str
 
 
 class VersionedTable:
@@ -39,75 +31,86 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.commits = CommitLog(spark, root)
         self._writer = writer
         self._reader = reader
-        self._own: set[int] = set()  # version folders that this object wrote and has not removed
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_log"
+        self._own: dict[str, int | None] = {}  # folders that this object wrote and has not removed, with their version
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v={version}"
-
-    def log(self) -> DataFrame:
-        return read_if_present(self.spark, self.log_path, LOG_SCHEMA)
-
-    def head(self):
-        """The latest log row (version, tag, committed_at), or None before the first commit."""
-        rows = self.log().orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
+    def head(self) -> Head | None:
+        """The current version and its tag, or None before the first commit."""
+        version = self.commits.last()
+        return Head(version, self.commits.entry(version)["tag"]) if version else None
 
     def current_version(self) -> int | None:
-        head = self.head()
-        return None if head is None else head.version
+        return self.commits.last() or None
 
     def read(self, version: int | None = None) -> DataFrame | None:
+        """A published version, by default the current one; None before the first commit."""
         version = self.current_version() if version is None else version
-        if version is None:
-            return None
-        path = self.version_path(version)
+        return None if version is None else self.read_folder(self.commits.entry(version)["folder"])
+
+    def read_folder(self, folder: str) -> DataFrame:
+        path = f"{self.root}/{folder}"
         if self._reader is not None:
             return self._reader(self.spark, path)
         return self.spark.read.format(self.fmt).load(path)
 
-    def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version without making it current."""
-        version = (self.current_version() or 0) + 1
-        path = self.version_path(version)
-        self._own.add(version)
+    def write(self, df: DataFrame) -> str:
+        """Write ``df`` to a new folder, without publishing it, and return the folder's name."""
+        folder = f"data-{uuid.uuid4().hex}"
+        self._own[folder] = None
         if self._writer is not None:
-            self._writer(df, path)
+            self._writer(df, f"{self.root}/{folder}")
         else:
-            df.write.mode("overwrite").format(self.fmt).save(path)
-        return version
+            df.write.format(self.fmt).save(f"{self.root}/{folder}")
+        return folder
 
-    def publish(self, version: int, tag: str = "") -> None:
-        """Make a written version current."""
-        entry = self.spark.createDataFrame(
-            [(version, tag, datetime.now(timezone.utc).replace(tzinfo=None))], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+    def publish(self, folder: str, tag: str = "", after: int | None = None) -> int | None:
+        """Make a written folder the next version and return its number.
+
+        With ``after``, only if that version (0: none) is still the current one; else None.
+        """
+        entry = {"folder": folder, "tag": tag, "at": datetime.now(timezone.utc).isoformat()}
+        while True:
+            last = self.commits.last()
+            if after is not None and last != after:
+                return None
+            if self.commits.add(last + 1, entry):
+                self._own[folder] = last + 1
+                return last + 1
 
     def commit(self, df: DataFrame, tag: str = "") -> int:
-        """Write ``df`` as the next version, then make it current. Returns the new version."""
-        version = self.write(df)
-        self.publish(version, tag)
-        return version
+        """Write ``df`` and make it current, whatever was current before. Returns the new version."""
+        return self.publish(self.write(df), tag)
+
+    def update(self, change: Callable[[DataFrame | None], DataFrame], tag: str = "") -> int:
+        """Publish ``change(current table)``; if another writer was faster, work from its version again."""
+        while True:
+            base = self.commits.last()
+            version = self.publish(self.write(change(self.read(base) if base else None)), tag, after=base)
+            if version is not None:
+                return version
 
     def prune(self, keep: int) -> None:
-        """Remove outdated versions and unfinished writes, but for the newest ``keep`` published versions.
+        """Remove outdated versions and unfinished writes of this object, but for the newest ``keep`` versions.
 
-        Only folders that this object wrote itself are removed; those of other
-        runs, which may still be writing or reading, stay.
+        Folders of other writers, which may still be writing or reading, stay.
         """
         if keep < 1:
             raise ValueError("the current version must stay: keep at least 1")
-        published = self.log().select("version").orderBy(F.col("version").desc()).limit(keep).collect()
-        for version in sorted(self._own - {row.version for row in published}):
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.version_path(version))
+        for folder in sorted(self._own.keys() - self._newest(keep)):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}")
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-            self._own.discard(version)
+            del self._own[folder]
 
     def stored_versions(self) -> set[int]:
         """The published versions that this object wrote and that are still stored."""
-        return self._own & {row.version for row in self.log().select("version").collect()}
+        return {version for version in self._own.values() if version is not None}
+
+    def leftovers(self, keep: int, older_than: timedelta) -> list[str]:
+        """Old folders that belong to none of the newest ``keep`` versions; see :func:`unused_folders`."""
+        return unused_folders(self.spark, self.root, self._newest(keep), older_than)
+
+    def _newest(self, keep: int) -> set[str]:
+        last = self.commits.last()
+        return {self.commits.entry(n)["folder"] for n in range(max(1, last - keep + 1), last + 1)}

@@ -78,7 +78,19 @@ def test_batch_that_was_not_logged_is_loaded_again(spark):
     store = fresh_work_path(spark, "test-stopped")
     pages = _pages(spark)
     # A run that stopped after writing its files and before logging them.
-    feed._batches(spark, store).write(
-        spark.createDataFrame([("record", 1)], "kind string, page_id long"))
+    feed._store(spark, store)._write(spark.createDataFrame([("record", 1)], "kind string, page_id long"), None)
     feed.ingest_pages(spark, pages, store)
     assert feed.read_records(spark, store).count() == 4
+
+
+def test_half_an_emoji_and_deep_nesting_pass_next_to_good_pages(spark):
+    # Made-up bodies: a cut surrogate pair, and unread members nested deeper than any parser follows.
+    deep = '{"value": [{"Id": 5, "Extra": ' + "[" * 200_000 + '"]"' + "]" * 200_000 + ', "Dim1": "after"}]}'
+    bodies = ['{"value": [{"Id": 4, "SpatialDim": "\\ud83d", "Dim1": "\\ud83d\\ude00"}]}', deep, deep[:-2] + "}}", '{"value": [{"Id": 6}]}']
+    t = datetime(2024, 1, 1)
+    pages = spark.createDataFrame([(n, f"u{n}", t, 200, "j", body) for n, body in enumerate(bodies)], SCHEMA)
+    store = fresh_work_path(spark, "test-odd-pages")
+    feed.ingest_pages(spark, pages, store)
+    assert {r.page_id: r.reason for r in feed.read_quarantine(spark, store).collect()} == {2: "bad_json"}
+    got = {r.Id: (r.SpatialDim, r.Dim1) for r in feed.read_records(spark, store).collect()}
+    assert got == {4: ("?", "\U0001f600"), 5: (None, "after"), 6: (None, None)}

@@ -95,15 +95,29 @@ def test_merge_does_not_depend_on_how_deliveries_are_split(spark, sf001, split):
     assert_same_rows(table.read().collect(), latest_per_key(obs).collect())
 
 
-def test_small_delivery_rewrites_only_its_buckets(spark, sf001):
-    obs = tables.observations(spark, sf001).where("IndicatorCode IS NOT NULL AND Date IS NOT NULL")
-    store = fresh_work_path(spark, "test-buckets")
-    table = records.merge_deliveries(spark, obs, store)
-    before = table.bucket_versions()
-    one = latest_per_key(obs).limit(1).withColumn("Date", F.expr("Date + interval 1 day"))
-    changed = table.merge(one)
-    assert len(changed) == 1 and len(before) > 10
-    assert {b for b, v in table.bucket_versions().items() if before[b] != v} == changed
+def test_small_delivery_leaves_the_table_in_place(spark, sf001):
+    obs = tables.observations(spark, sf001)
+    table = records.merge_deliveries(spark, obs, fresh_work_path(spark, "test-small"))
+    (large,) = table.state()[1]
+    few = latest_per_key(obs).limit(3).withColumn("Date", F.expr("Date + interval 1 day"))
+    few = few.union(obs.limit(1).withColumn("Dim2", F.lit("new key"))).cache()
+    assert table.merge(few) == 2 and table.merge(few) is None
+    assert [(layer == large, layer["rows"]) for layer in table.state()[1]] == [(True, large["rows"]), (False, 4)]
+    assert_same_rows(table.read().collect(), latest_per_key(obs.union(few)).collect())
+
+
+def test_run_after_a_stop_reads_new_files_only(spark, deliveries, monkeypatch):
+    landing, obs = deliveries
+    data_dir, store = fresh_work_path(spark, "test-files"), fresh_work_path(spark, "test-files-store")
+    merged = []
+    merge = records.CurrentRecords.merge
+    monkeypatch.setattr(records.CurrentRecords, "merge", lambda self, df, labels: merged.append(df.count()) or merge(self, df, labels))
+    for q in (2, 1, 4, 3):
+        spark.read.parquet(f"{landing}/part{q}").coalesce(1).write.mode("append").parquet(f"{data_dir}/observations.parquet")
+        got = records.panel_upsert(spark, data_dir, store)
+        records.panel_upsert(spark, data_dir, store)
+    assert merged == [obs.where(F.quarter("ingested_at") == q).count() for q in (2, 1, 4, 3)]
+    assert_same_rows(got.collect(), latest_per_key(obs).collect())
 
 
 def test_new_checkpoint_on_existing_table_loses_nothing(spark, deliveries):
