@@ -24,7 +24,8 @@ BOX_COLUMNS = ("n", "min_value", "q1", "median", "q3", "max_value", "lower_whisk
 GRID_POINTS = 64
 
 
-def _box_position(p: float):
+def box_position(p: float):
+    """Zero-based position of a quartile among ``n`` sorted values."""
     n = F.col("n")
     return F.greatest(F.lit(0.0), F.least(F.lit(p) * n - F.lit(0.5), n - F.lit(1)))
 
@@ -33,7 +34,7 @@ def quartiles(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """``keys..., n, min_value, max_value, q1, median, q3`` per group."""
     return interpolated_quantiles(
         df, keys, value,
-        {"q1": _box_position(0.25), "median": _box_position(0.5), "q3": _box_position(0.75)})
+        {"q1": box_position(0.25), "median": box_position(0.5), "q3": box_position(0.75)})
 
 
 def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:

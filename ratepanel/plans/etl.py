@@ -44,7 +44,7 @@ def clean_text(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDI
 # Published panels in use, by application, data folder and indicator ("*": all).
 _PANELS: dict[tuple[str, str, str], VersionedTable] = {}
 
-# The source files and the panel that each of them gave last.
+# The state of the source files and the panel that each of them gave last.
 _LAST_READ: dict[tuple[str, str, str], tuple[str, DataFrame]] = {}
 
 
@@ -58,13 +58,16 @@ def _published(spark: SparkSession, data_dir: str, indicator: str, build, open_t
     if key not in _PANELS:
         _PANELS[key] = open_table(spark, work_path(spark, "view_panels", data_key(data_dir), indicator.replace("*", "all")))
     table = _PANELS[key]
-    source = tables.files_version(spark, data_dir, ("observations", "places"))
-    if key not in _LAST_READ or _LAST_READ[key][0] != source:
+    stamp = tables.source_stamp(spark, data_dir, ("observations", "places"))
+    if key not in _LAST_READ or _LAST_READ[key][0] != stamp:
+        source = tables.files_version(spark, data_dir, ("observations", "places"))
         head = table.head()
         if head is None or head.tag != source:
-            table.commit(build(), source)
+            version = table.commit(build(), source)
             table.prune(2)  # a view that was planned on the version before can still finish
-        _LAST_READ[key] = source, table.read()
+        else:
+            version = head.version
+        _LAST_READ[key] = stamp, table.read(version)
     return _LAST_READ[key][1]
 
 
@@ -223,14 +226,19 @@ def all_indicator_panels(spark: SparkSession, data_dir: str,
     Published like :func:`panel` unless ``published=False``.
     """
     def build() -> DataFrame:
-        obs = tables.observations(spark, data_dir).select("IndicatorCode", "SpatialDim", "ParentLocation",
-                                                          "TimeDimensionValue", "NumericValue")
-        joined = join_place_titles(obs, tables.places(spark, data_dir), max_broadcast_rows)
-        return type_panel(_clean_with_indicator(joined), keep=("IndicatorCode",)).select("IndicatorCode", *PANEL_COLUMNS)
+        return indicator_panels(tables.observations(spark, data_dir), tables.places(spark, data_dir), max_broadcast_rows)
 
     return _published(spark, data_dir, "*", build, indicator_panels_table) if published else build()
 
 
+def indicator_panels(observations: DataFrame, places: DataFrame,
+                     max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The typed panels of all indicators that ``observations`` hold."""
+    fields = observations.select("IndicatorCode", "SpatialDim", "ParentLocation", "TimeDimensionValue", "NumericValue")
+    joined = join_place_titles(fields, places, max_broadcast_rows)
+    return type_panel(_clean_with_indicator(joined), keep=("IndicatorCode",)).select("IndicatorCode", *PANEL_COLUMNS)
+
+
 def _clean_with_indicator(joined: DataFrame) -> DataFrame:
     return joined.where(F.col("ParentLocation").isNotNull()).select(
         "IndicatorCode",

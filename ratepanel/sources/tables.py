@@ -44,3 +44,17 @@ def files_version(spark: SparkSession, data_dir: str, names: tuple[str, ...]) ->
     """A short text that changes whenever the files of the named tables do."""
     row = source_files(spark, data_dir, names).agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("label"))).first()
     return f"{row[0]} files {row[1]}"
+
+
+def source_stamp(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
+    """A quick look at the named tables: time, number and size of their files, without listing them in a job.
+
+    It changes when files are added, removed or replaced, and tells whether a closer look is due.
+    """
+    stamps = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        content = files.getContentSummary(path)
+        stamps.append(f"{files.getFileStatus(path).getModificationTime()} {content.getFileCount()} {content.getLength()}")
+    return ", ".join(stamps)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ratepanel.plans import dashboard, distribution, etl, quality, records, series, snapshot, trends
+from ratepanel.plans import dashboard, distribution, etl, quality, records, series, snapshot, summaries, trends
 from ratepanel.streaming import jobs as streaming
 from tests.compare import check_against_sql, duck
 
@@ -72,6 +72,8 @@ CASES = [
     (series.gap_filled_series, series.GAP_FILLED_SERIES_SQL),
     (series.restated_averages, series.RESTATED_AVERAGES_SQL),
     (snapshot.snapshot_retention, snapshot.SNAPSHOT_RETENTION_SQL),
+    (summaries.view_totals, summaries.VIEW_TOTALS_SQL),
+    (summaries.rate_ranks, summaries.RATE_RANKS_SQL),
     (streaming.streaming_panel_ingest, etl.PANEL_SQL),
     (streaming.streaming_group_means, streaming.STREAMING_GROUP_MEANS_SQL),
     (streaming.streaming_kpi_summary, dashboard.KPI_SUMMARY_SQL),
