@@ -54,9 +54,12 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
         F.greatest("q3", "_hi_reach").alias("upper_whisker")))
 
 
-def with_box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Every row of ``df`` with its group's box statistics and an outlier flag."""
-    stats = box_stats(df, keys, value)
+def with_box_stats(df: DataFrame, keys: list[str], value: str, stats: DataFrame | None = None) -> DataFrame:
+    """Every row of ``df`` with its group's box statistics and an outlier flag.
+
+    ``stats`` is the result of :func:`box_stats`, if it is known already.
+    """
+    stats = box_stats(df, keys, value) if stats is None else stats
     v = F.col(value)
     return null_safe_join(df.where(v.isNotNull()), stats, keys).withColumn(
         "is_outlier", (v < F.col("lower_whisker")) | (v > F.col("upper_whisker")))

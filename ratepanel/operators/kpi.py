@@ -1,6 +1,9 @@
-"""Headline figures of a panel, per year, in two cheap aggregation stages.
+"""Headline figures of a panel, per year.
 
-Stage one groups by ``(year, Country)`` (plus any outer keys) so that
+A stored panel, or its stored totals, is read twice instead of sorted: once for the
+numbers and once for the places at the highest and lowest rates.
+
+A stream cannot be read twice. There, stage one groups by ``(year, Country)`` (plus any outer keys) so that
 repeats and hot places collapse inside each task; stage two combines those
 partials per year. The extreme rows ride along as ``min`` of a struct whose
 leading fields encode the order: greatest (or least) rate, then least
@@ -12,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratepanel.operators.enrich import broadcast_if_small
 from ratepanel.operators.keys import null_safe_join
 
 KPI_FIELDS = ("n_countries", "avg", "avg_delta", "highest_country", "highest_value",
@@ -70,8 +74,37 @@ def kpi_rows(per_year: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
         F.col("_lo.name").alias("lowest_country"), F.col("_lo.value").alias("lowest_value"))
 
 
+def per_year_figures(panel: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The figures of :func:`per_year_from_partials` without sorting the input.
+
+    Numbers are aggregated by hash. Only the rows at a year's highest or lowest rate,
+    found by a join with the small table of years, are compared by place and name.
+    """
+    group = [*keys, "year"]
+    if "total" not in panel.columns:
+        rate = F.col("tb_incidence")
+        panel = panel.select(*group, "country_code", "Country", F.lit(1).alias("n_rows"), rate.alias("total"),
+                             rate.alias("highest"), rate.alias("lowest"))
+    sums = panel.groupBy(*group, "Country").agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"),
+                                                F.max("highest").alias("highest"), F.min("lowest").alias("lowest"))
+    years = sums.groupBy(*group).agg(
+        F.count("Country").alias("n_countries"), F.sum("n_rows").alias("n_rows"),
+        (F.sum("total") / F.sum("n_rows")).alias("avg"), F.max("highest").alias("_most"), F.min("lowest").alias("_least"))
+    at_bounds = null_safe_join(panel.select(*group, "country_code", "Country", "highest", "lowest"),
+                               broadcast_if_small(years.select(*group, "_most", "_least")), group)
+
+    def first(value: str, bound: str) -> F.Column:
+        named = F.struct(F.col("country_code").isNull(), F.col("country_code"), F.col("Country").isNull(),
+                         F.col("Country").alias("name"), F.col(value).alias("value"))
+        return F.min(F.when(F.col(value) == F.col(bound), named))
+
+    ends = at_bounds.where((F.col("highest") == F.col("_most")) | (F.col("lowest") == F.col("_least"))).groupBy(*group).agg(
+        first("highest", "_most").alias("_hi"), first("lowest", "_least").alias("_lo"))
+    return null_safe_join(years.drop("_most", "_least"), ends, group)
+
+
 def kpi_by_year(panel: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    return kpi_rows(per_year_from_partials(year_partials(panel, keys), keys), keys)
+    return kpi_rows(per_year_figures(panel, keys), keys)
 
 
 def latest_year_summary(by_year: DataFrame, keys: tuple[str, ...] = (),

@@ -1,7 +1,8 @@
 """The tables behind the dashboard's charts, computed from a typed panel.
 
 Every function takes the panel (``continent, country_code, year,
-tb_incidence, Country``) and returns a lazy DataFrame. A default year is the
+tb_incidence, Country``) and returns a lazy DataFrame; those that only need means
+also take stored totals (``n_rows, total`` instead of the rate). A default year is the
 panel's latest year, computed inside the same plan as a scalar subquery.
 Means are unweighted and count repeated rows as many times as they occur.
 """
@@ -43,6 +44,11 @@ def year_range(panel: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
     return panel.where(cond)
 
 
+def mean_rate(rows: DataFrame) -> Column:
+    """The mean rate of panel rows, or of stored totals of such rows."""
+    return F.sum("total") / F.sum("n_rows") if "total" in rows.columns else F.avg(V)
+
+
 def p95_position() -> Column:
     """Zero-based position of the 95th percentile among ``n`` sorted values."""
     return F.lit(0.95) * (F.col("n") - F.lit(1))
@@ -54,11 +60,14 @@ def map_caps(panel: DataFrame) -> DataFrame:
         .select("year", "n", "cap")
 
 
-def map_layer(panel: DataFrame, year: int | None = None) -> DataFrame:
-    """One year's rows with the colour cap and the value clamped to ``[0, cap]``."""
+def map_layer(panel: DataFrame, year: int | None = None, caps: DataFrame | None = None) -> DataFrame:
+    """One year's rows with the colour cap and the value clamped to ``[0, cap]``.
+
+    ``caps`` (``year, cap``) is computed from the rows if it is not known already.
+    """
     rows = year_slice(panel, year)
-    caps = map_caps(rows).select("year", "cap")
-    joined = rows.join(caps, "year")
+    caps = map_caps(rows) if caps is None else caps
+    joined = rows.join(caps.select("year", "cap"), "year")
     return joined.select(
         "continent", "country_code", "year", V, "Country", "cap",
         F.greatest(F.lit(0.0), F.least(F.col(V), F.col("cap"))).alias("colour_value"))
@@ -66,7 +75,7 @@ def map_layer(panel: DataFrame, year: int | None = None) -> DataFrame:
 
 def group_averages(panel: DataFrame, year: int | None = None) -> DataFrame:
     """Mean rate per continent for one year, with its position (highest first)."""
-    means = year_slice(panel, year).groupBy("continent").agg(F.avg(V).alias("avg_value"))
+    means = year_slice(panel, year).groupBy("continent").agg(mean_rate(panel).alias("avg_value"))
     order = Window.orderBy(F.col("avg_value").desc(), F.col("continent").asc())
     return means.select("continent", "avg_value",
                         F.row_number().over(order).alias("position"))
@@ -75,12 +84,12 @@ def group_averages(panel: DataFrame, year: int | None = None) -> DataFrame:
 def group_trend(panel: DataFrame, continents: Sequence[str] | None = None) -> DataFrame:
     """Mean rate per (year, continent) for the chosen continents (default: all)."""
     rows = panel if continents is None else panel.where(F.col("continent").isin(list(continents)))
-    return rows.groupBy("year", "continent").agg(F.avg(V).alias("avg_value"))
+    return rows.groupBy("year", "continent").agg(mean_rate(panel).alias("avg_value"))
 
 
 def group_heatmap_cells(panel: DataFrame) -> DataFrame:
     """The continent x year matrix in long form with whole-number labels."""
-    cells = panel.groupBy("continent", "year").agg(F.avg(V).alias("avg_value"))
+    cells = panel.groupBy("continent", "year").agg(mean_rate(panel).alias("avg_value"))
     return cells.withColumn("label", whole_label("avg_value"))
 
 
@@ -91,7 +100,7 @@ def group_heatmap(panel: DataFrame, labels: bool = False) -> DataFrame:
     the pivot itself needs no discovery pass.
     """
     years = sorted(r[0] for r in panel.select("year").distinct().collect())
-    cells = panel.groupBy("continent", "year").agg(F.avg(V).alias("avg_value"))
+    cells = panel.groupBy("continent", "year").agg(mean_rate(panel).alias("avg_value"))
     value = whole_label(F.first("avg_value")) if labels else F.first("avg_value")
     return cells.groupBy("continent").pivot("year", years).agg(value)
 
@@ -100,7 +109,8 @@ def mean_by_entity(panel: DataFrame, lo: int | None = None, hi: int | None = Non
     """Mean rate, row count and year span of every named (Country, continent)."""
     rows = year_range(panel, lo, hi).where(F.col("Country").isNotNull())
     return rows.groupBy("Country", "continent").agg(
-        F.avg(V).alias("avg_value"), F.count(F.lit(1)).alias("n_rows"),
+        mean_rate(panel).alias("avg_value"),
+        (F.sum("n_rows") if "n_rows" in panel.columns else F.count(F.lit(1))).alias("n_rows"),
         F.min("year").alias("first_year"), F.max("year").alias("last_year"))
 
 
@@ -118,7 +128,7 @@ def entity_ranking(panel: DataFrame, lo: int | None = None, hi: int | None = Non
     """
     order = ranking_order(highest)
     top = (year_range(panel, lo, hi).where(F.col("Country").isNotNull())
-           .groupBy("Country", "continent").agg(F.avg(V).alias("avg_value"))
+           .groupBy("Country", "continent").agg(mean_rate(panel).alias("avg_value"))
            .orderBy(*order).limit(n))
     rank = F.row_number().over(Window.orderBy(*order))
     k = F.count(F.lit(1)).over(Window.partitionBy())
@@ -131,7 +141,7 @@ def entity_ranking_by_group(panel: DataFrame, lo: int | None = None, hi: int | N
                             n: int = 10, highest: bool = True) -> DataFrame:
     """Top ``n`` named places by mean rate within each continent."""
     means = (year_range(panel, lo, hi).where(F.col("Country").isNotNull())
-             .groupBy("Country", "continent").agg(F.avg(V).alias("avg_value")))
+             .groupBy("Country", "continent").agg(mean_rate(panel).alias("avg_value")))
     first = F.col("avg_value").desc() if highest else F.col("avg_value").asc()
     w = Window.partitionBy("continent").orderBy(first, F.col("Country").asc())
     return (means.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
@@ -204,22 +214,50 @@ def search_name(panel: DataFrame, pattern: str = "") -> DataFrame:
     return panel.where(F.coalesce(F.col("Country").rlike("(?iu)" + pattern), F.lit(False)))
 
 
-def browse_table(panel: DataFrame, search: str = "", regex: bool = False) -> DataFrame:
-    """The searchable data table: display columns, sorted by year then rate, descending.
+BROWSE_COLUMNS = ("Continent", "Year", "TB Incidence per 100,000", "Country")
 
-    ``regex=True`` treats ``search`` as a case-insensitive regular expression.
-    """
+
+def _browse_order() -> list[Column]:
+    return [F.col("Year").desc(), F.col("TB Incidence per 100,000").desc(), F.col("Country").asc_nulls_last(), F.col("Continent").asc()]
+
+
+def _browsed(panel: DataFrame, search: str, regex: bool) -> DataFrame:
     if search == "":
         rows = panel
     elif regex:
         rows = search_name(panel, search)
     else:
         rows = search_name_literal(panel, search)
-    return rows.select(
-        F.col("continent").alias("Continent"), F.col("year").alias("Year"),
-        F.col(V).alias("TB Incidence per 100,000"), "Country",
-    ).orderBy(F.col("Year").desc(), F.col("TB Incidence per 100,000").desc(),
-              F.col("Country").asc_nulls_last())
+    return rows.select(F.col("continent").alias("Continent"), F.col("year").alias("Year"),
+                       F.col(V).alias("TB Incidence per 100,000"), "Country")
+
+
+def browse_table(panel: DataFrame, search: str = "", regex: bool = False) -> DataFrame:
+    """The searchable data table: display columns, sorted by year then rate, descending.
+
+    ``regex=True`` treats ``search`` as a case-insensitive regular expression. The whole
+    table is sorted; to show it page by page use :func:`browse_page`.
+    """
+    return _browsed(panel, search, regex).orderBy(*_browse_order())
+
+
+def browse_page(panel: DataFrame, size: int, after: Sequence | None = None, seen: int = 1, search: str = "",
+                regex: bool = False) -> DataFrame:
+    """The next ``size`` rows of :func:`browse_table` after the row ``after`` (default: from the top).
+
+    ``after`` is the last row shown and ``seen`` how many rows equal to it were shown, as
+    repeated rows can fall on both sides of a page's end. Each task keeps its best rows
+    only, so a page needs no sort of the table.
+    """
+    rows = _browsed(panel, search, regex)
+    if after is None:
+        return rows.orderBy(*_browse_order()).limit(size)
+    continent, year, rate, country = after
+    y, r, c = F.col("Year"), F.col("TB Incidence per 100,000"), F.col("Country")
+    same_name = c.eqNullSafe(F.lit(country).cast("string"))
+    later_name = F.lit(False) if country is None else c.isNull() | (c > country)
+    rest = (y < year) | ((y == year) & ((r < rate) | ((r == rate) & (later_name | (same_name & (F.col("Continent") >= continent))))))
+    return rows.where(rest).orderBy(*_browse_order()).limit(size + seen).offset(seen)
 
 
 def extreme_rows(panel: DataFrame, year: int | None = None) -> DataFrame:

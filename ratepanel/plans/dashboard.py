@@ -17,32 +17,32 @@ from ratepanel.config import (
 )
 from ratepanel.functions import labels
 from ratepanel.functions.timeparts import utc_literal
-from ratepanel.operators import kpi, views
+from ratepanel.operators import kpi, rank_index, views
 from ratepanel.operators.enrich import broadcast_if_small
 from ratepanel.operators.keys import null_safe_join
 from ratepanel.operators.panel import join_place_titles, type_panel
 from ratepanel.plans import etl as etl_sql
-from ratepanel.plans.etl import all_indicator_panels, panel, panel_cte
+from ratepanel.plans.etl import panel, panel_cte
+from ratepanel.plans.summaries import latest_year, rate_ranks, view_totals
 from ratepanel.sources import tables
 
 
 def kpi_summary(spark: SparkSession, data_dir: str,
                 indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """The five headline figures for the latest year (one row, also when empty)."""
-    return kpi.kpi_summary(panel(spark, data_dir, indicator))
+    return kpi.kpi_summary(view_totals(spark, data_dir, indicator))
 
 
 def kpi_by_year(spark: SparkSession, data_dir: str,
                 indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """The headline figures of every year as if it were the latest."""
-    return kpi.kpi_by_year(panel(spark, data_dir, indicator)).drop("n_rows")
+    return kpi.kpi_by_year(view_totals(spark, data_dir, indicator)).drop("n_rows")
 
 
 def indicator_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of every indicator, each over its own latest year."""
-    panels = all_indicator_panels(spark, data_dir)
-    summary = kpi.latest_year_summary(kpi.kpi_by_year(panels, ("IndicatorCode",)),
-                                      ("IndicatorCode",))
+    totals = view_totals(spark, data_dir)
+    summary = kpi.latest_year_summary(kpi.kpi_by_year(totals, ("IndicatorCode",)), ("IndicatorCode",))
     codes = tables.observations(spark, data_dir).select("IndicatorCode").distinct()
     joined = codes.join(summary, "IndicatorCode", "left")
     return joined.withColumn("n_countries", F.coalesce("n_countries", F.lit(0)).cast("bigint"))
@@ -55,7 +55,7 @@ def format_labels(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_I
     ``refreshed_at`` defaults to the latest delivery time of the indicator's
     records, i.e. when the data was last refreshed.
     """
-    summary = kpi.latest_year_summary(kpi.kpi_by_year(panel(spark, data_dir, indicator)),
+    summary = kpi.latest_year_summary(kpi.kpi_by_year(view_totals(spark, data_dir, indicator)),
                                       with_total=True)
     if refreshed_at is None:
         t = (tables.observations(spark, data_dir)
@@ -93,51 +93,57 @@ def year_span(spark: SparkSession, data_dir: str,
 
 def map_layer(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
               year: int | None = None) -> DataFrame:
-    return views.map_layer(panel(spark, data_dir, indicator), year)
+    year = latest_year(spark, data_dir, indicator) if year is None else year
+    return views.map_layer(panel(spark, data_dir, indicator), year, _caps(rate_ranks(spark, data_dir, indicator, year)))
 
 
 def map_caps_by_year(spark: SparkSession, data_dir: str,
                      indicator: str = DEFAULT_INDICATOR) -> DataFrame:
-    return views.map_caps(panel(spark, data_dir, indicator))
+    return _caps(rate_ranks(spark, data_dir, indicator))
+
+
+def _caps(index: DataFrame) -> DataFrame:
+    return rank_index.quantiles(index, ["year"], {"cap": views.p95_position()}, "n_up_to_all").select("year", "n", "cap")
 
 
 def group_averages(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                    year: int | None = None) -> DataFrame:
-    return views.group_averages(panel(spark, data_dir, indicator), year)
+    year = latest_year(spark, data_dir, indicator) if year is None else year
+    return views.group_averages(view_totals(spark, data_dir, indicator, year), year)
 
 
 def group_trend(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                 continents: Sequence[str] | None = None) -> DataFrame:
-    return views.group_trend(panel(spark, data_dir, indicator), continents)
+    return views.group_trend(view_totals(spark, data_dir, indicator), continents)
 
 
 def group_heatmap(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                   labels_only: bool = False) -> DataFrame:
-    return views.group_heatmap(panel(spark, data_dir, indicator), labels_only)
+    return views.group_heatmap(view_totals(spark, data_dir, indicator), labels_only)
 
 
 def group_heatmap_cells(spark: SparkSession, data_dir: str,
                         indicator: str = DEFAULT_INDICATOR) -> DataFrame:
-    return views.group_heatmap_cells(panel(spark, data_dir, indicator))
+    return views.group_heatmap_cells(view_totals(spark, data_dir, indicator))
 
 
 def mean_by_entity(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                    lo: int | None = None, hi: int | None = None) -> DataFrame:
-    return views.mean_by_entity(panel(spark, data_dir, indicator), lo, hi)
+    return views.mean_by_entity(view_totals(spark, data_dir, indicator), lo, hi)
 
 
 def entity_ranking(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                    lo: int | None = None, hi: int | None = None, n: int = DEFAULT_TOP_N,
                    highest: bool = True) -> DataFrame:
     """The ``n`` places with the highest (or lowest) mean rate over a year range."""
-    return views.entity_ranking(panel(spark, data_dir, indicator), lo, hi, n, highest)
+    return views.entity_ranking(view_totals(spark, data_dir, indicator), lo, hi, n, highest)
 
 
 def entity_ranking_by_group(spark: SparkSession, data_dir: str,
                             indicator: str = DEFAULT_INDICATOR, lo: int | None = None,
                             hi: int | None = None, n: int = DEFAULT_TOP_N,
                             highest: bool = True) -> DataFrame:
-    return views.entity_ranking_by_group(panel(spark, data_dir, indicator), lo, hi, n, highest)
+    return views.entity_ranking_by_group(view_totals(spark, data_dir, indicator), lo, hi, n, highest)
 
 
 def present_candidates(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
@@ -173,6 +179,12 @@ def browse_table(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_IN
     return views.browse_table(panel(spark, data_dir, indicator), search, regex)
 
 
+def browse_page(spark: SparkSession, data_dir: str, size: int, after: Sequence | None = None, seen: int = 1,
+                indicator: str = DEFAULT_INDICATOR, search: str = "", regex: bool = False) -> DataFrame:
+    """One page of :func:`browse_table`, from the last row shown on."""
+    return views.browse_page(panel(spark, data_dir, indicator), size, after, seen, search, regex)
+
+
 def extreme_rows(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                  year: int | None = None) -> DataFrame:
     return views.extreme_rows(panel(spark, data_dir, indicator), year)

@@ -1,7 +1,6 @@
 """Distribution jobs: box statistics, outliers, violin outlines, approximate sketches.
 
-Exact statistics use the distributed order statistics of
-:mod:`ratepanel.operators.order_stats`; the ``approx_*`` jobs use Spark's
+Quartiles are looked up in the stored rank index (:mod:`ratepanel.plans.summaries`); the ``approx_*`` jobs use Spark's
 mergeable sketches (quantile summaries, HyperLogLog++) for very large panels
 where a stated rank or relative error is acceptable.
 """
@@ -13,8 +12,10 @@ from pyspark.sql import functions as F
 
 from ratepanel.config import DEFAULT_INDICATOR
 from ratepanel.operators import distribution as dist
+from ratepanel.operators import rank_index
 from ratepanel.operators.views import year_slice
 from ratepanel.plans.etl import panel, panel_cte
+from ratepanel.plans.summaries import latest_year, rate_ranks
 
 V = "tb_incidence"
 
@@ -27,22 +28,24 @@ DISTINCT_RSD = 0.01
 def box_stats(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
               year: int | None = None) -> DataFrame:
     """Per continent for one year: n, min, quartiles, max and whiskers."""
-    rows = year_slice(panel(spark, data_dir, indicator), year)
-    return dist.box_stats(rows, ["continent"], V)
+    return rank_index.box_stats(_ranks_of_year(spark, data_dir, indicator, year), ["continent"])
+
+
+def _ranks_of_year(spark: SparkSession, data_dir: str, indicator: str, year: int | None) -> DataFrame:
+    return rate_ranks(spark, data_dir, indicator, latest_year(spark, data_dir, indicator) if year is None else year)
 
 
 def box_stats_by_year(spark: SparkSession, data_dir: str,
                       indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """Box statistics for every (year, continent) pair at once."""
-    rows = panel(spark, data_dir, indicator).select("year", "continent", V)
-    return dist.box_stats(rows, ["year", "continent"], V)
+    return rank_index.box_stats(rate_ranks(spark, data_dir, indicator), ["year", "continent"])
 
 
 def group_distribution(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                        year: int | None = None) -> DataFrame:
     """One year's points, each with its continent's box statistics and an outlier flag."""
     rows = year_slice(panel(spark, data_dir, indicator), year)
-    return dist.with_box_stats(rows, ["continent"], V).select(
+    return dist.with_box_stats(rows, ["continent"], V, box_stats(spark, data_dir, indicator, year)).select(
         "continent", "country_code", "Country", V, *dist.BOX_COLUMNS, "is_outlier")
 
 
@@ -50,7 +53,7 @@ def outlier_points(spark: SparkSession, data_dir: str,
                    indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """Every panel row outside its continent-year whiskers, with the side it falls on."""
     rows = panel(spark, data_dir, indicator)
-    flagged = dist.with_box_stats(rows, ["year", "continent"], V)
+    flagged = dist.with_box_stats(rows, ["year", "continent"], V, box_stats_by_year(spark, data_dir, indicator))
     return flagged.where("is_outlier").select(
         "continent", "country_code", "year", V, "Country",
         F.when(F.col(V) < F.col("lower_whisker"), "low").otherwise("high").alias("side"),

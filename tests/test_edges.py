@@ -31,6 +31,17 @@ def test_empty_selections(spark):
     assert views.present_candidates(p, []).count() == 0
 
 
+def test_comparison_of_named_places(spark):
+    rows = [("N", "A", 2019, 1.0, "India"), ("N", "A", 2020, 2.0, "India"), ("N", "A", 2020, 2.0, "India"), ("S", "B", 2020, 3.0, "Brazil"),
+            ("S", "C", 2020, 4.0, "Alpha"), ("S", "D", 2020, 5.0, None), ("S", "B", 2022, 6.0, "Brazil")]
+    p = spark.createDataFrame(rows, SCHEMA)
+    got = views.entity_comparison(p, ["India", "Alpha", "Nowhere"], 2020, 2021).collect()
+    assert sorted(map(tuple, got)) == [("Alpha", 2020, 4.0), ("India", 2020, 2.0), ("India", 2020, 2.0)]
+    # Without a list the preferred names that occur are compared.
+    assert sorted(map(tuple, views.entity_comparison(p, lo=2020).collect())) == [
+        ("Brazil", 2020, 3.0), ("Brazil", 2022, 6.0), ("India", 2020, 2.0), ("India", 2020, 2.0)]
+
+
 def test_one_row_and_constant_groups(spark):
     p = spark.createDataFrame([("one", 7.5), ("flat", 3.0), ("flat", 3.0), ("flat", 3.0)],
                               "continent string, tb_incidence double")

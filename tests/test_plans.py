@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ratepanel.operators import views
 from ratepanel.plans import dashboard, distribution, etl, quality, records, trends
 from ratepanel.sources import tables
 
@@ -47,9 +48,31 @@ def test_dimension_is_broadcast_after_its_size_check(spark, sf001):
     assert "BroadcastHashJoin" in plan
 
 
-@pytest.mark.parametrize("job", [dashboard.group_averages, dashboard.map_layer], ids=lambda job: job.__name__)
-def test_views_of_one_year_read_only_its_files(spark, sf001, job):
-    assert re.search(r"PartitionFilters: \[[^\]]*year#", _plan(job(spark, sf001)))
+def test_views_of_one_year_read_only_its_files(spark, sf001):
+    assert re.search(r"PartitionFilters: \[[^\]]*year#", _plan(dashboard.map_layer(spark, sf001)))
+    files = dashboard.group_averages(spark, sf001, year=2016).inputFiles()
+    assert files and all("_2016/" in file for file in files)
+
+
+@pytest.mark.parametrize("job", [dashboard.kpi_summary, dashboard.kpi_by_year], ids=lambda job: job.__name__)
+def test_headline_figures_sort_only_the_rows_at_the_bounds(spark, sf001, job):
+    """What a sort reads has been cut down before, by an aggregate or the join with a year's bounds."""
+    for below in _plan(job(spark, sf001)).split(" Sort [")[1:]:
+        assert re.search("Aggregate|BroadcastHashJoin", below.split("Scan")[0]), below[:2000]
+
+
+def test_pages_join_to_the_whole_table(spark):
+    # Made-up panel with repeated rows, ties and nameless places; pages end inside the repeats.
+    rows = [("B", "c", 2020, 5.0, name) for name in ("x", "x", "x", None, None, "y")]
+    rows += [("A", "c", 2020, 5.0, "x"), ("A", "c", 2021, 1.0, "x"), ("A", "c", 2019, 9.0, None), ("A", "c", 2020, 6.0, "z")]
+    panel = spark.createDataFrame(rows, "continent string, country_code string, year int, tb_incidence double, Country string")
+    whole = views.browse_table(panel).collect()
+    for size in (1, 2, 3, 7):
+        shown = views.browse_page(panel, size).collect()
+        while page := views.browse_page(panel, size, shown[-1], shown.count(shown[-1])).collect():
+            shown += page
+        assert shown == whole
+    assert "TakeOrderedAndProject" in _plan(views.browse_page(panel, 3))
 
 
 def test_new_source_files_are_noticed(spark, sf001, tmp_path):
