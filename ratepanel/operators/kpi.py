@@ -1,13 +1,10 @@
-"""Headline figures of a panel, per year.
+"""Headline figures of a panel, per year, in steps that each cut the data down.
 
-A stored panel, or its stored totals, is read twice instead of sorted: once for the
-numbers and once for the places at the highest and lowest rates.
-
-A stream cannot be read twice. There, stage one groups by ``(year, Country)`` (plus any outer keys) so that
-repeats and hot places collapse inside each task; stage two combines those
-partials per year. The extreme rows ride along as ``min`` of a struct whose
-leading fields encode the order: greatest (or least) rate, then least
-``country_code``, then least ``Country``, nulls last.
+First, numbers are added up by place and year, which takes hashing only (stored totals
+are there already). Then the places of a year and name are combined, and last the names
+of a year. The extreme rows ride along as ``min`` of a struct whose leading fields encode
+the order: greatest (or least) rate, then least ``country_code``, then least ``Country``,
+nulls last. Such a ``min`` sorts its input, which by then is one row per place and year.
 """
 
 from __future__ import annotations
@@ -15,41 +12,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratepanel.operators.enrich import broadcast_if_small
 from ratepanel.operators.keys import null_safe_join
 
 KPI_FIELDS = ("n_countries", "avg", "avg_delta", "highest_country", "highest_value",
               "lowest_country", "lowest_value")
 
 
-def _order_key(rate: F.Column) -> F.Column:
+def place_totals(panel: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Row count, sum and extreme rates of each place and year; stored totals stay as they are."""
+    if "total" in panel.columns:
+        return panel
+    return panel.groupBy(*keys, "year", "country_code", "Country").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("tb_incidence").alias("total"),
+        F.max("tb_incidence").alias("highest"), F.min("tb_incidence").alias("lowest"))
+
+
+def _order_key(rate: str, sign: int) -> F.Column:
     return F.struct(
-        rate.alias("k"),
+        (sign * F.col(rate)).alias("k"),
         F.col("country_code").isNull().alias("code_null"), F.col("country_code").alias("code"),
         F.col("Country").isNull().alias("name_null"), F.col("Country").alias("name"),
-        F.col("tb_incidence").alias("value"))
-
-
-def highest_key() -> F.Column:
-    """Struct whose minimum is the row with the greatest rate (ties as documented)."""
-    return _order_key(-F.col("tb_incidence"))
-
+        F.col(rate).alias("value"))
 
-def lowest_key() -> F.Column:
-    return _order_key(F.col("tb_incidence"))
 
-
-def year_partials(panel: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Stage one: ``keys..., year, Country, _n, _sum, _hi, _lo``."""
-    return panel.groupBy(*keys, "year", "Country").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("tb_incidence").alias("_sum"),
-        F.min(highest_key()).alias("_hi"),
-        F.min(lowest_key()).alias("_lo"))
+def year_partials(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``keys..., year, Country, _n, _sum, _hi, _lo`` from place totals, or from panel rows (as in a stream)."""
+    n, total, highest, lowest = ((F.sum("n_rows"), "total", "highest", "lowest") if "total" in rows.columns
+                                 else (F.count(F.lit(1)), *["tb_incidence"] * 3))
+    return rows.groupBy(*keys, "year", "Country").agg(
+        n.alias("_n"), F.sum(total).alias("_sum"),
+        F.min(_order_key(highest, -1)).alias("_hi"), F.min(_order_key(lowest, 1)).alias("_lo"))
 
 
 def per_year_from_partials(partials: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Stage two: ``keys..., year, n_countries, n_rows, avg, _hi, _lo``."""
+    """``keys..., year, n_countries, n_rows, avg, _hi, _lo``."""
     return partials.groupBy(*keys, "year").agg(
         F.count("Country").alias("n_countries"),
         F.sum("_n").alias("n_rows"),
@@ -74,37 +70,8 @@ def kpi_rows(per_year: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
         F.col("_lo.name").alias("lowest_country"), F.col("_lo.value").alias("lowest_value"))
 
 
-def per_year_figures(panel: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """The figures of :func:`per_year_from_partials` without sorting the input.
-
-    Numbers are aggregated by hash. Only the rows at a year's highest or lowest rate,
-    found by a join with the small table of years, are compared by place and name.
-    """
-    group = [*keys, "year"]
-    if "total" not in panel.columns:
-        rate = F.col("tb_incidence")
-        panel = panel.select(*group, "country_code", "Country", F.lit(1).alias("n_rows"), rate.alias("total"),
-                             rate.alias("highest"), rate.alias("lowest"))
-    sums = panel.groupBy(*group, "Country").agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"),
-                                                F.max("highest").alias("highest"), F.min("lowest").alias("lowest"))
-    years = sums.groupBy(*group).agg(
-        F.count("Country").alias("n_countries"), F.sum("n_rows").alias("n_rows"),
-        (F.sum("total") / F.sum("n_rows")).alias("avg"), F.max("highest").alias("_most"), F.min("lowest").alias("_least"))
-    at_bounds = null_safe_join(panel.select(*group, "country_code", "Country", "highest", "lowest"),
-                               broadcast_if_small(years.select(*group, "_most", "_least")), group)
-
-    def first(value: str, bound: str) -> F.Column:
-        named = F.struct(F.col("country_code").isNull(), F.col("country_code"), F.col("Country").isNull(),
-                         F.col("Country").alias("name"), F.col(value).alias("value"))
-        return F.min(F.when(F.col(value) == F.col(bound), named))
-
-    ends = at_bounds.where((F.col("highest") == F.col("_most")) | (F.col("lowest") == F.col("_least"))).groupBy(*group).agg(
-        first("highest", "_most").alias("_hi"), first("lowest", "_least").alias("_lo"))
-    return null_safe_join(years.drop("_most", "_least"), ends, group)
-
-
 def kpi_by_year(panel: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    return kpi_rows(per_year_figures(panel, keys), keys)
+    return kpi_rows(per_year_from_partials(year_partials(place_totals(panel, keys), keys), keys), keys)
 
 
 def latest_year_summary(by_year: DataFrame, keys: tuple[str, ...] = (),

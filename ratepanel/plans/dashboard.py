@@ -108,7 +108,7 @@ def _caps(index: DataFrame) -> DataFrame:
 
 def group_averages(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                    year: int | None = None) -> DataFrame:
-    year = latest_year(spark, data_dir, indicator) if year is None else year
+    year = latest_year(spark, data_dir, indicator, "view_totals") if year is None else year
     return views.group_averages(view_totals(spark, data_dir, indicator, year), year)
 
 

@@ -14,7 +14,7 @@ from ratepanel.config import DEFAULT_INDICATOR
 from ratepanel.operators.keys import null_safe_join
 from ratepanel.operators.order_stats import materialize
 from ratepanel.operators.panel import FEED_FIELDS, clean_table, join_place_titles
-from ratepanel.plans.snapshot import snapshot_table
+from ratepanel.plans.etl import clean_csv_table
 from ratepanel.schemas import FEED_RECORD, LISTED_PLACE
 from ratepanel.session import data_key, work_path
 from ratepanel.sources import tables
@@ -57,7 +57,7 @@ def clean_table_from_responses(spark: SparkSession, data_dir: str, indicator: st
     places = latest_elements(tables.read_table(spark, data_dir, "place_pages"), LISTED_PLACE)
     feed = records.where(F.col("IndicatorCode") == indicator).select(*FEED_FIELDS)
     urls_without_response(spark, data_dir).write.mode("overwrite").parquet(f"{root}/urls_without_response")
-    table = snapshot_table(spark, f"{root}/table")
+    table = clean_csv_table(spark, f"{root}/table")
     # Written first: the size of the listing is checked before it is broadcast.
     table.commit(clean_table(join_place_titles(feed, materialize(places))))
     return table.read()

@@ -83,36 +83,39 @@ def update(table: SlicedTable, observations: DataFrame, places: DataFrame, dimen
             return
 
 
-# The tables in use and the source files that they were last compared with.
-_CURRENT: dict[tuple[str, str, str], tuple[str, SlicedTable, dict]] = {}
+# The tables in use: the source files that each was last compared with, its state, and the parts read so far.
+_CURRENT: dict[tuple[str, str, str], tuple[str, SlicedTable, dict, dict]] = {}
 
 
-def _current(spark: SparkSession, data_dir: str, name: str) -> tuple[SlicedTable, dict]:
-    """A summary table that holds all present records, and its state."""
+def _current(spark: SparkSession, data_dir: str, name: str) -> tuple[SlicedTable, dict, dict]:
+    """A summary table that holds all present records, with its state and the parts read so far."""
     schema, combine = {"view_totals": (TOTALS, _totals), "rate_ranks": (RANKS, _ranks)}[name]
     key, source = (application_id(spark), data_dir, name), tables.source_stamp(spark, data_dir, ("observations", "places"))
     if key not in _CURRENT or _CURRENT[key][0] != source:
         table = SlicedTable(spark, work_path(spark, name, data_key(data_dir)), schema)
         update(table, tables.observations(spark, data_dir), tables.places(spark, data_dir),
                tables.files_version(spark, data_dir, ("places",)), combine)
-        _CURRENT[key] = source, table, table.state()[1]
+        _CURRENT[key] = source, table, table.state()[1], {}
     return _CURRENT[key][1:]
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, indicator: str | None, year: int | None = None) -> DataFrame:
-    table, state = _current(spark, data_dir, name)
-    if indicator is None:
-        return table.read(state=state).drop("slice")
+def _years(state: dict, indicator: str) -> dict[int, str]:
+    """The slices of one indicator by year."""
     prefix = hashlib.sha256(indicator.encode()).hexdigest()[:16] + "_"
-    years = {int(name[len(prefix):]) for name in state["slices"] if name.startswith(prefix)}
-    return table.read({f"{prefix}{y}" for y in years if year in (None, y)}, state).drop("slice")
+    return {int(name[len(prefix):]): name for name in state["slices"] if name.startswith(prefix)}
 
 
-def latest_year(spark: SparkSession, data_dir: str, indicator: str) -> int | None:
-    """The last year of one indicator's panel, known from the table's state without reading it."""
-    _, state = _current(spark, data_dir, "rate_ranks")
-    prefix = hashlib.sha256(indicator.encode()).hexdigest()[:16] + "_"
-    return max((int(name[len(prefix):]) for name in state["slices"] if name.startswith(prefix)), default=None)
+def _read(spark: SparkSession, data_dir: str, name: str, indicator: str | None, year: int | None = None) -> DataFrame:
+    table, state, parts = _current(spark, data_dir, name)
+    if (indicator, year) not in parts:  # listing the files again would take longer than most views
+        wanted = None if indicator is None else {at for y, at in _years(state, indicator).items() if year in (None, y)}
+        parts[indicator, year] = table.read(wanted, state).drop("slice")
+    return parts[indicator, year]
+
+
+def latest_year(spark: SparkSession, data_dir: str, indicator: str, name: str = "rate_ranks") -> int | None:
+    """The last year of one indicator's panel, known from the state of a summary without reading it."""
+    return max(_years(_current(spark, data_dir, name)[1], indicator), default=None)
 
 
 def view_totals(spark: SparkSession, data_dir: str, indicator: str | None = None, year: int | None = None) -> DataFrame:

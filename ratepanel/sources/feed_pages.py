@@ -85,10 +85,14 @@ def _page(body: str | None) -> tuple[bool, list[str] | None]:
     records = page.get("value")
     if not isinstance(records, list):
         return True, None
-    # ASCII escapes carry every character on, also half of an emoji's pair.
-    return True, [json.dumps({k: int(v) if k == "Id" and isinstance(v, NumberText) and v.lstrip("-").isdigit() else v
-                              for k, v in record.items() if k in FEED_RECORD.names} if isinstance(record, dict) else None)
-                  for record in records]
+    return True, [_text({k: int(v) if k == "Id" and isinstance(v, NumberText) and v.lstrip("-").isdigit() else v
+                         for k, v in record.items()} if isinstance(record, dict) else None) for record in records]
+
+
+def _text(record: dict | None) -> str:
+    """A record as JSON; ASCII escapes carry every character on, also half of an emoji's pair."""
+    text = json.dumps(record)
+    return text if text.count("[") + text.count("{") <= DEEPEST else _shallow(text)
 
 
 @F.pandas_udf(StructType([StructField("is_object", BooleanType()), StructField("records", ArrayType(StringType()))]))

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ratepanel.operators import views
+from ratepanel.operators import kpi, views
 from ratepanel.plans import dashboard, distribution, etl, quality, records, trends
 from ratepanel.sources import tables
 
@@ -54,11 +54,12 @@ def test_views_of_one_year_read_only_its_files(spark, sf001):
     assert files and all("_2016/" in file for file in files)
 
 
-@pytest.mark.parametrize("job", [dashboard.kpi_summary, dashboard.kpi_by_year], ids=lambda job: job.__name__)
-def test_headline_figures_sort_only_the_rows_at_the_bounds(spark, sf001, job):
-    """What a sort reads has been cut down before, by an aggregate or the join with a year's bounds."""
-    for below in _plan(job(spark, sf001)).split(" Sort [")[1:]:
-        assert re.search("Aggregate|BroadcastHashJoin", below.split("Scan")[0]), below[:2000]
+def test_headline_figures_sort_place_totals_only(spark, sf001):
+    plan = _plan(kpi.kpi_summary(etl.panel(spark, sf001)))
+    sorts = plan.split(" Sort [")[1:]
+    assert sorts
+    for below in sorts:
+        assert "Aggregate" in below.split("Scan")[0], below[:2000]
 
 
 def test_pages_join_to_the_whole_table(spark):
