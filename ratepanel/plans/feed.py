@@ -11,6 +11,7 @@ from ratepanel.sources import tables
 from ratepanel.sources.feed_pages import (
     RECORD_COLUMNS, classify, explode_records, record_struct, typed_record_columns,
 )
+from ratepanel.sources.feed_source import DEFAULT_TIMEOUT, fetch_pages
 from ratepanel.sources.layered import LayeredTable
 
 # Columns of the page ledger: every processed page, with the reason when rejected.
@@ -86,6 +87,20 @@ def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_records(classify(tables.read_table(spark, data_dir, "feed_pages")))
 
 
+def feed_scan(spark: SparkSession, addresses: list[str], page_ids: list[int] | None = None,
+              timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """The records found at a list of feed addresses, each fetched whole.
+
+    An address that cannot be read within ``timeout`` seconds, answers with an error or
+    holds no ``value`` array fails the job, which then names it. Pages are numbered from
+    1 unless ``page_ids`` gives their numbers.
+    """
+    pages = classify(fetch_pages(spark, addresses, timeout=timeout, page_ids=page_ids))
+    failure = F.concat(F.lit("feed address "), F.col("url"), F.lit(" has no record array: "), F.col("reason"))
+    checked = pages.withColumn("_records", F.when(F.col("accepted"), F.col("_records")).otherwise(F.raise_error(failure)))
+    return explode_records(checked.withColumn("accepted", F.lit(True)))
+
+
 def feed_page_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page that cannot be loaded, with its reason and whether a later fetch worked."""
     classified = classify(tables.read_table(spark, data_dir, "feed_pages")) \

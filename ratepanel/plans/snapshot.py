@@ -12,10 +12,10 @@ from ratepanel.config import DEFAULT_INDICATOR
 from ratepanel.plans.etl import clean_csv_table, clean_text, panel_cte
 from ratepanel.functions.timeparts import delivery_month
 from ratepanel.operators.panel import clean_table, indicator_feed, join_place_titles
+from ratepanel.plans.feed import feed_scan
 from ratepanel.plans.series import MONTHS_SQL, delivery_months
 from ratepanel.session import data_key, fresh_work_path, work_path
 from ratepanel.sources import tables
-from ratepanel.sources.feed_pages import classify, explode_records
 from ratepanel.sources.feed_source import dimension_from_pages, fetch_pages
 
 RESULT_SCHEMA = "status string, n_rows bigint, refreshed_at timestamp, error string"
@@ -91,12 +91,7 @@ def refresh_snapshot_from_urls(spark: SparkSession, feed_urls: list[str],
     the refresh fails and the previous snapshot stays current.
     """
     def build() -> DataFrame:
-        pages = classify(fetch_pages(spark, feed_urls))
-        checked = pages.withColumn("_records", F.when(F.col("accepted"), F.col("_records"))
-                                   .otherwise(F.raise_error(F.concat(
-                                       F.lit("feed page "), F.col("url"),
-                                       F.lit(" has no record array")))))
-        records = explode_records(checked.withColumn("accepted", F.lit(True)))
+        records = feed_scan(spark, feed_urls)
         if indicator is not None:
             records = records.where(F.col("IndicatorCode") == indicator)
         feed = records.select("SpatialDim", "ParentLocation", "TimeDimensionValue",

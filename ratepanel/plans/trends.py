@@ -116,6 +116,24 @@ def entity_trend_projection(spark: SparkSession, data_dir: str,
         F.when(F.col("_var_y") > 0, F.col("_r2")).alias("r2"))
 
 
+def trend_backtest(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR, min_points: int = 3) -> DataFrame:
+    """How far :func:`entity_trend_projection` would have missed each place's past means.
+
+    Each yearly mean with at least ``min_points`` earlier ones is forecast by the line
+    through those, and by the nearest of them alone (naive).
+    """
+    points = _yearly_means(panel(spark, data_dir, indicator), "country_code").withColumn("x", F.col("year").cast("double"))
+    order = Window.partitionBy("country_code").orderBy("year")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    line = F.regr_intercept("avg_value", "x").over(earlier) + F.regr_slope("avg_value", "x").over(earlier) * F.col("x")
+    forecasts = points.select("country_code", "avg_value", F.count(F.lit(1)).over(earlier).alias("n"), line.alias("line"),
+                              F.lag("avg_value").over(order).alias("naive")).where(F.col("n") >= min_points)
+    return forecasts.groupBy("country_code").agg(
+        F.count(F.lit(1)).cast("int").alias("n_forecasts"),
+        F.avg(F.abs(F.col("line") - F.col("avg_value"))).alias("mean_abs_error"),
+        F.avg(F.abs(F.col("naive") - F.col("avg_value"))).alias("naive_abs_error"))
+
+
 def indicator_pair_correlation(spark: SparkSession, data_dir: str,
                                a: str = DEFAULT_INDICATOR,
                                b: str = DEFAULT_PAIR_INDICATOR) -> DataFrame:
@@ -231,3 +249,13 @@ INDICATOR_PAIR_CORRELATION_SQL = (
 SELECT '{DEFAULT_INDICATOR}' AS a, '{DEFAULT_PAIR_INDICATOR}' AS b, n AS n_pairs,
        CASE WHEN n >= 2 AND xa > 0 AND xb > 0 THEN r END AS pearson
 FROM s""")
+
+
+TREND_BACKTEST_SQL = panel_cte() + """
+, p AS (SELECT country_code, year, avg(tb_incidence) AS y FROM panel GROUP BY ALL),
+  f AS (SELECT a.country_code, a.year, a.y, max_by(b.y, b.year) AS naive,
+               regr_intercept(b.y, b.year) + regr_slope(b.y, b.year) * a.year AS line
+        FROM p a JOIN p b ON b.country_code IS NOT DISTINCT FROM a.country_code AND b.year < a.year
+        GROUP BY a.country_code, a.year, a.y HAVING count(*) >= 3)
+SELECT country_code, count(*)::INTEGER AS n_forecasts, avg(abs(line - y)) AS mean_abs_error, avg(abs(naive - y)) AS naive_abs_error
+FROM f GROUP BY country_code"""

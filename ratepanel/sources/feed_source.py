@@ -31,11 +31,12 @@ SOURCE_NAME = "ratepanel_feed_urls"
 class FeedUrlReader(DataSourceReader):
     def __init__(self, options):
         self.urls = json.loads(options["urls"])
-        self.first_id = int(options.get("first_page_id", "1"))
+        first = int(options.get("first_page_id", "1"))
+        self.page_ids = json.loads(options.get("page_ids", "null")) or range(first, first + len(self.urls))
         self.timeout = float(options.get("timeout", DEFAULT_TIMEOUT))
 
     def partitions(self):
-        return [InputPartition((self.first_id + i, url)) for i, url in enumerate(self.urls)]
+        return [InputPartition(page) for page in zip(self.page_ids, self.urls, strict=True)]
 
     def read(self, partition):
         page_id, url = partition.value
@@ -69,11 +70,14 @@ class FeedUrlSource(DataSource):
 
 
 def fetch_pages(spark: SparkSession, urls: list[str], first_page_id: int = 1,
-                timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
-    """Fetch every URL once (in parallel on the executors) as ``feed_pages`` rows."""
+                timeout: float = DEFAULT_TIMEOUT, page_ids: list[int] | None = None) -> DataFrame:
+    """Fetch every URL once (in parallel on the executors) as ``feed_pages`` rows.
+
+    Pages are numbered from ``first_page_id`` on, or as ``page_ids`` says.
+    """
     spark.dataSource.register(FeedUrlSource)
     return (spark.read.format(SOURCE_NAME).option("urls", json.dumps(list(urls)))
-            .option("first_page_id", str(first_page_id)).option("timeout", str(timeout))
+            .option("first_page_id", str(first_page_id)).option("page_ids", json.dumps(page_ids)).option("timeout", str(timeout))
             .load())
 
 

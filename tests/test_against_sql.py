@@ -72,6 +72,9 @@ CASES = [
     (series.gap_filled_series, series.GAP_FILLED_SERIES_SQL),
     (series.restated_averages, series.RESTATED_AVERAGES_SQL),
     (snapshot.snapshot_retention, snapshot.SNAPSHOT_RETENTION_SQL),
+    (series.area_figure_check, series.AREA_FIGURE_CHECK_SQL),
+    (series.rank_uncertainty, series.RANK_UNCERTAINTY_SQL),
+    (trends.trend_backtest, trends.TREND_BACKTEST_SQL),
     (summaries.view_totals, summaries.VIEW_TOTALS_SQL),
     (summaries.rate_ranks, summaries.RATE_RANKS_SQL),
     (streaming.streaming_panel_ingest, etl.PANEL_SQL),
