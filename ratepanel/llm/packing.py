@@ -1,11 +1,12 @@
 """Pack documents into training sequences of fixed length by best fit.
 
 Every document goes to the fullest open sequence that has room for it and no
-conflict with it. A sequence closes to a source once that source fills half of
-it, and to a cluster of duplicates once it holds a member, so one sequence
-neither comes from a single source nor repeats a text. Open sequences are kept
-in order of their room and carry both closures as bitmaps; the search starts at
-the tightest fit and moves to the next roomier sequence until one is compatible.
+conflict with it. The pieces of one source may fill at most half of a sequence
+together; only a single piece may be longer than that. A sequence holds at most
+one member of each cluster of duplicates, so it never repeats a text. Open
+sequences are kept in order of their room and carry the sources and clusters
+closed to them as bitmaps; the search starts at the tightest fit and moves to the
+next roomier sequence until one is compatible.
 
 Groups of a few thousand documents are packed independently of each other, each
 in one task; a group leaves at most a few sequences part-filled.
@@ -37,11 +38,17 @@ def best_fit(pieces: list[tuple[int, int, int]], capacity: int) -> list[tuple[in
     ``source`` and ``cluster`` are small numbers: positions in the bitmaps.
     """
     room = []  # (free words, sequence), in order
+
+    def conflict(sequence: int) -> int:
+        closed = (sources[sequence] >> source | clusters[sequence] >> cluster) & 1
+        before = filled[sequence].get(source, 0)
+        return closed or before and 2 * (before + size) > capacity
+
     sources, clusters, filled = [], [], []
     placed = []
     for size, source, cluster in pieces:
         at = bisect_left(room, (size, 0))
-        while at < len(room) and (sources[room[at][1]] >> source | clusters[room[at][1]] >> cluster) & 1:
+        while at < len(room) and conflict(room[at][1]):
             at += 1
         if at < len(room):
             free, sequence = room.pop(at)

@@ -39,3 +39,13 @@ def test_search_continues_past_incompatible_bins():
     assert best_fit([(70, 0, 0), (50, 1, 1), (20, 2, 0)], 100) == [(0, 0), (1, 0), (1, 50)]
     # A source that fills half of a bin is not let in again.
     assert best_fit([(60, 0, 0), (30, 0, 1), (30, 1, 2)], 100) == [(0, 0), (1, 0), (0, 60)]
+
+
+def test_pieces_of_one_source_stay_within_half_a_sequence():
+    assert best_fit([(1_023, 0, 0), (1_023, 0, 1)], 2_048) == [(0, 0), (1, 0)]
+    rng = random.Random(8)
+    pieces = sorted(((rng.randint(1, 100), rng.choice([0, 0, 1, 2]), n) for n in range(500)), reverse=True)
+    filled = defaultdict(list)
+    for (size, source, _), (sequence, _) in zip(pieces, best_fit(pieces, 100)):
+        filled[sequence, source].append(size)
+    assert all(len(sizes) == 1 or sum(sizes) <= 50 for sizes in filled.values())
