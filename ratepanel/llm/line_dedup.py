@@ -22,12 +22,15 @@ MIN_SITES = 5
 SKETCH_BITS = 10
 SKETCH_ERROR = 0.1
 
+# Characters that do not count at the ends of a line, carriage returns among them.
+BLANKS = " \t\x0b\x0c\r"
+
 LINE = ["line_hash", "line_check"]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """One narrow row per line that is not blank, known by 96 bits of hashes."""
-    line = F.trim("line")
+    line = F.btrim("line", F.lit(BLANKS))
     return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("source", F.lit("\0")).alias("site"),
                         F.posexplode(F.split("text", "\n")).alias("position", "line"))
             .where(F.col("line").rlike(r"\S"))
@@ -49,7 +52,7 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
     """``doc, text, n_lines, n_removed`` for every row of ``docs`` (``doc_id``, ``text``, ``source`` as the site).
 
     ``doc`` is the input row and ``text`` its text without boilerplate lines.
-    Lines are compared without blanks at their ends; blank lines stay. A line's first occurrence, by
+    Lines are compared without blanks, tabs and carriage returns at their ends; blank lines stay. A line's first occurrence, by
     ``doc_id`` and place in the text, stays. Null sources are one site; a null text
     stays null and has no lines; rows repeated whole are treated alike.
     """
@@ -63,8 +66,12 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
     removed = repeated.groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("removed")).select(
         F.col("doc_id").alias("removed_id"), "text_hash", "removed")
 
-    def kept(lines: Column, removed: Column) -> Column:
-        return F.array_join(F.filter(lines, lambda _, n: ~F.array_contains(removed, n)), "\n")
+    def kept(text: Column, removed: Column) -> Column:
+        # The outer lambda splits a text once; each line that stays is then picked by its place.
+        def picked(lines: Column) -> Column:
+            stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+            return F.array_join(F.transform(stay, lambda n: lines[n]), "\n")
+        return F.transform(F.array(F.split(text, "\n")), picked)[0]
 
     whole = docs.select(F.struct("*").alias("doc"))
     # Only the narrow side is held in memory, so the texts need no sorting.
@@ -72,7 +79,7 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
                         & (F.xxhash64("doc.text") == F.col("text_hash")), "left")
     lines_of = F.split("doc.text", "\n")
     return joined.select(
-        "doc", F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(kept(lines_of, F.col("removed"))).alias("text"),
+        "doc", F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(kept(F.col("doc.text"), F.col("removed"))).alias("text"),
         F.when(F.col("doc.text").isNull(), 0).otherwise(F.size(lines_of)).alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
 
