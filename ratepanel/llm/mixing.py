@@ -104,15 +104,15 @@ def _settled_groups(undecided: DataFrame, level: int, last: bool, seed: int) ->
     """One level of the reduction tree: each ``(source, branch)`` keeps at most one fraction."""
     def settled(group: pd.DataFrame) -> pd.DataFrame:
         # Large documents first, so that the remainder ends with a small one.
-        group = group.sort_values(["size", "doc_id", "row"], ascending=[False, True, True])
+        group = group.sort_values(["size", "lot", "row"], ascending=[False, True, True])
         rng = random.Random(f"{seed} {level} {group.source.iloc[0]} {group.branch.iloc[0]}")
         done = settle(list(zip(group.row, group["size"], group.fraction)), rng)
-        ids = dict(zip(group.row, group.doc_id))
-        return pd.DataFrame([(row, ids[row], group.source.iloc[0], size, float(round(fraction)) if last else fraction)
-                             for row, size, fraction in done], columns=["row", "doc_id", "source", "size", "fraction"])
+        lots = dict(zip(group.row, group.lot))
+        return pd.DataFrame([(row, lots[row], group.source.iloc[0], size, float(round(fraction)) if last else fraction)
+                             for row, size, fraction in done], columns=["row", "lot", "source", "size", "fraction"])
 
     return undecided.groupBy("source", "branch").applyInPandas(
-        settled, "row long, doc_id long, source string, size long, fraction double")
+        settled, "row long, lot long, source string, size long, fraction double")
 
 
 def mixed(docs: DataFrame, carried: tuple[str, ...] = ("*",), weights: tuple[int, ...] = WEIGHTS,
@@ -125,8 +125,9 @@ def mixed(docs: DataFrame, carried: tuple[str, ...] = ("*",), weights: tuple[int
     most ``max_copies``. Null sources form a source of their own. Texts without
     a word add nothing and are not taken. The same rows give the same mix.
     """
+    # The lot decides where a row trades. It takes in the text, so that rows without an id spread too.
     rows = staged(docs, carried, doc_id=F.col("doc_id").cast("long"), source=F.col("source"),
-                  size=word_count(F.col("text")))
+                  size=word_count(F.col("text")), lot=F.xxhash64(F.col("doc_id").cast("long"), "text"))
     per_source = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
     wanted = materialize(null_safe_join(targets(per_source.drop("documents"), weights, max_copies), per_source
                                         .select("source", "documents"), ["source"]))
@@ -138,7 +139,7 @@ def mixed(docs: DataFrame, carried: tuple[str, ...] = ("*",), weights: tuple[int
     undecided = drawn.where(F.col("fraction") > TINY)
     largest = wanted.agg(F.max("documents")).first()[0] or 0
     branches = F.ceil(F.col("documents") / GROUP_ROWS)
-    undecided = undecided.withColumn("branch", F.pmod(F.xxhash64("doc_id", "size"), branches))
+    undecided = undecided.withColumn("branch", F.pmod("lot", branches))
     decided, level = [], 0
     while True:
         last = largest <= GROUP_ROWS ** (level + 1)
@@ -150,7 +151,7 @@ def mixed(docs: DataFrame, carried: tuple[str, ...] = ("*",), weights: tuple[int
         # Remainders of one level meet by the thousands in the next.
         left = settled.where("fraction not in (0, 1)")
         branches = F.ceil(F.lit(largest) / GROUP_ROWS ** (level + 1))
-        undecided = left.withColumn("branch", F.pmod(F.xxhash64("doc_id", "size"), branches))
+        undecided = left.withColumn("branch", F.pmod("lot", branches))
     extra = reduce(DataFrame.union, decided).withColumnRenamed("fraction", "extra")
     copies = (F.col("whole") + F.coalesce("extra", F.lit(0.0))).cast("long").alias("copies")
     return rows, drawn.join(extra, "row", "left").select("row", "doc_id", "size", "source_size", "target", copies)

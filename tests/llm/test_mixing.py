@@ -49,3 +49,18 @@ def test_mix_is_close_whole_and_repeatable(spark, monkeypatch, group_rows):
     mix = mixing.repeat_to_weights(docs)
     assert mix.columns == docs.columns and mix.count() == sum(r.copies for r in taken)
     assert mixing.repeat_to_weights(docs.limit(0)).count() == 0
+
+
+def test_rows_without_id_trade_in_groups_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "GROUP_ROWS", 50)
+    groups, trade = [], mixing._settled_groups
+
+    def watched(undecided, *arguments):
+        groups.append(undecided.groupBy("source", "branch").count().agg({"count": "max"}).first()[0])
+        return trade(undecided, *arguments)
+
+    monkeypatch.setattr(mixing, "_settled_groups", watched)
+    docs = spark.createDataFrame([(None, f"word {i}", "ab"[i % 2]) for i in range(2_000)],
+                                 "doc_id long, text string, source string")
+    assert mixing.mixed(docs)[1].count() == 2_000
+    assert max(groups) < 150
