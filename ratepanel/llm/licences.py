@@ -1,20 +1,19 @@
 """Find licence notices in documents and name their family.
 
-A logistic regression over sparse word n-grams, trained on notices of each family
-and on ordinary paragraphs, classifies every paragraph that is not blank.
+A logistic regression over the words and word pairs that notices are made of, trained
+on notices of each family and on all ordinary paragraphs of the corpus that are not held
+out, classifies every paragraph that could be confirmed as a notice.
 The class of ordinary paragraphs is calibrated: a paragraph stays unknown unless
 it looks more like a licence than nearly all held-out paragraphs do that hold no
 template's wording. A
 predicted family is confirmed by comparing the paragraph with that family's
-templates.
+templates, for which a paragraph must share half of its or a template's words and pairs.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,10 +78,8 @@ ORDINARY = (
     "A licence fee is due every year.", "The warranty covers repairs for two years.",
     "They reserved all the rooms on the right side.", "The general public was asked to use the other entrance.")
 
-# Ordinary paragraphs of the corpus that training and calibration may use.
-SAMPLE_ROWS = 2_000
-
-FEATURES = 1 << 14
+# What all ordinary paragraphs of the corpus weigh together in training; a template weighs 10.
+ORDINARY_WEIGHT = 2_000.0
 
 # Share of held-out ordinary paragraphs that must stay unknown.
 SPECIFICITY = 0.999
@@ -112,43 +109,86 @@ def paragraphs(docs: DataFrame) -> DataFrame:
         F.trim("text") != "")
 
 
-def _worded_like_notice(spark: SparkSession, text: Column) -> Column:
-    """Whether a paragraph holds most of the wording of a template."""
-    texts = spark.createDataFrame([(text,) for texts in TEMPLATES.values() for text in texts], "text string")
-    templates = [row.grams for row in texts.select(F.array_distinct(grams(F.col("text"))).alias("grams")).collect()]
-    wording = F.array(*map(F.lit, sorted({gram for template in templates for gram in template})))
-
-    def like_one(shared: Column) -> Column:
-        return reduce(Column.__or__, [F.size(F.array_intersect(shared, F.array(*map(F.lit, template))))
-                                      >= CONFIRMED * len(template) for template in templates])
+def _wording(spark: SparkSession) -> tuple[list[str], list[list[str]]]:
+    """Every word and pair that a template or ordinary example holds, and those of each template."""
+    texts = [text for texts in TEMPLATES.values() for text in texts]
+    rows = spark.createDataFrame([(n, text) for n, text in enumerate([*texts, *ORDINARY])], "n int, text string").select(
+        "n", F.array_distinct(grams(F.col("text"))).alias("grams")).orderBy("n").collect()
+    return sorted({gram for row in rows for gram in row.grams}), [row.grams for row in rows[:len(texts)]]
 
-    # The lambda binds the few grams that any template has, so that a paragraph is split only once.
-    return F.exists(F.array(F.array_intersect(grams(text), wording)), like_one)
 
+def _telling(templates: list[list[str]]) -> list[str]:
+    """Words of which a paragraph must hold one to share the greater part of a template's wording."""
+    found = set()
+    for template in templates:
+        rest = set(template)
+        for word in sorted((gram for gram in template if " " not in gram), key=len, reverse=True):
+            if len(rest) < CONFIRMED * len(template):
+                break
+            found.add(word)
+            rest = {gram for gram in rest if word not in gram.split(" ")}
+    return sorted(found)
 
-def _counted(texts: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(
-        texts.withColumn("grams", grams(F.col("text"))))
 
+def _counted(texts: DataFrame, wording: list[str]) -> DataFrame:
+    """``texts`` with their grams of the ``wording`` (``known``), these as ``features``, and ``least_grams``.
 
-def fitted(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
+    ``least_grams`` is never above the number of different grams: each word but the last has a pair.
+    """
+    single = [gram for gram in wording if " " not in gram]
+    # The one-element arrays keep the text from being split once for each use.
+    split = texts.select("*", F.inline(F.array(F.struct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+").alias("_words")))))
+    marked = split.select("*", F.inline(F.array(F.struct(
+        F.transform("_words", lambda word: F.when(word.isin(single), word)).alias("_marked")))))
+    pairs_of_known = F.zip_with("_marked", F.slice("_marked", 2, F.size("_marked")), lambda left, right: F.concat(left, F.lit(" "), right))
+    known = marked.select(
+        *texts.columns, F.greatest(2 * F.size(F.array_distinct("_words")) - 3, F.lit(1)).alias("least_grams"),
+        F.array_distinct(F.filter(F.concat("_marked", pairs_of_known), lambda gram: gram.isin(wording))).alias("known"))
+    return CountVectorizerModel.from_vocabulary(wording, inputCol="known", outputCol="features").setBinary(True).transform(known)
+
+
+def _read_paragraphs(docs: DataFrame, wording: list[str], templates: list[list[str]]) -> DataFrame:
+    """Every paragraph of ``docs`` with its ``features``, split once and kept for training and naming.
+
+    ``ordinary`` paragraphs hold the greater part of no template's wording. ``text`` is kept
+    where a paragraph shares enough with a template to be confirmed as a notice.
+    """
+    shared = F.array(*[F.struct(F.size(F.filter("known", lambda gram: gram.isin(template))).alias("common"),
+                                F.lit(len(template)).alias("size")) for template in templates])
+    # Others share too little with every template.
+    close = F.exists("known", lambda gram: gram.isin(_telling(templates))) | (F.size("known") >= CONFIRMED * F.col("least_grams"))
+    # The one-element array keeps the columns below from comparing a paragraph several times.
+    compared = _counted(paragraphs(docs), wording).select(
+        "*", F.inline(F.array(F.struct(F.when(close, shared).otherwise(F.array()).alias("shared")))))
+    worded = F.exists("shared", lambda template: template["common"] >= CONFIRMED * template["size"])
+    confirmable = F.exists("shared", lambda template: template["common"] >= CONFIRMED * F.least(template["size"], "least_grams"))
+    return materialize(compared.select(
+        "doc_id", "paragraph", held_out(F.col("doc_id")).alias("held_out"), (~worded).alias("ordinary"),
+        F.when(confirmable, F.col("text")).alias("text"), "features"))
+
+
+def ordinary_kinds(read: DataFrame) -> DataFrame:
+    """All ordinary paragraphs: ``held_out, features`` and how many have them (``n``)."""
+    return materialize(read.where("ordinary").groupBy("held_out", "features").agg(F.count(F.lit(1)).alias("n")))
+
+
+def fitted(read: DataFrame, wording: list[str]) -> tuple[LogisticRegressionModel, float]:
     """The classifier, and the licence probability below which a paragraph is unknown.
 
-    Learns from the templates and at most about ``SAMPLE_ROWS`` ordinary paragraphs.
+    Learns from the templates and from all ordinary paragraphs that are not held out; those
+    held out set the limit. Paragraphs with equal features are one row with their number.
     """
-    spark = docs.sparkSession
+    spark = read.sparkSession
+    ordinary = ordinary_kinds(read)
+    n_learnt = ordinary.where("not held_out").agg(F.sum("n")).first()[0] or 1
     notices = [(text, float(FAMILIES.index(family))) for family, texts in TEMPLATES.items() for text in texts]
-    known = spark.createDataFrame(notices * 10 + [(text, 0.0) for text in ORDINARY] * 10, "text string, label double")
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    some = docs.where(place < F.lit(SAMPLE_ROWS * 1_000_000 / max(docs.count(), 1))).where("doc_id is not null")
-    plain = materialize(paragraphs(some).where(~_worded_like_notice(spark, F.col("text")))
-                        .withColumn("held_out", held_out(F.col("doc_id")))
-                        .orderBy(F.xxhash64("doc_id", "paragraph"), "text").limit(SAMPLE_ROWS))
-    examples = _counted(known.union(plain.where("not held_out").select("text", F.lit(0.0))).coalesce(2))
-    model = LogisticRegression(maxIter=60, regParam=0.001, elasticNetParam=0.2, family="multinomial").fit(examples)
-    ordinary = _counted(plain.where("held_out").select("text"))
-    reached = model.transform(ordinary).agg(
-        F.percentile_approx(1 - vector_to_array("probability")[0], SPECIFICITY, 10_000)).first()[0]
+    known = _counted(spark.createDataFrame(notices + [(text, 0.0) for text in ORDINARY], "text string, label double"), wording)
+    examples = known.select("features", "label", F.lit(10.0).alias("weight")).union(
+        ordinary.where("not held_out").select("features", F.lit(0.0), F.col("n") * (ORDINARY_WEIGHT / n_learnt)))
+    model = LogisticRegression(maxIter=60, regParam=0.001, elasticNetParam=0.2, family="multinomial", weightCol="weight").fit(examples)
+    # Rounded, there are at most 10,001 values, however many paragraphs.
+    reached = (model.transform(ordinary.where("held_out")).groupBy(F.round(1 - vector_to_array("probability")[0], 4).alias("reached"))
+               .agg(F.sum("n").alias("n")).agg(F.percentile("reached", SPECIFICITY, F.col("n"))).first()[0])
     return model, max(0.5, reached or 0.0)
 
 
@@ -159,10 +199,12 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     ``probability``, ``similarity`` to the family's closest template, and ``text``.
     Null and empty texts have none.
     """
-    model, least = fitted(docs)
+    wording, templates = _wording(docs.sparkSession)
+    read = _read_paragraphs(docs, wording, templates)
+    model, least = fitted(read, wording)
     model = model.copy().setRawPredictionCol("").setPredictionCol("")
     # The one-element array keeps the filters below from scoring a paragraph several times.
-    scored = model.transform(_counted(paragraphs(docs))).select(
+    scored = model.transform(read.where("text is not null")).select(
         "doc_id", "paragraph", "text", F.inline(F.array(F.struct(vector_to_array("probability").alias("scores")))))
     highest = F.array_max("scores")
     named = (scored.where((F.col("scores")[0] < highest) & (1 - F.col("scores")[0] >= least))

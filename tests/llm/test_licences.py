@@ -1,5 +1,8 @@
 """Licence notices are named; ordinary talk of licences is left alone."""
 
+from pyspark.sql import functions as F
+
+from ratepanel.llm import licences
 from ratepanel.llm.licences import licence_notices
 
 
@@ -27,3 +30,15 @@ def test_notices_among_ordinary_paragraphs(spark):
     got = {r.doc_id: (r.paragraph, r.family) for r in licence_notices(docs).collect()}
     assert got == {i: (2, family) for i, (_, family) in notices.items()} | {None: (0, "Creative Commons")}
     assert licence_notices(docs.limit(0)).count() == 0
+
+
+def test_every_ordinary_paragraph_is_learnt_from(spark):
+    # Made-up paragraphs, and one that holds a template's wording.
+    docs = spark.range(6_000).select(F.col("id").alias("doc_id"), F.concat(
+        F.lit("The source of river "), "id", F.lit(" lies in a public wood."), F.when(F.col("id") == 7, "\nAll rights reserved.").otherwise("")).alias("text"))
+    read = licences._read_paragraphs(docs, *licences._wording(spark))
+    assert licences.ordinary_kinds(read).agg(F.sum("n")).first()[0] == 6_000
+    wording = set(licences._wording(spark)[0])
+    row = licences._counted(spark.createDataFrame([("(The source, the Source code of THE river)",)], "text string"), sorted(wording)).select(
+        "known", licences.grams(F.col("text")).alias("grams"), "least_grams").first()
+    assert set(row.known) == set(row.grams) & wording and row.least_grams <= len(set(row.grams))
