@@ -87,13 +87,13 @@ def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_records(classify(tables.read_table(spark, data_dir, "feed_pages")))
 
 
-def feed_scan(spark: SparkSession, addresses: list[str], page_ids: list[int] | None = None,
+def feed_scan(spark: SparkSession, addresses: list[str] | DataFrame, page_ids: list[int] | None = None,
               timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
-    """The records found at a list of feed addresses, each fetched whole.
+    """The records found at a list of feed addresses, or a table of them (``page_id, url``), each fetched whole.
 
     An address that cannot be read within ``timeout`` seconds, answers with an error or
     holds no ``value`` array fails the job, which then names it. Pages are numbered from
-    1 unless ``page_ids`` gives their numbers.
+    1 unless ``page_ids`` or the table gives their numbers.
     """
     pages = classify(fetch_pages(spark, addresses, timeout=timeout, page_ids=page_ids))
     failure = F.concat(F.lit("feed address "), F.col("url"), F.lit(" has no record array: "), F.col("reason"))

@@ -1,12 +1,13 @@
 """Fetching feed pages from URLs (local files only: no server, no network)."""
 
 import json
+import pickle
 
 import pytest
 
 from ratepanel.plans import feed
 from ratepanel.session import fresh_work_path
-from ratepanel.sources.feed_source import dimension_from_pages, fetch_pages
+from ratepanel.sources.feed_source import FeedUrlReader, dimension_from_pages, fetch_pages
 
 
 def test_fetch_and_ingest(spark, tmp_path):
@@ -30,6 +31,20 @@ def test_fetch_and_ingest(spark, tmp_path):
     assert reasons == {101: "bad_json", 102: "http_error"}
 
 
+def test_many_urls_share_tasks(spark, tmp_path):
+    page = tmp_path / "page.json"
+    page.write_text('{"value": []}', encoding="utf-8")  # made up
+    reader = FeedUrlReader({"urls": json.dumps([page.as_uri()] * 2_500), "first_page_id": "5"})
+    parts = reader.partitions()
+    assert len(parts) == 1_000
+    assert sorted(row[0] for part in parts for row in part.value) == list(range(5, 2_505))
+    assert len(pickle.dumps(reader)) < 1_000  # no task carries the URLs of the others
+    table = spark.range(2_500).selectExpr("id AS page_id", f"'{page.as_uri()}' AS url")
+    pages = fetch_pages(spark, table)
+    assert pages.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert pages.where("http_status = 200").agg({"page_id": "sum"}).first()[0] == sum(range(2_500))
+
+
 def test_dimension_pages(spark, tmp_path):
     # Made-up dimension listing.
     page = tmp_path / "dim.json"
