@@ -18,7 +18,6 @@ from __future__ import annotations
 import json
 import re
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
@@ -95,9 +94,10 @@ def _text(record: dict | None) -> str:
     return text if text.count("[") + text.count("{") <= DEEPEST else _shallow(text)
 
 
-@F.pandas_udf(StructType([StructField("is_object", BooleanType()), StructField("records", ArrayType(StringType()))]))
-def parsed_pages(bodies: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_page(body) for body in bodies], columns=["is_object", "records"])
+# Without Arrow, rows go to Python a hundred at a time instead of ten thousand: pages are
+# large, and a worker's memory must not grow with their number.
+parsed_pages = F.udf(_page, StructType([StructField("is_object", BooleanType()), StructField("records", ArrayType(StringType()))]),
+                     useArrow=False)
 
 
 def classify(pages: DataFrame) -> DataFrame:

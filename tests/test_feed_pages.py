@@ -94,3 +94,9 @@ def test_half_an_emoji_and_deep_nesting_pass_next_to_good_pages(spark):
     assert {r.page_id: r.reason for r in feed.read_quarantine(spark, store).collect()} == {2: "bad_json"}
     got = {r.Id: (r.SpatialDim, r.Dim1) for r in feed.read_records(spark, store).collect()}
     assert got == {4: ("?", "\U0001f600"), 5: (None, "after"), 6: (None, None)}
+
+
+def test_workers_hold_few_pages_at_a_time(spark):
+    plan = explode_records(classify(_pages(spark)))._jdf.queryExecution().executedPlan().toString()
+    # Arrow would hand over ten thousand pages at once.
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
