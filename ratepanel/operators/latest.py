@@ -19,6 +19,8 @@ def latest_per_key(records: DataFrame, key: tuple[str, ...] = NATURAL_KEY) -> Da
     Exact repeats collapse; the result does not depend on how the input was
     split into deliveries, so merging ``current + delivery`` is idempotent.
     """
-    cols = records.columns
-    best = records.groupBy(*key).agg(F.max_by(F.struct(*cols), version_order()).alias("_r"))
-    return best.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+    order = ("Date", "ingested_at", "Id")
+    # One struct holds the order and the other columns, so that no column is shuffled twice.
+    others = [c for c in records.columns if c not in key and c not in order]
+    best = records.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_r"))
+    return best.select(*[c if c in key else F.col(f"_r.{c}").alias(c) for c in records.columns])

@@ -81,7 +81,7 @@ def concurrent_merges(spark: SparkSession, data_dir: str, writers: int = 4, stor
         versions = [row for rows in pool.map(merge, [months[n::writers] for n in range(writers)]) for row in rows if row[1]]
     committed = spark.createDataFrame(versions, "month date, version int")
     month = delivery_month("ingested_at").alias("month")
-    current = CurrentRecords(spark, store).read()
+    current = CurrentRecords(spark, store).versions()
     n_current = (observations.limit(0) if current is None else current).groupBy(month).agg(F.count(F.lit(1)).alias("n_current"))
     return (observations.groupBy(month).agg(F.count(F.lit(1)).alias("n_rows")).join(committed, "month")
             .join(n_current, "month", "left")

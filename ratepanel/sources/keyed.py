@@ -40,11 +40,17 @@ class CurrentRecords(LayeredTable):
             if labels.isEmpty():
                 return None
         newest = latest_per_key(delivery)
-        if layers:
+        # Labels tell that a delivery is new; readers pass over its records that are not the latest.
+        if layers and labels is None:
             as_late = F.col("old.version") >= F.struct("new.Date", "new.ingested_at", "new.Id")
             newest = newest.alias("new").join(_versions(self.rows_of(layers)).alias("old"), _same_key("new", "old") & as_late, "left_anti")
         return self.add(newest, labels)
 
+    def versions(self) -> DataFrame | None:
+        """Key and version (``Date``, ``ingested_at``, ``Id``) of the current records, or None before the first merge."""
+        rows = self.rows_of(self.state()[1])
+        return rows if rows is None else latest_per_key(rows.select(*NATURAL_KEY, "Date", "ingested_at", "Id"))
+
     def read(self) -> DataFrame | None:
         """The current records, or None before the first merge.
 

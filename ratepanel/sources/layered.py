@@ -1,9 +1,9 @@
 """A stored table that grows by small layers.
 
 Each change is written as a layer of its own; readers combine the layers. A layer takes
-in those that are no larger than itself, so there are only about as many as the table's
-size has binary digits, and a row is rewritten about as often. Small changes to a large
-table stay small. Layers can be added in any order and by several writers at once: a
+in those that are no larger than itself once there are ``FEW`` of them, so the number of
+layers grows with the logarithm of the table's size, and a row is rewritten even less
+often. Small changes to a large table stay small. Layers can be added in any order and by several writers at once: a
 writer that loses a commit number adds its layer to the winner's.
 
 A change can carry labels, such as the files it was made from, that tell a later run
@@ -24,6 +24,9 @@ from ratepanel.sources.commits import CommitLog, unused_folders
 
 LABELS = "label string"
 
+# So many layers must be there to take in before any is rewritten.
+FEW = 3
+
 
 class LayeredTable:
     """``combine`` turns the rows of some layers into those that one layer with all of them would hold."""
@@ -57,7 +60,7 @@ class LayeredTable:
 
     def _write(self, rows: DataFrame, labels: DataFrame | None) -> dict:
         folder = f"data-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.root}/{folder}/rows")
+        rows.write.partitionBy(*self.partition_by).option("compression", "zstd").parquet(f"{self.root}/{folder}/rows")
         if labels is not None:
             labels.select("label").write.parquet(f"{self.root}/{folder}/labels")
         layer = {"folder": folder, "schema": rows.schema.jsonValue(), "labelled": labels is not None}
@@ -95,7 +98,7 @@ class LayeredTable:
                 break
             taken.append(layer)
             rows += layer["rows"]
-        return taken
+        return taken if len(taken) >= FEW else []
 
     def read(self) -> DataFrame | None:
         """All rows of the table, or None before the first change."""
