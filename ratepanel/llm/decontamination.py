@@ -76,6 +76,8 @@ class Items:
     def possible(self, words: np.ndarray) -> np.ndarray:
         """Where in ``words`` a match can lie: stretches whose neighbours all stand together in some item."""
         joined = self._pairs(words)
+        if not len(self.neighbours):  # no item has words
+            return np.zeros(0, np.int64)
         joined = (joined > 0) & (self.neighbours[np.searchsorted(self.neighbours[:-1], joined)] == joined)
         first = np.flatnonzero((words > 0) & ~np.concatenate([[False], joined]))
         last = np.flatnonzero((words > 0) & ~np.concatenate([joined, [False]]))
