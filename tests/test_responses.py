@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 
+from ratepanel.schemas import FEED_RECORD
 from ratepanel.config import DEFAULT_INDICATOR
 from ratepanel.plans import responses
 from ratepanel.schemas import FEED_PAGES
@@ -92,3 +93,13 @@ def test_failed_refetch_and_missing_urls(spark, tmp_path):
     assert [(r.source, r.url, r.n_fetches, r.reason) for r in report] == [("feed_pages", "f2", 2, "http_error")]
     history = responses.place_name_history(spark, str(tmp_path)).orderBy("first_seen").collect()
     assert [(r.Title, r.is_current) for r in history] == [(" Old", False), ("New", True)]
+
+
+def _hands_over_few_pages(rows) -> bool:
+    """Whether pages go to Python a hundred at a time; Arrow would hand over ten thousand."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_latest_elements_need_few_pages_at_a_time(spark, sf001):
+    assert _hands_over_few_pages(responses.latest_elements(tables.read_table(spark, sf001, "feed_pages"), FEED_RECORD))
