@@ -103,3 +103,7 @@ def _hands_over_few_pages(rows) -> bool:
 
 def test_latest_elements_need_few_pages_at_a_time(spark, sf001):
     assert _hands_over_few_pages(responses.latest_elements(tables.read_table(spark, sf001, "feed_pages"), FEED_RECORD))
+
+
+def test_urls_without_response_need_few_pages_at_a_time(spark, sf001):
+    assert _hands_over_few_pages(responses.urls_without_response(spark, sf001))
