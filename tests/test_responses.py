@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 
+from ratepanel.plans import feed
 from ratepanel.schemas import FEED_RECORD
 from ratepanel.config import DEFAULT_INDICATOR
 from ratepanel.plans import responses
@@ -107,3 +108,7 @@ def test_latest_elements_need_few_pages_at_a_time(spark, sf001):
 
 def test_urls_without_response_need_few_pages_at_a_time(spark, sf001):
     assert _hands_over_few_pages(responses.urls_without_response(spark, sf001))
+
+
+def test_latest_fetches_need_few_pages_at_a_time(spark, sf001):
+    assert _hands_over_few_pages(feed.feed_records_latest_fetch(spark, sf001))
