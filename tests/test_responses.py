@@ -7,11 +7,9 @@ from datetime import datetime
 
 import pytest
 
-from ratepanel.plans import feed
-from ratepanel.schemas import FEED_RECORD
 from ratepanel.config import DEFAULT_INDICATOR
-from ratepanel.plans import responses
-from ratepanel.schemas import FEED_PAGES
+from ratepanel.plans import feed, responses
+from ratepanel.schemas import FEED_PAGES, FEED_RECORD
 from ratepanel.sources import tables
 
 
